@@ -7,14 +7,17 @@ The report defaults (year 2023, cut-off 2023-04-01) come from the profiles.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, extracts, facts
-from careflow.plans import activity, annual, cascade, legacy
-from careflow.sources import loaders
+from careflow.plans import activity, annual, cascade, legacy, reports
+from careflow.session import scratch_path
+from careflow.sources import loaders, upsert
 from careflow.sources.registry import Registry
+from careflow.sources.sinks import export_review_list
 
 ANNUAL = AnnualProfile()
 CASCADE = CascadeProfile()
@@ -365,4 +368,42 @@ def cascade_in_one_row(spark: SparkSession, path: str) -> DataFrame:
     return cascade.cascade_counts(cascade.cascade_table(_reg(spark, path), CASCADE))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F", "DataFrame", "SparkSession")]
+
+
+# --- whole jobs --------------------------------------------------------------
+# These write their outputs under a fresh folder below the session's shared
+# checkpoint folder and return their main table.
+
+
+def cascade_report(spark: SparkSession, path: str) -> DataFrame:
+    return reports.run_cascade_report(_reg(spark, path), scratch_path(spark, "cascade-report"), CASCADE).table
+
+
+def annual_report(spark: SparkSession, path: str) -> DataFrame:
+    return reports.run_annual_report(_reg(spark, path), scratch_path(spark, "annual-report"), ANNUAL).table
+
+
+def legacy_report(spark: SparkSession, path: str) -> DataFrame:
+    return reports.run_legacy_report(_reg(spark, path), scratch_path(spark, "legacy-report"), LEGACY).table
+
+
+def provider_review_export(spark: SparkSession, path: str) -> DataFrame:
+    reg = _reg(spark, path)
+    patients = cascade.small_caseload_patients(reg, CASCADE)
+    export_review_list(patients, scratch_path(spark, "provider-review"), datetime.date.today())
+    return patients
+
+
+def registry_load(spark: SparkSession, path: str) -> DataFrame:
+    names = ("patient", "visit", "visitstandard", "arvpatient", "visitscreening", "personell", "codebook", "investigation")
+    sources = {n: spark.read.parquet(f"{path.rstrip('/')}/{n}.parquet") for n in names}
+    return loaders.registry_load(spark, sources, scratch_path(spark, "registry-store"), names)
+
+
+def lab_result_upsert(spark: SparkSession, path: str) -> DataFrame:
+    return upsert.upsert_lab_results(spark, _reg(spark, path).visitstandard, scratch_path(spark, "lab-results"))
+
+
+def registry_upsert(spark: SparkSession, path: str) -> DataFrame:
+    reg = _reg(spark, path)
+    return upsert.upsert_registry(spark, reg.patient, reg.visit, scratch_path(spark, "registry"))
