@@ -18,7 +18,7 @@ from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, facts
 from careflow.operators.summaries import with_cells
 from careflow.plans import annual, cascade, legacy
-from careflow.session import cut_lineage
+from careflow.session import cut_lineage, run_concurrently
 from careflow.sources.loaders import roster_load, roster_reject_count
 from careflow.sources.registry import Registry
 from careflow.sources.sinks import export_review_list, write_dated_csv
@@ -68,14 +68,26 @@ def run_legacy_report(reg: Registry, out_dir: str, profile: LegacyProfile = Lega
 
 def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> dict[str, DataFrame]:
     """Every annual indicator by output name; shared facts are checkpointed once."""
-    lv = cut_lineage(facts.last_visit_annual(reg))
-    latest = cut_lineage(facts.latest_vl(reg, profile.codes))
-    treated = cut_lineage(facts.on_treatment_annual(reg, profile))
-    roster = cut_lineage(roster_load(reg))
-    starts = cut_lineage(facts.start_restart(reg, profile))
-    repeat = cut_lineage(facts.repeat_vl_tested(reg, codes=profile.codes))
-    cohort = cut_lineage(cohorts.living_cohort_annual(reg, profile, lv))
-    roster_pts = cut_lineage(annual.roster_patients(reg, profile, roster))
+    shared = run_concurrently(
+        {
+            "lv": lambda: cut_lineage(facts.last_visit_annual(reg)),
+            "latest": lambda: cut_lineage(facts.latest_vl(reg, profile.codes)),
+            "treated": lambda: cut_lineage(facts.on_treatment_annual(reg, profile)),
+            "roster": lambda: cut_lineage(roster_load(reg)),
+            "starts": lambda: cut_lineage(facts.start_restart(reg, profile)),
+            "repeat": lambda: cut_lineage(facts.repeat_vl_tested(reg, codes=profile.codes)),
+        }
+    )
+    lv, latest, treated, roster, starts, repeat = (
+        shared[k] for k in ("lv", "latest", "treated", "roster", "starts", "repeat")
+    )
+    derived = run_concurrently(
+        {
+            "cohort": lambda: cut_lineage(cohorts.living_cohort_annual(reg, profile, lv)),
+            "roster_pts": lambda: cut_lineage(annual.roster_patients(reg, profile, roster)),
+        }
+    )
+    cohort, roster_pts = derived["cohort"], derived["roster_pts"]
     late_new = annual.late_diagnosis_new_patients(reg, profile)
     repeat_roster = annual.repeat_tested_roster(roster_pts, repeat)
     repeat_supp = annual.suppressed(repeat_roster, latest)
@@ -125,7 +137,10 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
 def run_annual_report(reg: Registry, out_dir: str, profile: AnnualProfile = AnnualProfile(), run_date: dt.date | None = None) -> ReportOutputs:
     """Write every annual indicator to its own dated CSV; the table lists outputs and row counts."""
     day = _today(run_date)
-    paths = {name: write_dated_csv(df, out_dir, name, day) for name, df in annual_outputs(reg, profile).items()}
+    outputs = annual_outputs(reg, profile)
+    paths = run_concurrently(
+        {name: (lambda name=name, df=df: write_dated_csv(df, out_dir, name, day)) for name, df in outputs.items()}
+    )
     spark = reg.spark
     counts = [
         spark.read.schema("c string").option("header", "true").csv(path)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], T]], max_jobs: int = 8) -> dict[str, T]:
+    """Run independent Spark actions as concurrent jobs of one application.
+
+    Small report outputs are dominated by per-job scheduling; submitting them
+    together lets the scheduler fill the cluster instead of running them one
+    after another.
+    """
+    with ThreadPoolExecutor(max_workers=max_jobs) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast hint for a code list, given only after its size is checked.
 
