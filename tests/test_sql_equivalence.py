@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with an independent SQL statement returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tests.conftest import assert_same_rows, duck
 
 SQL_FILES = sorted(Path(careflow.__file__).parent.glob("*/sql/*.sql"))
 
-# Reference SQL named after a whole job compares with the job's main table.
+# SQL named after a whole job is compared with the job's main table.
 PURE_QUERY = {
     "cascade_report": queries.cascade_table,
     "legacy_report": queries.legacy_table,
@@ -27,7 +27,7 @@ def query_for(name: str):
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, folder, sql_file, request):
+def test_matches_independent_sql(spark, folder, sql_file, request):
     path = request.getfixturevalue(folder)
     df = query_for(sql_file.stem)(spark, path)
     assert_same_rows(df, duck(path), sql_file.read_text())
