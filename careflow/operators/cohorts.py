@@ -40,7 +40,8 @@ def _living(reg: Registry, year: int, last_visit: DataFrame, codes: Codes) -> Da
         by_year("regdate", year) & (F.col("deathdate").isNull() | after_year("deathdate", year))
     )
     p = p.withColumn("id", F.col("regnum")).join(exclusion_ids(reg), "id", "left_anti")
-    p = p.join(last_visit.select("id", "last_status"), "id", "left")
+    visit_cols = [c for c in ("last_vdate", "last_status") if c in last_visit.columns]
+    p = p.join(last_visit.select("id", *visit_cols), "id", "left")
     return p.where(null_or("last_status", F.col("last_status") != codes.left_country))
 
 

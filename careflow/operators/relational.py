@@ -175,3 +175,51 @@ def frequency(df: DataFrame, c: str, levels: Sequence[str]) -> DataFrame:
         F.array(*[F.struct(F.lit(lv).alias(c), F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("bigint").alias("n")) for lv in levels])
     )
     return pivoted.select(stacked)
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", null_equal: bool = False
+) -> DataFrame:
+    """Equi-join on differently named keys, keeping the left key's name.
+
+    With ``null_equal`` a NULL key matches a NULL key, as data-frame joins in
+    some tools do; by default NULL keys never match.  For a right join the
+    key takes the right side's value.
+    """
+    cond = left[left_key].eqNullSafe(right[right_key]) if null_equal else left[left_key] == right[right_key]
+    joined = left.join(right, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined
+    key = F.coalesce(right[right_key], left[left_key]) if how in ("right", "right_outer") else left[left_key]
+    others = [left[c] for c in left.columns if c != left_key] + [right[c] for c in right.columns if c != right_key]
+    return joined.select(key.alias(left_key), *others)
+
+
+def count_of_groups(df: DataFrame, entity: str, key: str, name: str = "n") -> DataFrame:
+    """Rows per (entity, key), then the number of entities per key (NULL is a key)."""
+    per_entity = df.groupBy(entity, key).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_entity.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
+def sort_rows(df: DataFrame, *keys: str, descending: Sequence[str] = (), nulls_first: Sequence[str] = ()) -> DataFrame:
+    """Multi-key sort with NULLs last unless a key is named in ``nulls_first``."""
+    order = []
+    for k in keys:
+        desc, first = k in descending, k in nulls_first
+        if desc:
+            order.append(F.desc_nulls_first(k) if first else F.desc_nulls_last(k))
+        else:
+            order.append(F.asc_nulls_first(k) if first else F.asc_nulls_last(k))
+    return df.orderBy(*order)
+
+
+def head_rows(df: DataFrame, *keys: str, n: int = 6, descending: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows of a result under a stated order (a top-n report)."""
+    return sort_rows(df, *keys, descending=descending).limit(n)
+
+
+def coverage(df: DataFrame, flag: Column, digits: int = 0) -> DataFrame:
+    """One row: rows, rows where ``flag`` holds, and their rounded percentage."""
+    agg = df.agg(F.count(F.lit(1)).alias("total"), F.count_if(flag).cast("bigint").alias("covered"))
+    pct = F.bround(F.try_divide(F.col("covered").cast("double"), F.col("total").cast("double")) * 100.0, digits)
+    return agg.withColumn("pct", pct)

@@ -111,3 +111,25 @@ def infer_kinds(df: DataFrame, variables: Sequence[str], max_levels: int = 10) -
                 if exact[v] >= max_levels:
                     kinds[v] = "continuous"
     return kinds
+
+
+def summary_mixed(
+    df: DataFrame,
+    variables: Sequence[str],
+    kinds: dict[str, str] | None = None,
+    by: str | None = None,
+    unknown: str = "Unk.",
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Categorical and continuous variables summarised together.
+
+    Returns ``(categorical, continuous)``: counts and column shares for the
+    categorical variables, mean and standard deviation for the continuous
+    ones.  ``kinds`` skips the extra aggregation that infers them.
+    """
+    k = kinds or infer_kinds(df, variables)
+    cats = [v for v in variables if k.get(v) == "categorical"]
+    nums = [v for v in variables if k.get(v) == "continuous"]
+    spec = [TableSpec("overall")] if by is None else [TableSpec(by, by, COLUMN)]
+    categorical = summary_tables(df, cats, spec, unknown) if cats else None
+    continuous = continuous_summary(df, nums, by) if nums else None
+    return categorical, continuous

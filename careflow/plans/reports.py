@@ -37,33 +37,41 @@ def _today(run_date: dt.date | None) -> dt.date:
 
 
 def run_cascade_report(reg: Registry, out_dir: str, profile: CascadeProfile = CascadeProfile(), run_date: dt.date | None = None) -> ReportOutputs:
-    """Cascade table, last-visit table, six summary tables, caseloads and the review export."""
+    """Cascade table, last-visit table, six summary tables, caseloads, trends and the review export."""
     day = _today(run_date)
     lv = cut_lineage(facts.last_visit_cascade(reg))
     cohort = cut_lineage(cascade.cohort_with_visits(reg, profile, lv))
     table = cut_lineage(cascade.cascade_table(reg, profile, cohort))
-    paths = {
-        "cascade": write_dated_csv(table, out_dir, "cascade", day),
-        "last_visit": write_dated_csv(lv, out_dir, "last_visit", day),
-        "cascade_summaries": write_dated_csv(with_cells(cascade.cascade_summaries(table)), out_dir, "cascade_summaries", day),
-        "provider_caseload": write_dated_csv(cascade.provider_caseload(reg, profile, cohort), out_dir, "provider_caseload", day),
-        "provider_review": export_review_list(cascade.small_caseload_patients(reg, profile, cohort), out_dir, day),
+    late = cut_lineage(cascade.late_diagnosis_patients(reg, cohort))
+    outputs = {
+        "cascade": table,
+        "last_visit": lv,
+        "cascade_summaries": with_cells(cascade.cascade_summaries(table)),
+        "provider_caseload": cascade.provider_caseload(reg, profile, cohort),
+        "route_trend": cascade.route_trend(cohort, profile.route_trend_after),
+        "late_diagnosis_patients": late,
+        "late_diagnosis_cohort": cascade.late_diagnosis_cohort(late),
+        "late_diagnosis_trend": cascade.late_diagnosis_trend(late, profile.late_trend_after),
+        "time_to_treatment": cascade.time_to_treatment(cohort, profile.treatment_lag_from),
     }
-    return ReportOutputs(table, paths)
+    tasks = {name: (lambda name=name, df=df: write_dated_csv(df, out_dir, name, day)) for name, df in outputs.items()}
+    tasks["provider_review"] = lambda: export_review_list(cascade.small_caseload_patients(reg, profile, cohort), out_dir, day)
+    return ReportOutputs(table, run_concurrently(tasks))
 
 
 def run_legacy_report(reg: Registry, out_dir: str, profile: LegacyProfile = LegacyProfile(), run_date: dt.date | None = None) -> ReportOutputs:
-    """Legacy cascade table with its summaries and the emigration summary."""
+    """Legacy cascade table with its summaries, the emigration summary and the age profile."""
     day = _today(run_date)
     emigrated = cut_lineage(facts.emigrated_before_cutoff(reg, profile))
     table = cut_lineage(legacy.legacy_table(reg, profile, emigrated))
-    paths = {
-        "legacy_cascade": write_dated_csv(table, out_dir, "legacy_cascade", day),
-        "legacy_summaries": write_dated_csv(with_cells(legacy.legacy_summaries(table)), out_dir, "legacy_summaries", day),
-        "emigration_summary": write_dated_csv(legacy.emigration_summary(reg, profile, emigrated), out_dir, "emigration_summary", day),
-        "legacy_age_profile": write_dated_csv(legacy.legacy_age_profile(reg, profile), out_dir, "legacy_age_profile", day),
+    outputs = {
+        "legacy_cascade": table,
+        "legacy_summaries": with_cells(legacy.legacy_summaries(table)),
+        "emigration_summary": legacy.emigration_summary(reg, profile, emigrated),
+        "legacy_age_profile": legacy.legacy_age_profile(reg, profile),
     }
-    return ReportOutputs(table, paths)
+    tasks = {name: (lambda name=name, df=df: write_dated_csv(df, out_dir, name, day)) for name, df in outputs.items()}
+    return ReportOutputs(table, run_concurrently(tasks))
 
 
 def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> dict[str, DataFrame]:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow.sources.schemas import SCHEMAS
+from careflow.session import bounded_broadcast
+from careflow.sources.schemas import DIMENSIONS, SCHEMAS
 
 REGISTRY_TABLES = tuple(SCHEMAS)
 
@@ -48,6 +49,7 @@ class Registry:
         self.spark = spark
         self._loader = loader
         self._tables: dict[str, DataFrame] = {}
+        self._small: dict[str, bool] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> Registry:
@@ -99,10 +101,24 @@ class Registry:
             self._tables[name] = self._loader(name)
         return self._tables[name]
 
+    def code_list(self, name: str, *cols) -> DataFrame:
+        """A fixed code list (provider, regimen, test names), projected and hinted for broadcast.
+
+        The hint is given only after a bounded row count shows the list is
+        small; the count runs once per registry and list.
+        """
+        if name not in DIMENSIONS:
+            raise ValueError(f"{name} is not a fixed code list")
+        if name not in self._small:
+            self._small[name] = bounded_broadcast(self.table(name)) is not self.table(name)
+        df = self.table(name).select(*cols) if cols else self.table(name)
+        return F.broadcast(df) if self._small[name] else df
+
     def with_table(self, name: str, df: DataFrame) -> Registry:
         """A registry that differs from this one in one table."""
         other = Registry(self.spark, self._loader)
         other._tables = dict(self._tables)
+        other._small = {k: v for k, v in self._small.items() if k != name}
         other._tables[name] = cast_to_schema(df, SCHEMAS[name])
         return other
 
