@@ -211,3 +211,12 @@ class Run:
 
     out_dir: str
     run_date: dt.date = field(default_factory=dt.date.today)
+
+
+# Free-text screening results, compared after trimming and lower-casing: the
+# spellings read as a positive, a negative and an indeterminate result
+# (English words and abbreviations, and the Russian words).  Anything else,
+# blank or NULL, is an unknown result.
+SCREENING_POSITIVE = ("positive", "pos", "положительный")
+SCREENING_NEGATIVE = ("negative", "neg", "отрицательный")
+SCREENING_INDETERMINATE = ("indeterminate",)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from careflow.config import CODES, LegacyProfile
 from careflow.functions.expressions import in_set
-from careflow.session import bounded_broadcast
 from careflow.sources.registry import Registry
 
 
@@ -103,7 +102,7 @@ def lab_extract_cascade(reg: Registry, distinct: bool = True, tests: tuple[int,
         F.col("investigationid").alias("vid"),
         F.col("centerid").alias("labcenter"),
     )
-    inv = bounded_broadcast(reg.investigation.select(F.col("investigationid").alias("vid"), F.col("name").alias("vnm")))
+    inv = reg.code_list("investigation", F.col("investigationid").alias("vid"), F.col("name").alias("vnm"))
     p = reg.patient.select("patientid", F.col("regnum").alias("id"), F.col("pin").alias("pn"))
     out = _labs_with_patient(reg, labs, p).join(inv, "vid").select(
         "id", "pn", "labdate", "rslt", "rslttxt", "vid", "vnm", "labcenter"
@@ -146,7 +145,7 @@ def lab_extract_legacy(reg: Registry, profile: LegacyProfile = LegacyProfile(),
         F.col("result_num").alias("rslt"),
         F.col("investigationid").alias("vid"),
     )
-    inv = bounded_broadcast(reg.investigation.select(F.col("investigationid").alias("vid")))
+    inv = reg.code_list("investigation", F.col("investigationid").alias("vid"))
     out = _labs_with_patient(reg, labs, _legacy_extract_patients(reg, profile)).join(inv, "vid").select(
         "id", "labdate", "rslt", "vid"
     )
@@ -155,7 +154,7 @@ def lab_extract_legacy(reg: Registry, profile: LegacyProfile = LegacyProfile(),
 
 def dispensing_extract_cascade(reg: Registry) -> DataFrame:
     """Dispensings of known patients with a known regimen, with its label; repeats kept."""
-    code = bounded_broadcast(reg.codebook.select(F.col("codeid").alias("cid"), F.col("code").alias("comb")))
+    code = reg.code_list("codebook", F.col("codeid").alias("cid"), F.col("code").alias("comb"))
     a = reg.arvpatient.select(
         "patientid",
         F.col("arvgetdate").alias("arvgdate"),
@@ -188,12 +187,17 @@ def dispensing_extract_annual(reg: Registry) -> DataFrame:
     return a.join(p, "patientid").select("id", "arvgdate", "arvcrdate", "prscode", "arvst", "arvcmbid")
 
 
-def screening_extract(reg: Registry, kind: int = CODES.screening_default) -> DataFrame:
-    """Distinct screenings of one type per patient and date, in patient and date order."""
-    code = bounded_broadcast(reg.codebook.select(F.col("codeid").alias("vaccinationid")))
-    s = reg.visitscreening.where(F.col("vaccinationid") == kind).select(
-        "visitid", F.col("screeningdate").alias("scrd"), "result", "vaccinationid"
-    )
+def screenings(reg: Registry, kind: int | None = None) -> DataFrame:
+    """Distinct ``(regnum, scrd, result, vaccinationid)`` of known screening types, unordered.
+
+    ``kind`` restricts to one screening type; by default every type in the
+    code book is kept.
+    """
+    code = reg.code_list("codebook", F.col("codeid").alias("vaccinationid"))
+    s = reg.visitscreening
+    if kind is not None:
+        s = s.where(F.col("vaccinationid") == kind)
+    s = s.select("visitid", F.col("screeningdate").alias("scrd"), "result", "vaccinationid")
     v = reg.visit.select("visitid", "patientid")
     p = reg.patient.select("patientid", "regnum")
     return (
@@ -202,5 +206,9 @@ def screening_extract(reg: Registry, kind: int = CODES.screening_default) -> Dat
         .join(p, "patientid")
         .select("regnum", "scrd", "result", "vaccinationid")
         .distinct()
-        .orderBy(F.asc_nulls_last("regnum"), F.asc_nulls_last("scrd"))
     )
+
+
+def screening_extract(reg: Registry, kind: int = CODES.screening_default) -> DataFrame:
+    """Distinct screenings of one type per patient and date, in patient and date order."""
+    return screenings(reg, kind).orderBy(F.asc_nulls_last("regnum"), F.asc_nulls_last("scrd"))

@@ -22,7 +22,6 @@ from careflow.functions.expressions import between_dates, in_set, in_year, last_
 from careflow.functions.recodes import sex as loose_sex
 from careflow.functions.recodes import supply_class, vl_present, vl_under, vl_under_flag
 from careflow.operators.extracts import _legacy_extract_patients, legacy_patients, registered_patients
-from careflow.session import bounded_broadcast
 from careflow.sources.registry import Registry
 
 
@@ -130,7 +129,7 @@ def emigrated_before_cutoff(reg: Registry, profile: LegacyProfile = LegacyProfil
 def _december_dispensings(reg: Registry, december: tuple[dt.date, dt.date], stop_codes, known_regimen: bool) -> DataFrame:
     a = reg.arvpatient.where(between_dates("arvgetdate", *december) & not_in_set("arvstatusid", stop_codes))
     if known_regimen:
-        codes = bounded_broadcast(reg.codebook.select(F.col("codeid").alias("arvcombinationid")))
+        codes = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"))
         a = a.join(codes, "arvcombinationid", "left_semi")
     return a
 
@@ -194,7 +193,7 @@ def _last_vl_in_window(reg: Registry, start: dt.date, end: dt.date, patients: Da
         where = where & extra
     key = last_order_key(("startdate", False), ("result_num", True))
     rows = _lab_rows(reg, where)
-    inv = bounded_broadcast(reg.investigation.select("investigationid"))
+    inv = reg.code_list("investigation", "investigationid")
     rows = rows.join(inv, "investigationid", "left_semi")
     per_patient = rows.groupBy("patientid").agg(F.max(key).alias("k"))
     last = _to_id(per_patient, patients, [F.max("k").alias("k")])

@@ -113,10 +113,21 @@ def share_within(counts: DataFrame, keys: Sequence[str], n: str = "n", name: str
     return counts.withColumn(name, F.col(n).cast("double") / total * F.lit(100.0))
 
 
+def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Put the columns of a global (one-row) aggregate on every row of ``df``.
+
+    ``totals`` must be an ungrouped ``agg``, so it has exactly one row; it is
+    broadcast and matched on a constant key, never through a one-partition
+    window or a cross product.
+    """
+    key = "_totals_key"
+    one = F.broadcast(totals.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(one, key).drop(key)
+
+
 def with_total(df: DataFrame, name: str = "total") -> DataFrame:
     """Table size on every row, via a broadcast one-row aggregate (not a one-partition window)."""
-    total = df.agg(F.count(F.lit(1)).alias(name))
-    return df.crossJoin(F.broadcast(total))
+    return attach_totals(df, df.agg(F.count(F.lit(1)).alias(name)))
 
 
 def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -223,3 +234,13 @@ def coverage(df: DataFrame, flag: Column, digits: int = 0) -> DataFrame:
     agg = df.agg(F.count(F.lit(1)).alias("total"), F.count_if(flag).cast("bigint").alias("covered"))
     pct = F.bround(F.try_divide(F.col("covered").cast("double"), F.col("total").cast("double")) * 100.0, digits)
     return agg.withColumn("pct", pct)
+
+
+def count_unique(df: DataFrame, c: str, name: str = "n") -> DataFrame:
+    """Number of distinct values of ``c``, counting NULL as one more value."""
+    return df.select(c).distinct().agg(F.count(F.lit(1)).alias(name))
+
+
+def except_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of ``a`` that do not occur in ``b`` (NULLs compare equal)."""
+    return a.subtract(b)

@@ -18,10 +18,9 @@ from careflow.functions.expressions import days_between, percent, unite
 from careflow.functions.recodes import cd4_class
 from careflow.operators import facts
 from careflow.operators.cohorts import _living, demographics
-from careflow.operators.relational import count_by, share_within, zero_filled
+from careflow.operators.relational import attach_totals, count_by, share_within, zero_filled
 from careflow.operators.summaries import COLUMN, ROW, TableSpec, summary_tables
 from careflow.functions.expressions import elapsed_age
-from careflow.session import bounded_broadcast
 from careflow.sources.registry import Registry
 
 CASCADE_COLUMNS = (
@@ -48,31 +47,59 @@ def cohort_with_visits(reg: Registry, profile: CascadeProfile = CascadeProfile()
     return demographics(p, elapsed_age("birthdate", profile.as_of), profile.route_msm_label, profile.codes)
 
 
+def _with_stages(reg: Registry, profile: CascadeProfile, cohort: DataFrame) -> DataFrame:
+    """Every cohort column plus the latest viral load of the year and the three stage flags."""
+    vl = facts.latest_vl_in_year(reg, profile).select("id", "vl_date", "vl_result", "und1000", "und200")
+    art = facts.on_treatment_cascade(reg, profile).withColumn("_art", F.lit(True))
+    t = cohort.join(vl, "id", "left").join(art, "id", "left")
+    return t.withColumns({
+        "in_care": F.when(F.col("last_vdate").isNotNull(), F.lit("Incare")).otherwise(F.lit("NotIncare")),
+        "on_art": F.when(F.col("_art"), F.lit("ART")).otherwise(F.lit("NotART")),
+        "vl_done": F.when(F.col("vl_date").isNotNull(), F.lit("VLDone")).otherwise(F.lit("NonVL")),
+    })
+
+
 def cascade_table(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
     """Patient-level care cascade: one row per living-cohort patient with its three flags."""
     c = cohort if cohort is not None else cohort_with_visits(reg, profile)
-    vl = facts.latest_vl_in_year(reg, profile).select("id", "vl_date", "vl_result", "und1000", "und200")
-    art = facts.on_treatment_cascade(reg, profile).withColumn("_art", F.lit(True))
-    t = c.join(vl, "id", "left").join(art, "id", "left")
-    return t.select(
-        "patientid", "id", "sex", "route", "age", "age_band3", "last_vdate", "last_status",
-        "vl_date", "vl_result", "und1000", "und200",
-        F.when(F.col("last_vdate").isNotNull(), F.lit("Incare")).otherwise(F.lit("NotIncare")).alias("in_care"),
-        F.when(F.col("_art"), F.lit("ART")).otherwise(F.lit("NotART")).alias("on_art"),
-        F.when(F.col("vl_date").isNotNull(), F.lit("VLDone")).otherwise(F.lit("NonVL")).alias("vl_done"),
-    )
+    return _with_stages(reg, profile, c).select(*CASCADE_COLUMNS)
 
 
-def cascade_counts(table: DataFrame) -> DataFrame:
-    """The cascade in one row: cohort, in care, on treatment, tested, under 1000, under 200."""
-    return table.agg(
+def _stage_counts() -> list:
+    return [
         F.count(F.lit(1)).alias("living"),
         F.count_if(F.col("in_care") == "Incare").alias("in_care"),
         F.count_if(F.col("on_art") == "ART").alias("on_art"),
         F.count_if(F.col("vl_done") == "VLDone").alias("vl_done"),
         F.count_if(F.col("und1000") == "Und1000").alias("und1000"),
         F.count_if(F.col("und200") == "Und200").alias("und200"),
-    )
+    ]
+
+
+def cascade_counts(table: DataFrame) -> DataFrame:
+    """The cascade in one row: cohort, in care, on treatment, tested, under 1000, under 200."""
+    return table.agg(*_stage_counts())
+
+
+def cascade_by_provider(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+    """The cascade per provider name, to compare the quality of caseloads and not only their size.
+
+    Counts as in ``cascade_counts`` for each provider's living-cohort
+    patients (a patient with no known provider counts under 'NA NA', and
+    namesakes share a row), with shares rounded to one place: in care, on
+    treatment and tested as a percent of the provider's cohort, suppressed
+    (under 1000) as a percent of the tested.  Largest caseload first.
+    """
+    c = cohort if cohort is not None else cohort_with_visits(reg, profile)
+    staged = doctor_names(reg, _with_stages(reg, profile, c))
+    counts = staged.groupBy("doctorname").agg(*_stage_counts())
+    return counts.select(
+        "doctorname", "living", "in_care", "on_art", "vl_done", "und1000", "und200",
+        percent("in_care", "living", 1).alias("pct_in_care"),
+        percent("on_art", "living", 1).alias("pct_on_art"),
+        percent("vl_done", "living", 1).alias("pct_vl_done"),
+        percent("und1000", "vl_done", 1).alias("pct_suppressed"),
+    ).orderBy(F.desc("living"), F.asc("doctorname"))
 
 
 def cascade_summaries(table: DataFrame, unknown: str = "Unk.") -> DataFrame:
@@ -82,7 +109,7 @@ def cascade_summaries(table: DataFrame, unknown: str = "Unk.") -> DataFrame:
 
 def doctor_names(reg: Registry, patients: DataFrame) -> DataFrame:
     """Attach the provider name ``fname lname`` (a missing part written 'NA'); namesakes share a name."""
-    staff = bounded_broadcast(reg.personell.select(F.col("personellid").alias("doctorid"), "fname", "lname"))
+    staff = reg.code_list("personell", F.col("personellid").alias("doctorid"), "fname", "lname")
     return patients.join(staff, "doctorid", "left").withColumn("doctorname", unite("fname", "lname"))
 
 
@@ -91,7 +118,7 @@ def provider_caseload(reg: Registry, profile: CascadeProfile = CascadeProfile(),
     c = cohort if cohort is not None else cohort_with_visits(reg, profile)
     per_name = count_by(doctor_names(reg, c.select("doctorid")), "doctorname")
     n_total = c.agg(F.count(F.lit(1)).alias("_N"))
-    out = per_name.crossJoin(F.broadcast(n_total)).select("doctorname", "n", percent("n", "_N", 2).alias("pct"))
+    out = attach_totals(per_name, n_total).select("doctorname", "n", percent("n", "_N", 2).alias("pct"))
     return out.orderBy(F.desc("n"), F.asc("doctorname"))
 
 

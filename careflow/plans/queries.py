@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, extracts, facts
-from careflow.plans import activity, annual, cascade, legacy, reports
+from careflow.plans import activity, annual, cascade, legacy, reports, screening
 from careflow.session import scratch_path
 from careflow.sources import loaders, upsert
 from careflow.sources.registry import Registry
@@ -368,6 +368,16 @@ def cascade_in_one_row(spark: SparkSession, path: str) -> DataFrame:
     return cascade.cascade_counts(cascade.cascade_table(_reg(spark, path), CASCADE))
 
 
+def cascade_by_provider(spark: SparkSession, path: str) -> DataFrame:
+    """The cascade counts and shares per provider name."""
+    return cascade.cascade_by_provider(_reg(spark, path), CASCADE)
+
+
+def screening_positivity(spark: SparkSession, path: str) -> DataFrame:
+    """Screenings per type and year by result class, with the share of positives."""
+    return screening.screening_positivity(_reg(spark, path))
+
+
 
 
 # --- whole jobs --------------------------------------------------------------
