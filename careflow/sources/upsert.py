@@ -1,17 +1,18 @@
 """Keyed upserts into a stored table, applied in ordered batches and restartable.
 
 The stored table lives in a folder as committed batch partitions
-(``batch=<label>``), each holding at most one row per key.  The current table
-is, per key, the row of the latest batch (then the latest order value).  A
-batch is written with Spark's job commit, so it is either fully present or
-absent; re-applying a batch overwrites its partition with the same rows, and
-a restart resumes after the last committed batch.
+(``batch=<label>``, one calendar month of entry time each).  The current
+table is, per key, the row of the latest batch (then the latest order value),
+picked when the table is read.  A run writes all of its batches in one job
+with dynamic partition overwrite: the input is scanned once, the job commit
+makes the run's batches appear together or not at all, re-applying a batch
+replaces its partition with the same rows, and a later run skips batches
+already committed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,23 +28,6 @@ def month_label(ts: Column) -> Column:
     return F.coalesce((F.year(ts) * 100 + F.month(ts)).cast("int"), F.lit(UNDATED))
 
 
-def month_bounds(label: int) -> tuple[dt.datetime, dt.datetime]:
-    y, m = divmod(label, 100)
-    start = dt.datetime(y, m, 1)
-    end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
-    return start, end
-
-
-def in_month(c: str, label: int) -> Column:
-    """Rows of one monthly batch, as a range predicate that reaches the scan."""
-    if label == UNDATED:
-        return F.col(c).isNull()
-    start, end = month_bounds(label)
-    x = F.col(c).cast("timestamp_ntz")
-    lo, hi = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end))
-    return (x >= lo) & (x < hi)
-
-
 @dataclass
 class KeyedStore:
     """A stored table keyed on ``key``; among rows of a key the latest ``(batch, *order)`` wins."""
@@ -68,7 +52,9 @@ class KeyedStore:
         df = self._read()
         if df is None:
             return []
-        return sorted(r[0] for r in df.select("batch").distinct().collect())
+        # Partition values come from the listed file paths; no data is read.
+        found = (re.search(r"/batch=(-?\d+)/", f) for f in df.inputFiles())
+        return sorted({int(m.group(1)) for m in found if m})
 
     def last_applied_batch(self) -> int | None:
         """The latest committed batch label; the restart record of the store."""
@@ -83,14 +69,27 @@ class KeyedStore:
         picked = rows.groupBy(*self.key).agg(F.max_by(row, F.struct(*ranking)).alias("_r"))
         return picked.select("_r.*")
 
-    def apply(self, label: int, rows: DataFrame) -> None:
-        """Commit one batch as partition ``batch=label``.
+    def apply_labelled(self, rows: DataFrame) -> None:
+        """Commit rows carrying a ``batch`` column, one partition per label, in one job.
 
-        The rows are written as they come, without a shuffle; the per-key
-        reduction happens when the table is read, where a later batch always
-        outranks an earlier one whatever order the commits happened in.
+        Rows are range-partitioned on ``(batch, *key)`` first, so each task
+        writes a contiguous run of batches (a few files per batch instead of
+        one per task and batch) and a month holding many rows is split across
+        tasks by key.  The per-key reduction happens when the table is read,
+        where a later batch always outranks an earlier one.  Partitions of
+        other labels are left alone.
         """
-        rows.write.mode("overwrite").parquet(f"{self._batches}/batch={label}")
+        (
+            rows.repartitionByRange("batch", *self.key)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self._batches)
+        )
+
+    def apply(self, label: int, rows: DataFrame) -> None:
+        """Commit one batch as partition ``batch=label``."""
+        self.apply_labelled(rows.withColumn("batch", F.lit(label).cast("int")))
 
     def table(self) -> DataFrame:
         """The stored table: the winning row per key across committed batches."""
@@ -100,39 +99,27 @@ class KeyedStore:
         return self._latest_per_key(df, F.col("batch"))
 
 
-def apply_in_batches(
-    store: KeyedStore,
-    entries: DataFrame,
-    time_col: str,
-    max_batches: int | None = None,
-    concurrent_jobs: int = 4,
-) -> list[int]:
-    """Upsert ``entries`` batch by batch, one calendar month of ``time_col`` per batch.
-
-    Rows with NULL ``time_col`` form the first batch.  Batches already
-    committed are skipped, so calling this again after a stop resumes where
-    it left off, and re-applying a batch rewrites the same partition.
-    ``max_batches`` stops after that many new batches (in month order).
-    Up to ``concurrent_jobs`` batch commits run as parallel Spark jobs; the
-    result does not depend on their completion order because the batch
-    label ranks rows when the table is read.  Returns the labels applied.
+def apply_in_batches(store: KeyedStore, entries: DataFrame, time_col: str, max_batches: int | None = None) -> None:
+    """Upsert ``entries`` as batches of one calendar month of ``time_col`` each.
+
+    Rows with NULL ``time_col`` form the first batch (label 0).  Batches
+    already committed are skipped, so calling this again after a stop
+    resumes where it left off.  ``max_batches`` limits a run to that many
+    new batches in month order (this needs the list of labels, one short
+    aggregate over the entries); without it every pending batch is written
+    by the same single job.
     """
-    labels = sorted(r[0] for r in entries.select(month_label(F.col(time_col)).alias("b")).distinct().collect())
-    done = set(store.applied_batches())
-    todo = [b for b in labels if b not in done]
+    labelled = entries.withColumn("batch", month_label(F.col(time_col)))
+    done = store.applied_batches()
     if max_batches is not None:
-        todo = todo[:max_batches]
-
-    def commit(b: int) -> None:
-        store.apply(b, entries.where(in_month(time_col, b)))
-
-    if concurrent_jobs <= 1:
-        for b in todo:
-            commit(b)
+        labels = sorted(r[0] for r in labelled.select("batch").distinct().collect())
+        todo = [b for b in labels if b not in set(done)][:max_batches]
+        if not todo:
+            return
+        pending = labelled.where(F.col("batch").isin(todo))
     else:
-        with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
-            list(pool.map(commit, todo))
-    return todo
+        pending = labelled.where(~F.col("batch").isin(done)) if done else labelled
+    store.apply_labelled(pending)
 
 
 LAB_RESULT_KEY = ("visitid", "investigationid", "startdate")
