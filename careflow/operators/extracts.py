@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.config import CODES, LegacyProfile
-from careflow.functions.expressions import in_set
 from careflow.sources.registry import Registry
 
 
@@ -79,10 +78,9 @@ def visit_extract_legacy(reg: Registry, profile: LegacyProfile = LegacyProfile()
     return out.distinct() if distinct else out
 
 
-def _labs_with_patient(reg: Registry, labs: DataFrame, patients: DataFrame) -> DataFrame:
-    """Attach the patient of each lab row through its visit."""
-    v = reg.visit.select("visitid", "patientid")
-    return labs.join(v, "visitid").join(patients, "patientid")
+def _labs_with_patient(labs: DataFrame, patients: DataFrame) -> DataFrame:
+    """Attach the patient to lab rows that carry the ``patientid`` of their visit."""
+    return labs.join(patients, "patientid")
 
 
 def lab_extract_cascade(reg: Registry, distinct: bool = True, tests: tuple[int, ...] | None = None) -> DataFrame:
@@ -91,11 +89,8 @@ def lab_extract_cascade(reg: Registry, distinct: bool = True, tests: tuple[int,
     ``tests`` restricts the extract to some investigation codes, which is
     pushed to the scan; the default keeps every test.
     """
-    labs = reg.visitstandard
-    if tests is not None:
-        labs = labs.where(in_set("investigationid", tests))
-    labs = labs.select(
-        "visitid",
+    labs = reg.lab_visits(tests).select(
+        "patientid",
         F.col("startdate").alias("labdate"),
         F.col("result_num").alias("rslt"),
         F.col("result").alias("rslttxt"),
@@ -104,7 +99,7 @@ def lab_extract_cascade(reg: Registry, distinct: bool = True, tests: tuple[int,
     )
     inv = reg.code_list("investigation", F.col("investigationid").alias("vid"), F.col("name").alias("vnm"))
     p = reg.patient.select("patientid", F.col("regnum").alias("id"), F.col("pin").alias("pn"))
-    out = _labs_with_patient(reg, labs, p).join(inv, "vid").select(
+    out = _labs_with_patient(labs, p).join(inv, "vid").select(
         "id", "pn", "labdate", "rslt", "rslttxt", "vid", "vnm", "labcenter"
     )
     return out.distinct() if distinct else out
@@ -119,8 +114,8 @@ def lab_extract_annual(
     copies with another staff member or entry time stay separate.
     """
     wanted = tests if tests is not None else (codes.viral_load, codes.cd4)
-    labs = reg.visitstandard.where(in_set("investigationid", wanted) & F.col("result_num").isNotNull()).select(
-        "visitid",
+    labs = reg.lab_visits(wanted).where(F.col("result_num").isNotNull()).select(
+        "patientid",
         F.col("startdate").alias("labdate"),
         F.col("result_num").alias("rslt"),
         F.col("personellid").alias("prs"),
@@ -128,25 +123,23 @@ def lab_extract_annual(
         F.col("investigationid").alias("vid"),
     )
     p = reg.patient.select("patientid", F.col("regnum").alias("id"))
-    out = _labs_with_patient(reg, labs, p).select("id", "labdate", "rslt", "prs", "crtdate", "vid")
+    out = _labs_with_patient(labs, p).select("id", "labdate", "rslt", "prs", "crtdate", "vid")
     return out.distinct() if distinct else out
 
 
 def lab_extract_legacy(reg: Registry, profile: LegacyProfile = LegacyProfile(), distinct: bool = True, codes=CODES) -> DataFrame:
     """Viral-load and CD4 results of early-registered patients before the legacy limit."""
-    labs = reg.visitstandard.where(
-        in_set("investigationid", (codes.viral_load, codes.cd4)) & F.col("result_num").isNotNull()
-    )
+    labs = reg.lab_visits((codes.viral_load, codes.cd4)).where(F.col("result_num").isNotNull())
     if profile.extract_date_before is not None:
         labs = labs.where(F.col("startdate") < F.lit(profile.extract_date_before))
     labs = labs.select(
-        "visitid",
+        "patientid",
         F.col("startdate").alias("labdate"),
         F.col("result_num").alias("rslt"),
         F.col("investigationid").alias("vid"),
     )
     inv = reg.code_list("investigation", F.col("investigationid").alias("vid"))
-    out = _labs_with_patient(reg, labs, _legacy_extract_patients(reg, profile)).join(inv, "vid").select(
+    out = _labs_with_patient(labs, _legacy_extract_patients(reg, profile)).join(inv, "vid").select(
         "id", "labdate", "rslt", "vid"
     )
     return out.distinct() if distinct else out

@@ -38,10 +38,10 @@ def _patient_ids(reg: Registry) -> DataFrame:
     return registered_patients(reg).select("patientid", F.col("regnum").alias("id"))
 
 
-def _lab_rows(reg: Registry, where: Column) -> DataFrame:
-    """Lab rows matching ``where`` with the patient of their visit."""
-    labs = reg.visitstandard.where(where)
-    return labs.join(reg.visit.select("visitid", "patientid"), "visitid")
+def _lab_rows(reg: Registry, test: int, where: Column | None = None) -> DataFrame:
+    """Lab rows of one test code, matching ``where``, with the patient of their visit."""
+    rows = reg.lab_visits((test,))
+    return rows if where is None else rows.where(where)
 
 
 # --- visits -----------------------------------------------------------------
@@ -177,22 +177,22 @@ def latest_vl(reg: Registry, codes: Codes = CODES, as_of: dt.date | None = None)
 
     ``as_of`` optionally bounds the dates, for reproducing a past report.
     """
-    where = (F.col("investigationid") == codes.viral_load) & F.col("result_num").isNotNull()
+    where = F.col("result_num").isNotNull()
     if as_of is not None:
         where = where & (F.col("startdate") <= F.lit(as_of))
     key = last_order_key(("startdate", True), ("result_num", False))
-    per_patient = _lab_rows(reg, where).groupBy("patientid").agg(F.max(key).alias("k"))
+    per_patient = _lab_rows(reg, codes.viral_load, where).groupBy("patientid").agg(F.max(key).alias("k"))
     last = _to_id(per_patient, _patient_ids(reg), [F.max("k").alias("k")])
     return last.select("id", F.col("k.v0").alias("vl_date"), F.col("k.v1").alias("vl_result"))
 
 
 def _last_vl_in_window(reg: Registry, start: dt.date, end: dt.date, patients: DataFrame, extra: Column | None = None, codes: Codes = CODES) -> DataFrame:
     """Last viral load dated in ``[start, end]``; a same-day NULL result beats any value."""
-    where = (F.col("investigationid") == codes.viral_load) & between_dates("startdate", start, end)
+    where = between_dates("startdate", start, end)
     if extra is not None:
         where = where & extra
     key = last_order_key(("startdate", False), ("result_num", True))
-    rows = _lab_rows(reg, where)
+    rows = _lab_rows(reg, codes.viral_load, where)
     inv = reg.code_list("investigation", "investigationid")
     rows = rows.join(inv, "investigationid", "left_semi")
     per_patient = rows.groupBy("patientid").agg(F.max(key).alias("k"))
@@ -237,7 +237,7 @@ def repeat_vl_tested(reg: Registry, min_tests: int = 2, codes: Codes = CODES) ->
     once and re-entered copies with another staff member or entry time count
     again.
     """
-    rows = _lab_rows(reg, (F.col("investigationid") == codes.viral_load) & F.col("result_num").isNotNull())
+    rows = _lab_rows(reg, codes.viral_load, F.col("result_num").isNotNull())
     tests = rows.join(_patient_ids(reg), "patientid").select(
         "id", "startdate", "result_num", "personellid", "regdate"
     ).distinct()
@@ -249,19 +249,19 @@ def baseline_cd4(reg: Registry, year: int | None = None, codes: Codes = CODES) -
 
     Undated rows are used only when a patient has no dated CD4.
     """
-    where = (F.col("investigationid") == codes.cd4) & F.col("result_num").isNotNull()
+    where = F.col("result_num").isNotNull()
     if year is not None:
         where = where & in_year("startdate", year)
     key = last_order_key(("startdate", True), ("result_num", False))
-    per_patient = _lab_rows(reg, where).groupBy("patientid").agg(F.min(key).alias("k"))
+    per_patient = _lab_rows(reg, codes.cd4, where).groupBy("patientid").agg(F.min(key).alias("k"))
     first = _to_id(per_patient, _patient_ids(reg), [F.min("k").alias("k")])
     return first.select("id", F.col("k.v0").alias("cd4_date"), F.col("k.v1").alias("cd4"))
 
 
 def cd4_in_year(reg: Registry, year: int = 2023, codes: Codes = CODES) -> DataFrame:
     """Latest CD4 date and highest CD4 value in ``year``, taken independently."""
-    where = (F.col("investigationid") == codes.cd4) & F.col("result_num").isNotNull() & in_year("startdate", year)
-    per_patient = _lab_rows(reg, where).groupBy("patientid").agg(
+    where = F.col("result_num").isNotNull() & in_year("startdate", year)
+    per_patient = _lab_rows(reg, codes.cd4, where).groupBy("patientid").agg(
         F.max("startdate").alias("d"), F.max("result_num").alias("r")
     )
     return _to_id(per_patient, _patient_ids(reg), [F.max("d").alias("cd4_date"), F.max("r").alias("cd4_max")])

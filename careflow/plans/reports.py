@@ -18,7 +18,7 @@ from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, facts
 from careflow.operators.summaries import with_cells
 from careflow.plans import annual, cascade, legacy
-from careflow.session import cut_lineage, run_concurrently
+from careflow.session import cut_lineage, materialize, run_concurrently
 from careflow.sources.loaders import roster_load, roster_reject_count
 from careflow.sources.registry import Registry
 from careflow.sources.sinks import export_review_list, write_dated_csv
@@ -75,27 +75,33 @@ def run_legacy_report(reg: Registry, out_dir: str, profile: LegacyProfile = Lega
 
 
 def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> dict[str, DataFrame]:
-    """Every annual indicator by output name; shared facts are checkpointed once."""
-    shared = run_concurrently(
+    """Every annual indicator by output name; shared facts are checkpointed once.
+
+    The viral-load and CD4 rows joined to their visits, which every lab
+    indicator starts from, are stored once, so the two large tables are
+    joined once per report rather than once per indicator.
+    """
+    tests = (profile.codes.viral_load, profile.codes.cd4)
+    first = run_concurrently(
         {
+            "labs": lambda: materialize(reg.lab_visits(tests), "annual-lab-visits"),
             "lv": lambda: cut_lineage(facts.last_visit_annual(reg)),
-            "latest": lambda: cut_lineage(facts.latest_vl(reg, profile.codes)),
             "treated": lambda: cut_lineage(facts.on_treatment_annual(reg, profile)),
             "roster": lambda: cut_lineage(roster_load(reg)),
             "starts": lambda: cut_lineage(facts.start_restart(reg, profile)),
-            "repeat": lambda: cut_lineage(facts.repeat_vl_tested(reg, codes=profile.codes)),
         }
     )
-    lv, latest, treated, roster, starts, repeat = (
-        shared[k] for k in ("lv", "latest", "treated", "roster", "starts", "repeat")
-    )
-    derived = run_concurrently(
+    reg = reg.with_lab_visits(tests, first["labs"])
+    lv, treated, roster, starts = (first[k] for k in ("lv", "treated", "roster", "starts"))
+    second = run_concurrently(
         {
+            "latest": lambda: cut_lineage(facts.latest_vl(reg, profile.codes)),
+            "repeat": lambda: cut_lineage(facts.repeat_vl_tested(reg, codes=profile.codes)),
             "cohort": lambda: cut_lineage(cohorts.living_cohort_annual(reg, profile, lv)),
             "roster_pts": lambda: cut_lineage(annual.roster_patients(reg, profile, roster)),
         }
     )
-    cohort, roster_pts = derived["cohort"], derived["roster_pts"]
+    latest, repeat, cohort, roster_pts = (second[k] for k in ("latest", "repeat", "cohort", "roster_pts"))
     late_new = annual.late_diagnosis_new_patients(reg, profile)
     repeat_roster = annual.repeat_tested_roster(roster_pts, repeat)
     repeat_supp = annual.suppressed(repeat_roster, latest)

@@ -66,6 +66,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder under the checkpoint root and read it back.
+
+    Used for large event-level inputs read by several jobs: unlike a
+    checkpoint the stored copy is columnar, so each later read prunes columns
+    and pushes filters into the scan.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 T = TypeVar("T")
 
 

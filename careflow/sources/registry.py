@@ -50,6 +50,7 @@ class Registry:
         self._loader = loader
         self._tables: dict[str, DataFrame] = {}
         self._small: dict[str, bool] = {}
+        self._lab_visits: tuple[frozenset[int], DataFrame] | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> Registry:
@@ -114,11 +115,40 @@ class Registry:
         df = self.table(name).select(*cols) if cols else self.table(name)
         return F.broadcast(df) if self._small[name] else df
 
-    def with_table(self, name: str, df: DataFrame) -> Registry:
-        """A registry that differs from this one in one table."""
+    def lab_visits(self, tests: Iterable[int] | None = None) -> DataFrame:
+        """Lab rows of the given test codes (all when None) with the ``patientid`` of their visit.
+
+        This inner join of the two largest tables on ``visitid`` starts every
+        lab fact.  A job that computes many facts can pin one stored copy for
+        some tests with ``with_lab_visits``; a request within those tests
+        reads the copy, any other request joins the source tables.
+        """
+        wanted = None if tests is None else frozenset(tests)
+        if self._lab_visits is not None and wanted is not None and wanted <= self._lab_visits[0]:
+            df = self._lab_visits[1]
+        else:
+            df = self.visitstandard.join(self.visit.select("visitid", "patientid"), "visitid")
+        return df if wanted is None else df.where(F.col("investigationid").isin(*sorted(wanted)))
+
+    def with_lab_visits(self, tests: Iterable[int], df: DataFrame) -> Registry:
+        """A registry whose lab rows of ``tests`` come from ``df`` (the result of ``lab_visits(tests)``)."""
+        other = self._copy()
+        other._lab_visits = (frozenset(tests), df)
+        return other
+
+    def _copy(self) -> Registry:
         other = Registry(self.spark, self._loader)
         other._tables = dict(self._tables)
-        other._small = {k: v for k, v in self._small.items() if k != name}
+        other._small = dict(self._small)
+        other._lab_visits = self._lab_visits
+        return other
+
+    def with_table(self, name: str, df: DataFrame) -> Registry:
+        """A registry that differs from this one in one table."""
+        other = self._copy()
+        other._small.pop(name, None)
+        if name in ("visit", "visitstandard"):
+            other._lab_visits = None
         other._tables[name] = cast_to_schema(df, SCHEMAS[name])
         return other
 
