@@ -127,7 +127,7 @@ def small_caseload_patients(reg: Registry, profile: CascadeProfile = CascadeProf
     c = cohort if cohort is not None else cohort_with_visits(reg, profile)
     small = provider_caseload(reg, profile, c).where(F.col("pct") < profile.caseload_review_pct).select("doctorname")
     named = doctor_names(reg, c.select("id", "doctorid"))
-    return named.join(F.broadcast(small), "doctorname", "left_semi").select("id", "doctorname").distinct()
+    return named.join(small, "doctorname", "left_semi").select("id", "doctorname").distinct()
 
 
 def route_trend(cohort: DataFrame, after: int = 2010) -> DataFrame:
