@@ -81,6 +81,17 @@ def cascade_counts(table: DataFrame) -> DataFrame:
     return table.agg(*_stage_counts())
 
 
+def _stages_by(staged: DataFrame, key: str) -> DataFrame:
+    counts = staged.groupBy(key).agg(*_stage_counts())
+    return counts.select(
+        key, "living", "in_care", "on_art", "vl_done", "und1000", "und200",
+        percent("in_care", "living", 1).alias("pct_in_care"),
+        percent("on_art", "living", 1).alias("pct_on_art"),
+        percent("vl_done", "living", 1).alias("pct_vl_done"),
+        percent("und1000", "vl_done", 1).alias("pct_suppressed"),
+    ).orderBy(F.desc("living"), F.asc_nulls_last(key))
+
+
 def cascade_by_provider(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
     """The cascade per provider name, to compare the quality of caseloads and not only their size.
 
@@ -91,15 +102,13 @@ def cascade_by_provider(reg: Registry, profile: CascadeProfile = CascadeProfile(
     (under 1000) as a percent of the tested.  Largest caseload first.
     """
     c = cohort if cohort is not None else cohort_with_visits(reg, profile)
-    staged = doctor_names(reg, _with_stages(reg, profile, c))
-    counts = staged.groupBy("doctorname").agg(*_stage_counts())
-    return counts.select(
-        "doctorname", "living", "in_care", "on_art", "vl_done", "und1000", "und200",
-        percent("in_care", "living", 1).alias("pct_in_care"),
-        percent("on_art", "living", 1).alias("pct_on_art"),
-        percent("vl_done", "living", 1).alias("pct_vl_done"),
-        percent("und1000", "vl_done", 1).alias("pct_suppressed"),
-    ).orderBy(F.desc("living"), F.asc("doctorname"))
+    return _stages_by(doctor_names(reg, _with_stages(reg, profile, c)), "doctorname")
+
+
+def cascade_by_region(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+    """The cascade per region of residence (``regionid``; NULL is its own row), as in ``cascade_by_provider``."""
+    c = cohort if cohort is not None else cohort_with_visits(reg, profile)
+    return _stages_by(_with_stages(reg, profile, c), "regionid")
 
 
 def cascade_summaries(table: DataFrame, unknown: str = "Unk.") -> DataFrame:

@@ -373,6 +373,11 @@ def cascade_by_provider(spark: SparkSession, path: str) -> DataFrame:
     return cascade.cascade_by_provider(_reg(spark, path), CASCADE)
 
 
+def cascade_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """The cascade counts and shares per region of residence."""
+    return cascade.cascade_by_region(_reg(spark, path), CASCADE)
+
+
 def screening_positivity(spark: SparkSession, path: str) -> DataFrame:
     """Screenings per type and year by result class, with the share of positives."""
     return screening.screening_positivity(_reg(spark, path))
