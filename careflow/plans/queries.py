@@ -378,6 +378,11 @@ def cascade_by_region(spark: SparkSession, path: str) -> DataFrame:
     return cascade.cascade_by_region(_reg(spark, path), CASCADE)
 
 
+def screening_history(spark: SparkSession, path: str) -> DataFrame:
+    """First positive screening per patient and type, and the last negative before it."""
+    return screening.screening_history(_reg(spark, path))
+
+
 def screening_positivity(spark: SparkSession, path: str) -> DataFrame:
     """Screenings per type and year by result class, with the share of positives."""
     return screening.screening_positivity(_reg(spark, path))

@@ -56,3 +56,36 @@ def screening_positivity(reg: Registry) -> DataFrame:
         percent("positive", F.col("positive") + F.col("negative"), 1).alias("positivity_pct"),
         "patients_positive",
     )
+
+
+def screening_history(reg: Registry) -> DataFrame:
+    """Seroconversion window per patient and screening type.
+
+    For every registration number and screening type with a positive dated
+    screening: the first positive date, the last negative date strictly
+    before it (NULL when there is none) and the days between them.  Undated
+    screenings and screenings without a registration number are left out;
+    indeterminate and unknown results neither open nor close a window.  Both
+    sides are reduced to one row per patient, type and date before they are
+    joined, so a patient with many screenings never floods one task.
+    """
+    key = ["regnum", "vaccinationid"]
+    s = (
+        screenings(reg)
+        .where(F.col("regnum").isNotNull() & F.col("scrd").isNotNull())
+        .withColumn("cls", result_class())
+    )
+    first = s.where(F.col("cls") == "positive").groupBy(*key).agg(F.min("scrd").alias("first_positive"))
+    negatives = s.where(F.col("cls") == "negative").select(*key, "scrd").distinct()
+    before = (
+        negatives.join(first, key)
+        .where(F.col("scrd") < F.col("first_positive"))
+        .groupBy(*key)
+        .agg(F.max("scrd").alias("last_negative_before"))
+    )
+    return first.join(before, key, "left").select(
+        *key,
+        "first_positive",
+        "last_negative_before",
+        F.datediff("first_positive", "last_negative_before").alias("window_days"),
+    )

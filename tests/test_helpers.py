@@ -94,3 +94,35 @@ def test_summary_mixed_splits_kinds(spark):
     levels = {(r["variable"], r["level"]) for r in cat.collect()}
     assert ("sex", "M") in levels and ("sex", "F") in levels
     assert num.count() >= 1
+
+
+def test_screening_history_windows(spark):
+    from careflow.plans.screening import screening_history
+    from tests.registry_rows import make_registry
+
+    d = __import__("datetime").date
+    # Made-up patients and screenings.
+    patients = [(p, 100 + p, None, 4, d(1980, 1, 1), d(2010, 1, 1), None, None, None, 47, 1, 1, 76) for p in (1, 2, 3, 4)]
+    visits = [(v, (v - 1) // 10 + 1, None, 250, 1, None, None, None, 1, 1, None) for v in range(1, 41)]
+    rows = [
+        # patient 1: negative, indeterminate, negative, then positive; a later negative is ignored
+        (1, d(2020, 1, 1), 149, "negative"), (2, d(2020, 6, 1), 149, "indeterminate"),
+        (3, d(2021, 1, 1), 149, " NEG"), (4, d(2021, 3, 1), 149, "POS"), (5, d(2022, 1, 1), 149, "negative"),
+        # patient 2: same-day negative and positive, no earlier negative
+        (11, d(2021, 5, 5), 149, "negative"), (12, d(2021, 5, 5), 149, "positive"),
+        # patient 3: only negatives, and an undated positive
+        (21, d(2020, 1, 1), 150, "negative"), (22, None, 150, "positive"),
+        # patient 4: two types, each with its own window
+        (31, d(2019, 1, 1), 148, "negative"), (32, d(2019, 2, 1), 148, "positive"),
+        (33, d(2019, 1, 15), 150, "negative"), (34, d(2019, 3, 1), 150, "positive"),
+    ]
+    reg = make_registry(spark, patient=patients, visit=visits, visitscreening=rows,
+                        codebook=[(148, "a"), (149, "b"), (150, "c")])
+    got = {(r.regnum, r.vaccinationid): (r.first_positive, r.last_negative_before, r.window_days)
+           for r in screening_history(reg).collect()}
+    assert got == {
+        (101, 149): (d(2021, 3, 1), d(2021, 1, 1), 59),
+        (102, 149): (d(2021, 5, 5), None, None),
+        (104, 148): (d(2019, 2, 1), d(2019, 1, 1), 31),
+        (104, 150): (d(2019, 3, 1), d(2019, 1, 15), 45),
+    }
