@@ -383,6 +383,11 @@ def screening_history(spark: SparkSession, path: str) -> DataFrame:
     return screening.screening_history(_reg(spark, path))
 
 
+def screening_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Share of the year-end living cohort screened in the year, per screening type."""
+    return screening.screening_coverage(_reg(spark, path), CASCADE)
+
+
 def screening_positivity(spark: SparkSession, path: str) -> DataFrame:
     """Screenings per type and year by result class, with the share of positives."""
     return screening.screening_positivity(_reg(spark, path))

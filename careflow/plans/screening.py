@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.config import SCREENING_INDETERMINATE, SCREENING_NEGATIVE, SCREENING_POSITIVE
-from careflow.functions.expressions import percent
+from careflow.config import SCREENING_INDETERMINATE, SCREENING_NEGATIVE, SCREENING_POSITIVE, CascadeProfile
+from careflow.functions.expressions import in_year, percent
 from careflow.operators.extracts import screenings
+from careflow.operators.relational import attach_totals
+from careflow.plans.cascade import cohort_with_visits
 from careflow.sources.registry import Registry
 
 
@@ -89,3 +91,29 @@ def screening_history(reg: Registry) -> DataFrame:
         "last_negative_before",
         F.datediff("first_positive", "last_negative_before").alias("window_days"),
     )
+
+
+def screening_coverage(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+    """Share of the living cohort screened in the reporting year, per screening type.
+
+    The cohort is the cascade profile's living cohort at year end (distinct
+    registration numbers).  A patient counts as screened for a type with at
+    least one screening of that type dated in the year, whatever its result.
+    Every type found in the screening table has a row, with 0 when no cohort
+    patient was screened; ``pct`` has one place, half to even.
+    """
+    ids = (cohort if cohort is not None else cohort_with_visits(reg, profile)).select("id").distinct()
+    all_screenings = screenings(reg)
+    types = all_screenings.select("vaccinationid").distinct()
+    in_cohort = (
+        all_screenings.where(in_year("scrd", profile.year))
+        .select(F.col("regnum").alias("id"), "vaccinationid")
+        .distinct()
+        .join(ids, "id", "left_semi")
+    )
+    screened = in_cohort.groupBy("vaccinationid").agg(F.count(F.lit(1)).alias("screened"))
+    counts = types.join(screened, "vaccinationid", "left").select(
+        "vaccinationid", F.coalesce(F.col("screened"), F.lit(0)).cast("bigint").alias("screened")
+    )
+    out = attach_totals(counts, ids.agg(F.count(F.lit(1)).alias("cohort")))
+    return out.select("vaccinationid", "screened", "cohort", percent("screened", "cohort", 1).alias("pct"))
