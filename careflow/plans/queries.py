@@ -388,6 +388,11 @@ def screening_coverage(spark: SparkSession, path: str) -> DataFrame:
     return screening.screening_coverage(_reg(spark, path), CASCADE)
 
 
+def provider_screening_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each provider's year-end cohort screened in the year for the default screening type."""
+    return screening.provider_screening_coverage(_reg(spark, path), CASCADE)
+
+
 def screening_positivity(spark: SparkSession, path: str) -> DataFrame:
     """Screenings per type and year by result class, with the share of positives."""
     return screening.screening_positivity(_reg(spark, path))

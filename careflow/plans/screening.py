@@ -15,7 +15,7 @@ from careflow.config import SCREENING_INDETERMINATE, SCREENING_NEGATIVE, SCREENI
 from careflow.functions.expressions import in_year, percent
 from careflow.operators.extracts import screenings
 from careflow.operators.relational import attach_totals
-from careflow.plans.cascade import cohort_with_visits
+from careflow.plans.cascade import cohort_with_visits, doctor_names
 from careflow.sources.registry import Registry
 
 
@@ -117,3 +117,38 @@ def screening_coverage(reg: Registry, profile: CascadeProfile = CascadeProfile()
     )
     out = attach_totals(counts, ids.agg(F.count(F.lit(1)).alias("cohort")))
     return out.select("vaccinationid", "screened", "cohort", percent("screened", "cohort", 1).alias("pct"))
+
+
+def provider_screening_coverage(
+    reg: Registry, profile: CascadeProfile = CascadeProfile(), kind: int | None = None, cohort: DataFrame | None = None
+) -> DataFrame:
+    """Share of each provider's living-cohort patients screened in the reporting year for one type.
+
+    ``kind`` is the screening type (``vaccinationid``), by default the
+    profile's default screening type.  A provider's caseload is the distinct
+    registration numbers of its cohort patients (provider name as in
+    ``cascade_by_provider``; a registration number shared by patients of two
+    providers counts for both).  A patient is screened with at least one
+    screening of the type dated in the year, whatever its result.  Every
+    provider with cohort patients has a row; ``pct`` has one place, half to
+    even.  Lowest coverage first, then largest caseload, then name, so
+    caseloads where routine screening lapses come first.
+    """
+    kind = profile.codes.screening_default if kind is None else kind
+    c = cohort if cohort is not None else cohort_with_visits(reg, profile)
+    caseload = doctor_names(reg, c.select("id", "doctorid")).select("doctorname", "id").distinct()
+    screened = (
+        screenings(reg, kind)
+        .where(in_year("scrd", profile.year))
+        .select(F.col("regnum").alias("id"))
+        .distinct()
+        .withColumn("screened", F.lit(True))
+    )
+    counts = caseload.join(screened, "id", "left").groupBy("doctorname").agg(
+        F.count(F.lit(1)).alias("caseload"),
+        F.count_if(F.col("screened")).alias("screened"),
+    )
+    return counts.select(
+        "doctorname", F.lit(kind).cast("int").alias("vaccinationid"), "caseload", "screened",
+        percent("screened", "caseload", 1).alias("pct"),
+    ).orderBy(F.asc("pct"), F.desc("caseload"), F.asc("doctorname"))

@@ -126,3 +126,37 @@ def test_screening_history_windows(spark):
         (104, 148): (d(2019, 2, 1), d(2019, 1, 1), 31),
         (104, 150): (d(2019, 3, 1), d(2019, 1, 15), 45),
     }
+
+
+def test_provider_screening_coverage_counts(spark):
+    from careflow.plans.screening import provider_screening_coverage
+    from tests.registry_rows import make_registry
+
+    d = __import__("datetime").date
+    # Made-up patients: (patientid, regnum, doctorid, deathdate).  Patient 6
+    # shares registration number 104 with patient 4 under another provider;
+    # patient 7 died before the year and patient 8 has no registration number.
+    people = [(1, 101, 1, None), (2, 102, 1, None), (3, 103, 1, None), (4, 104, 2, None),
+              (5, 105, None, None), (6, 104, 3, None), (7, 107, 2, d(2022, 5, 1)), (8, None, 2, None)]
+    patients = [(p, r, None, 4, d(1980, 1, 1), d(2010, 1, 1), dd, None, None, 47, doc, 1, 76)
+                for p, r, doc, dd in people]
+    visits = [(10 * p, p, d(2023, 3, 1), 250, 1, None, None, None, 1, 1, None) for p, *_ in people]
+    rows = [
+        (10, d(2023, 2, 1), 149, "negative"),  # screened in the year
+        (20, d(2022, 2, 1), 149, "negative"),  # screened the year before only
+        (30, d(2023, 2, 1), 150, "negative"),  # another screening type
+        (40, d(2023, 7, 1), 149, "??"),        # unreadable result still counts
+        (40, d(2023, 8, 1), 149, "positive"),  # a second screening of the same patient
+        (70, d(2023, 2, 1), 149, "negative"),  # dead patient, outside the cohort
+        (80, d(2023, 2, 1), 149, "negative"),  # no registration number
+    ]
+    reg = make_registry(spark, patient=patients, visit=visits, visitscreening=rows,
+                        codebook=[(149, "b"), (150, "c")],
+                        personell=[(1, "Ann", "Lee"), (2, "Bob", "Ray"), (3, "Zed", None)])
+    got = [tuple(r) for r in provider_screening_coverage(reg).collect()]
+    assert got == [
+        ("NA NA", 149, 1, 0, 0.0),
+        ("Ann Lee", 149, 3, 1, 33.3),
+        ("Bob Ray", 149, 1, 1, 100.0),
+        ("Zed NA", 149, 1, 1, 100.0),
+    ]
