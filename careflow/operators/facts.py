@@ -215,6 +215,23 @@ def latest_vl_in_year(reg: Registry, profile: CascadeProfile = CascadeProfile())
     )
 
 
+def last_vl_per_year(reg: Registry, codes: Codes = CODES) -> DataFrame:
+    """Each registered patient's last viral load of every calendar year in which one is dated.
+
+    The pick is that of ``latest_vl_in_year`` (a same-day NULL result beats
+    any value), for all years at once.  Lab rows are reduced per
+    ``(patientid, year)`` before they meet the patient table, so a patient
+    with very many tests is combined map-side.
+    """
+    key = last_order_key(("startdate", False), ("result_num", True))
+    rows = _lab_rows(reg, codes.viral_load, F.col("startdate").isNotNull())
+    rows = rows.join(reg.code_list("investigation", "investigationid"), "investigationid", "left_semi")
+    per_patient = rows.groupBy("patientid", F.year("startdate").cast("int").alias("vl_year")).agg(F.max(key).alias("k"))
+    pids = reg.patient.where(F.col("regnum").isNotNull()).select("patientid", F.col("regnum").alias("id"))
+    last = per_patient.join(pids, "patientid").groupBy("id", "vl_year").agg(F.max("k").alias("k"))
+    return last.select("id", "vl_year", F.col("k.v0").alias("vl_date"), F.col("k.v1").alias("vl_result"))
+
+
 def latest_vl_legacy(reg: Registry, profile: LegacyProfile = LegacyProfile()) -> DataFrame:
     """Last legacy viral load dated from ``vl_from`` to the cut-off, with 1/0 suppression flags."""
     extra = F.col("result_num").isNotNull()

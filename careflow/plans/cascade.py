@@ -111,6 +111,30 @@ def cascade_by_region(reg: Registry, profile: CascadeProfile = CascadeProfile(),
     return _stages_by(_with_stages(reg, profile, c), "regionid")
 
 
+def suppression_trend(reg: Registry, profile: CascadeProfile = CascadeProfile()) -> DataFrame:
+    """Viral suppression per calendar year, from each patient's last viral load of the year.
+
+    Every registered patient with a viral load dated in a year counts as
+    tested that year (a last result that is NULL still counts, as in the
+    cascade); ``with_result`` counts those whose last result has a value.
+    Suppression at 1000 and at 200 is a share of the tested, one place,
+    half to even.  Unlike the cascade, no cohort rule applies, so the trend
+    shows testing and suppression over the whole history of the registry.
+    """
+    last = facts.last_vl_per_year(reg, profile.codes)
+    counts = last.groupBy("vl_year").agg(
+        F.count(F.lit(1)).alias("tested"),
+        F.count("vl_result").alias("with_result"),
+        F.count_if(F.col("vl_result") < 1000).alias("und1000"),
+        F.count_if(F.col("vl_result") < 200).alias("und200"),
+    )
+    return counts.select(
+        "vl_year", "tested", "with_result", "und1000", "und200",
+        percent("und1000", "tested", 1).alias("pct_und1000"),
+        percent("und200", "tested", 1).alias("pct_und200"),
+    ).orderBy("vl_year")
+
+
 def cascade_summaries(table: DataFrame, unknown: str = "Unk.") -> DataFrame:
     """Six descriptive tables: overall, column shares by care and testing, row shares by treatment and suppression."""
     return summary_tables(table, SUMMARY_VARIABLES, SUMMARY_TABLES, unknown)

@@ -378,6 +378,11 @@ def cascade_by_region(spark: SparkSession, path: str) -> DataFrame:
     return cascade.cascade_by_region(_reg(spark, path), CASCADE)
 
 
+def suppression_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Patients tested and virally suppressed per calendar year, over the whole history."""
+    return cascade.suppression_trend(_reg(spark, path), CASCADE)
+
+
 def screening_history(spark: SparkSession, path: str) -> DataFrame:
     """First positive screening per patient and type, and the last negative before it."""
     return screening.screening_history(_reg(spark, path))

@@ -160,3 +160,45 @@ def test_provider_screening_coverage_counts(spark):
         ("Bob Ray", 149, 1, 1, 100.0),
         ("Zed NA", 149, 1, 1, 100.0),
     ]
+
+
+def test_suppression_trend_picks_last_result_of_each_year(spark):
+    from careflow.plans.cascade import suppression_trend
+    from tests.registry_rows import make_registry
+
+    d = __import__("datetime").date
+    # Made-up patients; patients 1 and 2 share registration number 101 and
+    # patient 4 has none.
+    people = [(1, 101), (2, 101), (3, 103), (4, None)]
+    patients = [(p, r, None, 4, d(1980, 1, 1), d(2010, 1, 1), None, None, None, 47, 1, 1, 76) for p, r in people]
+    visits = [(10 * p + k, p, d(2022, 1, 1), 250, 1, None, None, None, 1, 1, None) for p, _ in people for k in range(5)]
+    labs = [
+        # 101 in 2022: 5000 then 40 later in the year under the other patientid -> suppressed
+        (10, d(2022, 2, 1), 151, 5000.0), (20, d(2022, 9, 1), 151, 40.0),
+        # 101 in 2023: same-day 100 and NULL -> NULL wins: tested, no result
+        (11, d(2023, 3, 1), 151, 100.0), (21, d(2023, 3, 1), 151, None),
+        # 103 in 2023: 150 then 800 -> under 1000, not under 200; an undated row is ignored
+        (30, d(2023, 1, 1), 151, 150.0), (31, d(2023, 6, 1), 151, 800.0), (32, None, 151, 5.0),
+        # 103: a CD4 row is not a viral load; unknown test codes never count
+        (33, d(2022, 6, 1), 157, 10.0), (34, d(2022, 6, 1), 999, 10.0),
+        # no registration number
+        (40, d(2023, 6, 1), 151, 10.0),
+    ]
+    rows = [(v, sd, inv, rn, None, 1, 1, None) for v, sd, inv, rn in labs]
+    reg = make_registry(spark, patient=patients, visit=visits, visitstandard=rows,
+                        investigation=[(151, "vl"), (157, "cd4")])
+    got = [tuple(r) for r in suppression_trend(reg).collect()]
+    assert got == [
+        (2022, 1, 1, 1, 1, 100.0, 100.0),
+        (2023, 2, 1, 1, 0, 50.0, 0.0),
+    ]
+
+
+def test_suppression_trend_agrees_with_the_cascade_year(spark, sf001):
+    from careflow.plans import queries
+
+    row = queries.suppression_trend(spark, sf001).where("vl_year = 2023").first()
+    last = queries.latest_vl_2023(spark, sf001)
+    assert row.tested == last.count()
+    assert row.und1000 == last.where("und1000 = 'Und1000'").count()
+    assert row.und200 == last.where("und200 = 'Und200'").count()
