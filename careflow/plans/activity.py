@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from careflow.config import CascadeProfile
+from careflow.functions.expressions import not_in_set, percent
 from careflow.sources.registry import Registry
 
 
@@ -39,3 +41,60 @@ def approx_monthly_patients(reg: Registry, rsd: float = 0.01) -> DataFrame:
     return _monthly_per_patient(reg).groupBy("month").agg(
         F.sum("rows").cast("bigint").alias("n_rows"), F.approx_count_distinct("id", rsd).alias("n_patients_approx")
     )
+
+
+def dispensing_days(reg: Registry, stop_codes: tuple[int, ...]) -> DataFrame:
+    """Dated dispensing days per registration number.
+
+    A day counts when it has a dispensing of a known regimen whose status is
+    not one of ``stop_codes`` (a NULL status counts).  Days are made
+    distinct per ``patientid`` before the join to registration numbers, so
+    a patient with many rows on the same days is reduced map-side and no
+    patient ever has more rows than calendar days.  A day repeats only when
+    patients sharing a registration number were both dispensed on it; it is
+    not made distinct again, which would cost a second shuffle.
+    """
+    regimens = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"))
+    days = (
+        reg.arvpatient.where(F.col("arvgetdate").isNotNull() & not_in_set("arvstatusid", stop_codes))
+        .join(regimens, "arvcombinationid", "left_semi")
+        .select("patientid", F.col("arvgetdate").alias("day"))
+        .distinct()
+    )
+    ids = reg.patient.where(F.col("regnum").isNotNull()).select("patientid", F.col("regnum").alias("id"))
+    return days.join(ids, "patientid").select("id", "day")
+
+
+def treatment_interruptions(reg: Registry, profile: CascadeProfile = CascadeProfile(), gap_days: int = 90) -> DataFrame:
+    """Patients on treatment per calendar year, new ones, and returns after an interruption.
+
+    ``dispensed`` counts registration numbers with a dispensing day in the
+    year (see ``dispensing_days``, with the profile's stop codes);
+    ``new_on_treatment`` those whose first-ever day falls in the year;
+    ``returned_after_gap`` those with a day in the year more than
+    ``gap_days`` after their previous day (in any year), that is, back on
+    treatment after an interruption.  ``pct_returned`` is a share of the
+    dispensed, one place, half to even.  The gap window runs over distinct
+    days per patient, so its size is bounded by the calendar, not by how
+    many dispensing rows a patient has.  A repeated day gets a gap of 0
+    after its first copy, which changes neither flag of its year.
+    """
+    days = dispensing_days(reg, profile.stop_codes)
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("id").orderBy("day")))
+    per_year = (
+        days.withColumn("gap", gap)
+        .groupBy("id", F.year("day").cast("int").alias("year"))
+        .agg(
+            F.max(F.col("gap").isNull()).alias("is_new"),
+            F.max(F.coalesce(F.col("gap") > gap_days, F.lit(False))).alias("returned"),
+        )
+    )
+    counts = per_year.groupBy("year").agg(
+        F.count(F.lit(1)).alias("dispensed"),
+        F.count_if("is_new").alias("new_on_treatment"),
+        F.count_if("returned").alias("returned_after_gap"),
+    )
+    return counts.select(
+        "year", "dispensed", "new_on_treatment", "returned_after_gap",
+        percent("returned_after_gap", "dispensed", 1).alias("pct_returned"),
+    ).orderBy("year")

@@ -359,6 +359,11 @@ def monthly_dispensing_activity(spark: SparkSession, path: str) -> DataFrame:
     return activity.monthly_dispensing_activity(_reg(spark, path))
 
 
+def treatment_interruptions(spark: SparkSession, path: str) -> DataFrame:
+    """Patients on treatment, new on treatment and back after a gap of over 90 days, per year."""
+    return activity.treatment_interruptions(_reg(spark, path), CASCADE)
+
+
 def approx_monthly_patients(spark: SparkSession, path: str) -> DataFrame:
     return activity.approx_monthly_patients(_reg(spark, path))
 

@@ -202,3 +202,31 @@ def test_suppression_trend_agrees_with_the_cascade_year(spark, sf001):
     assert row.tested == last.count()
     assert row.und1000 == last.where("und1000 = 'Und1000'").count()
     assert row.und200 == last.where("und200 = 'Und200'").count()
+
+
+def test_treatment_interruptions_gaps(spark):
+    from careflow.plans.activity import treatment_interruptions
+    from tests.registry_rows import make_registry
+
+    d = __import__("datetime").date
+    # Made-up patients; 1 and 2 share registration number 101.
+    people = [(1, 101), (2, 101), (3, 103), (4, None)]
+    patients = [(p, r, None, 4, d(1980, 1, 1), d(2010, 1, 1), None, None, None, 47, 1, 1, 76) for p, r in people]
+    arv = [
+        # 101: first day 2022-01-10 under both patientids; back 2022-04-10 (exactly 90 days: no return)
+        (1, d(2022, 1, 10), None, 7), (2, d(2022, 1, 10), 500, 7), (1, d(2022, 4, 10), None, 7),
+        # 101 in 2023: 2023-01-10 is 275 days later -> a return; the same day again from patient 2
+        (2, d(2023, 1, 10), None, 7), (1, d(2023, 1, 10), None, 7), (1, d(2023, 2, 10), None, 7),
+        # 103: a stop-type status and an unknown regimen are not dispensing days, nor is an undated row
+        (3, d(2022, 6, 1), None, 7), (3, d(2022, 6, 20), 268, 7), (3, d(2022, 12, 1), None, 999),
+        (3, None, None, 7), (3, d(2022, 9, 1), None, 7),  # 92 days after 2022-06-01 -> a return
+        # no registration number
+        (4, d(2023, 5, 1), None, 7),
+    ]
+    rows = [(p, day, status, regimen, None, 1, None, None) for p, day, status, regimen in arv]
+    reg = make_registry(spark, patient=patients, arvpatient=rows, codebook=[(7, "regimen")])
+    got = [tuple(r) for r in treatment_interruptions(reg).collect()]
+    assert got == [
+        (2022, 2, 2, 1, 50.0),
+        (2023, 1, 0, 1, 100.0),
+    ]
