@@ -69,3 +69,64 @@ def test_event_reductions_combine_before_the_shuffle(spark):
             assert "PythonUDF" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def _pct(n: int, d: int):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    return None if d == 0 else float((Decimal(n) * 100 / Decimal(d)).quantize(Decimal("0.1"), ROUND_HALF_EVEN))
+
+
+def test_suppression_trend_with_a_hot_patient_matches_brute_force(spark):
+    from careflow.plans.cascade import suppression_trend
+
+    reg, patients, visits, labs, _ = _skewed_registry(spark)
+    patient_of_visit = {v[0]: v[1] for v in visits}
+    regnum = {p[0]: p[1] for p in patients}
+    last = {}
+    for vid, day, _test, value, *_ in labs:
+        key = (regnum[patient_of_visit[vid]], day.year)
+        rank = (day, value is None, value if value is not None else 0.0)
+        if key not in last or rank > last[key][0]:
+            last[key] = (rank, value)
+    expected = {}
+    for (_, year), (_, value) in last.items():
+        t, w, u1, u2 = expected.get(year, (0, 0, 0, 0))
+        expected[year] = (t + 1, w + (value is not None), u1 + (value is not None and value < 1000),
+                          u2 + (value is not None and value < 200))
+    want = [(y, t, w, u1, u2, _pct(u1, t), _pct(u2, t)) for y, (t, w, u1, u2) in sorted(expected.items())]
+    assert [tuple(r) for r in suppression_trend(reg).collect()] == want
+
+
+def test_treatment_interruptions_with_a_hot_patient_matches_brute_force(spark):
+    from careflow.plans.activity import treatment_interruptions
+
+    _, patients, visits, labs, arvs = _skewed_registry(spark)
+    # Made-up earlier dispensings spread over nine years, most of them for
+    # the hot patient, so that gaps both over and under 90 days occur.
+    rnd = random.Random(11)
+    for p in [1] * 600 + list(range(2, 22)) * 10:
+        day = D(2015, 1, 1) + dt.timedelta(days=rnd.randrange(0, 3200))
+        arvs.append((p, day, rnd.choice([None, 268, 530]), 1001, day, 1, 0, 1))
+    reg = make_registry(spark, patient=patients, visit=visits, visitstandard=labs, arvpatient=arvs,
+                        codebook=[(1001, "A+B")], investigation=[(151, "vl")])
+    regnum = {p[0]: p[1] for p in patients}
+    stops = {268, 302, 354, 357, 364, 539, 598, 626, 627}
+    days = {}
+    for p, day, status, *_ in arvs:
+        if status is None or status not in stops:
+            days.setdefault(regnum[p], set()).add(day)
+    per_year = {}
+    for rid, ds in days.items():
+        ordered = sorted(ds)
+        for i, day in enumerate(ordered):
+            new, back = per_year.get((rid, day.year), (False, False))
+            gap = None if i == 0 else (day - ordered[i - 1]).days
+            per_year[(rid, day.year)] = (new or gap is None, back or (gap is not None and gap > 90))
+    expected = {}
+    for (_, year), (new, back) in per_year.items():
+        n, a, b = expected.get(year, (0, 0, 0))
+        expected[year] = (n + 1, a + new, b + back)
+    want = [(y, n, a, b, _pct(b, n)) for y, (n, a, b) in sorted(expected.items())]
+    assert any(b for _, _, _, b, _ in want)
+    assert [tuple(r) for r in treatment_interruptions(reg).collect()] == want
