@@ -193,6 +193,22 @@ def late_diagnosis_trend(patients: DataFrame, after: int = 2004) -> DataFrame:
     return share_within(count_by(rows, "reg_year", "cd4_200"), ["reg_year"]).select("reg_year", "cd4_200", "n", "pct")
 
 
+def cd4_at_diagnosis(patients: DataFrame) -> DataFrame:
+    """Baseline CD4 of the cohort per registration year: patients, quartiles and median.
+
+    ``patients`` is ``late_diagnosis_patients``.  Quartiles are exact and
+    interpolate linearly between neighbouring values; each keeps a
+    value-to-frequency map per year, so memory grows with the number of
+    distinct CD4 values, not with the number of patients.
+    """
+    return patients.groupBy("reg_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile("cd4", 0.25).cast("double").alias("cd4_q1"),
+        F.median("cd4").cast("double").alias("cd4_median"),
+        F.percentile("cd4", 0.75).cast("double").alias("cd4_q3"),
+    ).orderBy("reg_year")
+
+
 def time_to_treatment(cohort: DataFrame, lag_from: dt.date = dt.date(2015, 1, 1)) -> DataFrame:
     """Exact median days from registration to recorded treatment start, by year and route.
 

@@ -322,6 +322,12 @@ def late_diagnosis_cohort(spark: SparkSession, path: str) -> DataFrame:
     return cascade.late_diagnosis_cohort(cascade.late_diagnosis_patients(reg, cascade.cohort_with_visits(reg, CASCADE)))
 
 
+def cd4_at_diagnosis(spark: SparkSession, path: str) -> DataFrame:
+    """Quartiles of the cohort's first-ever CD4 per registration year."""
+    reg = _reg(spark, path)
+    return cascade.cd4_at_diagnosis(cascade.late_diagnosis_patients(reg, cascade.cohort_with_visits(reg, CASCADE)))
+
+
 def late_diagnosis_trend(spark: SparkSession, path: str) -> DataFrame:
     reg = _reg(spark, path)
     pts = cascade.late_diagnosis_patients(reg, cascade.cohort_with_visits(reg, CASCADE))

@@ -230,3 +230,17 @@ def test_treatment_interruptions_gaps(spark):
         (2022, 2, 2, 1, 50.0),
         (2023, 1, 0, 1, 100.0),
     ]
+
+
+def test_cd4_at_diagnosis_interpolates_quartiles(spark):
+    import numpy as np
+
+    from careflow.plans.cascade import cd4_at_diagnosis
+
+    # Made-up first CD4 counts; 2020 has one patient and 2021 a repeated value.
+    values = {2019: [50.0, 120.0, 310.0, 480.0, 900.0, 35.0], 2020: [200.0], 2021: [350.0, 350.0, 10.0, 1200.0]}
+    rows = [(y, v) for y, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "reg_year int, cd4 double")
+    got = [tuple(r) for r in cd4_at_diagnosis(df).collect()]
+    want = [(y, len(vs), *(float(np.percentile(vs, q)) for q in (25, 50, 75))) for y, vs in sorted(values.items())]
+    assert got == want
