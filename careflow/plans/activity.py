@@ -1,11 +1,11 @@
-"""Treatment volume over the whole dispensing history, per calendar month."""
+"""Activity over the whole history: dispensings per month, treatment interruptions and retention per year."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.config import CascadeProfile
+from careflow.config import CODES, CascadeProfile, Codes
 from careflow.functions.expressions import not_in_set, percent
 from careflow.sources.registry import Registry
 
@@ -98,3 +98,52 @@ def treatment_interruptions(reg: Registry, profile: CascadeProfile = CascadeProf
         "year", "dispensed", "new_on_treatment", "returned_after_gap",
         percent("returned_after_gap", "dispensed", 1).alias("pct_returned"),
     ).orderBy("year")
+
+
+def retention_in_care(reg: Registry, codes: Codes = CODES) -> DataFrame:
+    """Patients seen in a year and how many of them are seen again the next year.
+
+    ``seen`` counts registration numbers with a dated visit in the year;
+    ``died`` those among them with a death dated in that year or the next;
+    ``left`` those, not dead, with a visit in the year recording that they
+    left the country; ``retained`` the remaining (eligible) ones with a dated
+    visit in the next year, and ``pct_retained`` their share of the
+    eligible, one place, half to even.  Only years followed by a year with
+    any dated visit have a row, so the latest year is not reported as lost.
+    Visits are reduced to one row per patient and year before any join.
+    """
+    left_code = codes.left_country
+    per_patient = (
+        reg.visit.where(F.col("visitdate").isNotNull())
+        .groupBy("patientid", F.year("visitdate").cast("int").alias("year"))
+        .agg(F.max((F.col("patstatustid") == left_code)).alias("left"))
+    )
+    people = reg.patient.where(F.col("regnum").isNotNull()).select(
+        "patientid", F.col("regnum").alias("id"), F.year("deathdate").cast("int").alias("death_year")
+    )
+    deaths = people.groupBy("id").agg(F.min("death_year").alias("death_year"))
+    seen = (
+        per_patient.join(people.select("patientid", "id"), "patientid")
+        .groupBy("id", "year")
+        .agg(F.max(F.coalesce(F.col("left"), F.lit(False))).alias("left"))
+    )
+    later = seen.select("id", (F.col("year") - 1).alias("year")).withColumn("back", F.lit(True))
+    years_followed = seen.select((F.col("year") - 1).alias("year")).distinct()
+    rows = (
+        seen.join(years_followed, "year", "left_semi")
+        .join(later, ["id", "year"], "left")
+        .join(deaths, "id", "left")
+        .withColumn("died", F.coalesce(F.col("death_year") <= F.col("year") + 1, F.lit(False)))
+        .withColumn("gone", F.col("left") & ~F.col("died"))
+    )
+    counts = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("seen"),
+        F.count_if("died").alias("died"),
+        F.count_if("gone").alias("left"),
+        F.count_if(~F.col("died") & ~F.col("gone") & F.coalesce(F.col("back"), F.lit(False))).alias("retained"),
+    )
+    eligible = F.col("seen") - F.col("died") - F.col("left")
+    return counts.select(
+        "year", "seen", "died", "left", eligible.alias("eligible"), "retained",
+        percent("retained", eligible, 1).alias("pct_retained"),
+    ).orderBy("year")

@@ -370,6 +370,11 @@ def treatment_interruptions(spark: SparkSession, path: str) -> DataFrame:
     return activity.treatment_interruptions(_reg(spark, path), CASCADE)
 
 
+def retention_in_care(spark: SparkSession, path: str) -> DataFrame:
+    """Patients seen in a year and the share of those still alive and in the country seen the next year."""
+    return activity.retention_in_care(_reg(spark, path))
+
+
 def approx_monthly_patients(spark: SparkSession, path: str) -> DataFrame:
     return activity.approx_monthly_patients(_reg(spark, path))
 

@@ -244,3 +244,25 @@ def test_cd4_at_diagnosis_interpolates_quartiles(spark):
     got = [tuple(r) for r in cd4_at_diagnosis(df).collect()]
     want = [(y, len(vs), *(float(np.percentile(vs, q)) for q in (25, 50, 75))) for y, vs in sorted(values.items())]
     assert got == want
+
+
+def test_retention_in_care_counts(spark):
+    from careflow.plans.activity import retention_in_care
+    from tests.registry_rows import make_registry
+
+    d = __import__("datetime").date
+    # Made-up patients: (patientid, regnum, deathdate); 1 and 2 share 101.
+    people = [(1, 101, None), (2, 101, None), (3, 103, d(2021, 6, 1)), (4, 104, None), (5, 105, None), (6, None, None)]
+    patients = [(p, r, None, 4, d(1980, 1, 1), d(2010, 1, 1), dd, None, None, 47, 1, 1, 76) for p, r, dd in people]
+    seen = [
+        (1, d(2020, 3, 1), 250), (2, d(2021, 3, 1), None),   # 101: back in 2021 under the other patientid
+        (3, d(2020, 5, 1), 250), (3, d(2021, 1, 1), 250),    # 103: dies in 2021, not eligible in 2020
+        (4, d(2020, 5, 1), 255), (4, None, 250),             # 104: left the country in 2020; undated visit ignored
+        (5, d(2020, 7, 1), 250),                             # 105: not seen in 2021
+        (6, d(2020, 7, 1), 250), (6, d(2021, 7, 1), 250),    # no registration number
+    ]
+    visits = [(i, p, day, status, 1, None, None, None, 1, 1, None) for i, (p, day, status) in enumerate(seen)]
+    reg = make_registry(spark, patient=patients, visit=visits)
+    got = [tuple(r) for r in retention_in_care(reg).collect()]
+    # 2021 is the latest year with visits, so it has no row.
+    assert got == [(2020, 4, 1, 1, 2, 1, 50.0)]
