@@ -88,6 +88,32 @@ def first_visit(reg: Registry) -> DataFrame:
     return merged.select("id", F.col("k.v0").alias("first_vdate"), F.col("k.v1").alias("first_status"))
 
 
+def annual_visit_span(reg: Registry) -> DataFrame:
+    """``last_visit_annual`` and ``first_visit`` from one pass over the annual visits.
+
+    Columns ``id, last_vdate, last_status, first_vdate, first_status``; the
+    picks are those of the two facts.  A report that needs both reads and
+    shuffles the visit table once instead of twice.
+    """
+    last_key = last_order_key(("visitdate", True), ("patstatustid", True))
+    first_key = last_order_key(("visitdate", True), ("patstatustid", False))
+    per_patient = annual_visits(reg).groupBy("patientid").agg(
+        F.max(last_key).alias("k"),
+        F.max("visitdate").alias("d"),
+        F.max(F.col("visitdate").isNull().cast("int")).alias("u"),
+        F.min(first_key).alias("f"),
+    )
+    merge = [F.max("k").alias("k"), F.max("d").alias("d"), F.max("u").alias("u"), F.min("f").alias("f")]
+    merged = _to_id(per_patient, _patient_ids(reg), merge)
+    return merged.select(
+        "id",
+        F.when(F.col("u") == 0, F.col("d")).alias("last_vdate"),
+        F.col("k.v1").alias("last_status"),
+        F.col("f.v0").alias("first_vdate"),
+        F.col("f.v1").alias("first_status"),
+    )
+
+
 def _legacy_visits(reg: Registry, profile: LegacyProfile) -> DataFrame:
     v = reg.visit.where(F.col("visitdate") < F.lit(profile.cutoff))
     if profile.extract_date_before is not None:

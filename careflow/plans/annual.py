@@ -56,10 +56,18 @@ def new_registrations(reg: Registry, profile: AnnualProfile = AnnualProfile()) -
     return breakdown(p, "patientid", {"sex": "sex_strict", "band5": "band5"})
 
 
-def new_case_linkage(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> DataFrame:
-    """Whole-number percent of new registrations with a visit on any date."""
-    visited = facts.annual_visits(reg).select("patientid").distinct()
-    linked_ids = visited.join(registered_patients(reg).select("patientid", F.col("regnum").alias("id")), "patientid").select("id").distinct()
+def new_case_linkage(reg: Registry, profile: AnnualProfile = AnnualProfile(), last_visit: DataFrame | None = None) -> DataFrame:
+    """Whole-number percent of new registrations with a visit on any date.
+
+    ``last_visit`` (``facts.last_visit_annual``, one row per registration
+    number with an annual visit) saves a pass over the visits when a report
+    already holds it.
+    """
+    if last_visit is not None:
+        linked_ids = last_visit.select("id")
+    else:
+        visited = facts.annual_visits(reg).select("patientid").distinct()
+        linked_ids = visited.join(registered_patients(reg).select("patientid", F.col("regnum").alias("id")), "patientid").select("id").distinct()
     new = new_registered(reg, profile).join(linked_ids.withColumn("_linked", F.lit(1)), "id", "left")
     agg = new.agg(F.count(F.lit(1)).alias("n_new"), F.count("_linked").alias("n_linked"))
     return agg.select("n_new", "n_linked", percent("n_linked", "n_new", 0).alias("pct"))

@@ -85,14 +85,16 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
     first = run_concurrently(
         {
             "labs": lambda: materialize(reg.lab_visits(tests), "annual-lab-visits"),
-            "lv": lambda: cut_lineage(facts.last_visit_annual(reg)),
+            "visits": lambda: cut_lineage(facts.annual_visit_span(reg)),
             "treated": lambda: cut_lineage(facts.on_treatment_annual(reg, profile)),
             "roster": lambda: cut_lineage(roster_load(reg)),
             "starts": lambda: cut_lineage(facts.start_restart(reg, profile)),
         }
     )
     reg = reg.with_lab_visits(tests, first["labs"])
-    lv, treated, roster, starts = (first[k] for k in ("lv", "treated", "roster", "starts"))
+    treated, roster, starts = (first[k] for k in ("treated", "roster", "starts"))
+    lv = first["visits"].select("id", "last_vdate", "last_status")
+    fv = first["visits"].select("id", "first_vdate", "first_status")
     second = run_concurrently(
         {
             "latest": lambda: cut_lineage(facts.latest_vl(reg, profile.codes)),
@@ -110,7 +112,7 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
     c = profile.codes
     return {
         "new_registrations": annual.new_registrations(reg, profile),
-        "new_case_linkage": annual.new_case_linkage(reg, profile),
+        "new_case_linkage": annual.new_case_linkage(reg, profile, lv),
         "late_diagnosis_new_patients": late_new,
         "late_diagnosis_new": annual.late_diagnosis_new(late_new),
         "last_visit": lv,
@@ -135,7 +137,7 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
         "restarts_by_group": annual.starts_by_group(reg, profile, starts, restart=True),
         "cd4_test_volume": annual.test_volume(reg, c.cd4, profile),
         "cd4_tested_dispensed": cd4_year.join(treated, "id", "left_semi"),
-        "linkage_delay": annual.linkage_delay(reg, profile),
+        "linkage_delay": annual.linkage_delay(reg, profile, fv),
         "stage_in_care": annual.stage_in_care(cohort, lv),
         "stage_containment": annual.stage_containment(cohort, lv),
         "stage_on_treatment": annual.stage_on_treatment(reg, profile, roster, treated),

@@ -120,3 +120,21 @@ def test_plans_stay_in_the_jvm_and_push_date_filters(spark, sf001):
     for name in ("cascade_table", "latest_vl", "cascade_summaries"):
         p = getattr(queries, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in p
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_annual_report_outputs_equal_the_single_queries(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    outs = reports.annual_outputs(Registry.from_parquet(spark, path))
+    for name in ("new_case_linkage", "linkage_delay", "last_visit", "stage_in_care", "left_in_year",
+                 "stage_diagnosed", "vl_test_volume", "starts_by_group", "stage_suppressed"):
+        single = queries.last_visit_annual if name == "last_visit" else getattr(queries, name)
+        assert same(outs[name], single(spark, path)), name
+
+
+def test_annual_visit_span_joins_first_and_last_visit(spark, odd):
+    from careflow.operators import facts
+
+    reg = Registry.from_parquet(spark, odd)
+    both = facts.last_visit_annual(reg).join(facts.first_visit(reg), "id", "full")
+    assert same(facts.annual_visit_span(reg), both.select(*facts.annual_visit_span(reg).columns))
