@@ -59,6 +59,16 @@ def _with_stages(reg: Registry, profile: CascadeProfile, cohort: DataFrame) -> D
     })
 
 
+def staged_cohort(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+    """Every cohort column with the latest viral load of the year and the three stage flags.
+
+    The cascade table and the per-provider and per-region cascades are
+    projections and groupings of this frame, so a report can store it once.
+    """
+    c = cohort if cohort is not None else cohort_with_visits(reg, profile)
+    return _with_stages(reg, profile, c)
+
+
 def cascade_table(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
     """Patient-level care cascade: one row per living-cohort patient with its three flags."""
     c = cohort if cohort is not None else cohort_with_visits(reg, profile)
@@ -92,7 +102,9 @@ def _stages_by(staged: DataFrame, key: str) -> DataFrame:
     ).orderBy(F.desc("living"), F.asc_nulls_last(key))
 
 
-def cascade_by_provider(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+def cascade_by_provider(
+    reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None, staged: DataFrame | None = None
+) -> DataFrame:
     """The cascade per provider name, to compare the quality of caseloads and not only their size.
 
     Counts as in ``cascade_counts`` for each provider's living-cohort
@@ -100,15 +112,18 @@ def cascade_by_provider(reg: Registry, profile: CascadeProfile = CascadeProfile(
     namesakes share a row), with shares rounded to one place: in care, on
     treatment and tested as a percent of the provider's cohort, suppressed
     (under 1000) as a percent of the tested.  Largest caseload first.
+    ``staged`` (``staged_cohort``) may be passed when already stored.
     """
-    c = cohort if cohort is not None else cohort_with_visits(reg, profile)
-    return _stages_by(doctor_names(reg, _with_stages(reg, profile, c)), "doctorname")
+    staged = staged if staged is not None else staged_cohort(reg, profile, cohort)
+    return _stages_by(doctor_names(reg, staged), "doctorname")
 
 
-def cascade_by_region(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+def cascade_by_region(
+    reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None, staged: DataFrame | None = None
+) -> DataFrame:
     """The cascade per region of residence (``regionid``; NULL is its own row), as in ``cascade_by_provider``."""
-    c = cohort if cohort is not None else cohort_with_visits(reg, profile)
-    return _stages_by(_with_stages(reg, profile, c), "regionid")
+    staged = staged if staged is not None else staged_cohort(reg, profile, cohort)
+    return _stages_by(staged, "regionid")
 
 
 def suppression_trend(reg: Registry, profile: CascadeProfile = CascadeProfile()) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, facts
 from careflow.operators.summaries import with_cells
-from careflow.plans import annual, cascade, legacy
+from careflow.plans import annual, cascade, legacy, screening
 from careflow.session import cut_lineage, materialize, run_concurrently
 from careflow.sources.loaders import roster_load, roster_reject_count
 from careflow.sources.registry import Registry
@@ -37,11 +37,16 @@ def _today(run_date: dt.date | None) -> dt.date:
 
 
 def run_cascade_report(reg: Registry, out_dir: str, profile: CascadeProfile = CascadeProfile(), run_date: dt.date | None = None) -> ReportOutputs:
-    """Cascade table, last-visit table, six summary tables, caseloads, trends and the review export."""
+    """Cascade table, last-visit table, six summary tables, caseloads, trends and the review export.
+
+    The per-provider and per-region cascades and the screening coverage of
+    the cohort are written beside them from the same stored cohort.
+    """
     day = _today(run_date)
     lv = cut_lineage(facts.last_visit_cascade(reg))
     cohort = cut_lineage(cascade.cohort_with_visits(reg, profile, lv))
-    table = cut_lineage(cascade.cascade_table(reg, profile, cohort))
+    staged = cut_lineage(cascade.staged_cohort(reg, profile, cohort))
+    table = staged.select(*cascade.CASCADE_COLUMNS)
     late = cut_lineage(cascade.late_diagnosis_patients(reg, cohort))
     outputs = {
         "cascade": table,
@@ -53,6 +58,10 @@ def run_cascade_report(reg: Registry, out_dir: str, profile: CascadeProfile = Ca
         "late_diagnosis_cohort": cascade.late_diagnosis_cohort(late),
         "late_diagnosis_trend": cascade.late_diagnosis_trend(late, profile.late_trend_after),
         "time_to_treatment": cascade.time_to_treatment(cohort, profile.treatment_lag_from),
+        "cascade_by_provider": cascade.cascade_by_provider(reg, profile, staged=staged),
+        "cascade_by_region": cascade.cascade_by_region(reg, profile, staged=staged),
+        "screening_coverage": screening.screening_coverage(reg, profile, cohort),
+        "provider_screening_coverage": screening.provider_screening_coverage(reg, profile, cohort=cohort),
     }
     tasks = {name: (lambda name=name, df=df: write_dated_csv(df, out_dir, name, day)) for name, df in outputs.items()}
     tasks["provider_review"] = lambda: export_review_list(cascade.small_caseload_patients(reg, profile, cohort), out_dir, day)

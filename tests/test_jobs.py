@@ -138,3 +138,14 @@ def test_annual_visit_span_joins_first_and_last_visit(spark, odd):
     reg = Registry.from_parquet(spark, odd)
     both = facts.last_visit_annual(reg).join(facts.first_visit(reg), "id", "full")
     assert same(facts.annual_visit_span(reg), both.select(*facts.annual_visit_span(reg).columns))
+
+
+def test_cascade_report_side_outputs_equal_the_single_queries(spark, sf001):
+    out = fresh_dir()
+    res = reports.run_cascade_report(Registry.from_parquet(spark, sf001), out, run_date=dt.date(2024, 7, 22))
+    assert same(res.table, queries.cascade_table(spark, sf001))
+    for name in ("cascade_by_provider", "cascade_by_region", "screening_coverage", "provider_screening_coverage"):
+        single = getattr(queries, name)(spark, sf001)
+        written = spark.read.csv(res.paths[name], header=True)
+        assert written.columns == single.columns, name
+        assert same(written, single.select(*[F.col(c).cast("string") for c in single.columns])), name
