@@ -1,0 +1,47 @@
+"""Connected components of a link table as relational rounds.
+
+Each round replaces every node's links by links to its smallest neighbour,
+first among larger neighbours, then among smaller ones, until only stars are
+left.  A node with very many links is combined map-side in the aggregates and
+its join partition can be split, so no neighbourhood is ever held in one place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careflow.session import cut_lineage
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
+
+
+def _to_larger(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+
+
+def _to_smaller(links: DataFrame) -> DataFrame:
+    least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = links.join(least, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every linked node; the component is its smallest node.
+
+    ``links`` has two long columns ``a`` and ``b``; null ends and links of a
+    node with itself are ignored, direction and repeats don't matter.
+    """
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    links = cut_lineage(links)
+    state = _state(links)
+    while state[0]:
+        links = cut_lineage(_to_smaller(_to_larger(links)))
+        last, state = state, _state(links)
+        if state == last:
+            break
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
