@@ -18,6 +18,8 @@ remaining shares scaled up; values without a target get no tokens.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from careflow.session import bounded_broadcast, cut_lineage, materialize
 
 MARGINS = ("lang", "source", "topic")
 FLATTEN = 0.9
-TOLERANCE = 1e-3
-MAX_ROUNDS = 50
+TOLERANCE = 0.01
+MAX_ROUNDS = 20
 SEED = 17
 _NONE = "\x00"
 
@@ -45,21 +47,29 @@ def _target_shares(cells: DataFrame, margin: str, shares: Mapping[str | None, fl
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | None = None) -> DataFrame:
-    """Adds ``share`` to cells (lang, source, topic, tokens): shares of one whole that meet every margin's targets."""
+    """Adds ``weight`` to cells (lang, source, topic, tokens): what a token counts for, so that every margin meets its targets.
+
+    The weight is a product of one factor for each margin's value.  If some
+    targets exclude each other, as few cells can make them, the factors of the
+    last round are returned, which meet the last margin's targets.
+    """
     goals = {m: _target_shares(cells, m, (targets or {}).get(m)) for m in MARGINS}
-    fitted = cells.withColumn("share", F.col("tokens").cast("double"))
+    factors = {m: cut_lineage(goals[m].select(m, F.lit(1.0).alias(f"by_{m}"), F.lit(0.0).alias("off"))) for m in MARGINS}
     for _ in range(MAX_ROUNDS):
-        off = []
+        worst = 0.0
         for m in MARGINS:
-            factors = fitted.groupBy(m).agg(F.sum("share").alias("now")).join(goals[m], m).select(m, F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0).alias("factor"))
-            fitted = fitted.join(factors, m).withColumn("share", F.col("share") * F.col("factor")).withColumnRenamed("factor", f"by_{m}")
-            off.append(F.max(F.when(F.col("share") > 0, F.abs(F.col(f"by_{m}") - 1))))
-        fitted = cut_lineage(fitted)
-        worst = max((x for x in fitted.agg(*off).first() if x is not None), default=0.0)
-        fitted = fitted.drop(*(f"by_{m}" for m in MARGINS))
+            weighed = cells
+            for other in MARGINS:
+                weighed = weighed.join(factors[other].drop("off"), other)
+            now = weighed.groupBy(m).agg(F.sum(F.col("tokens") * reduce(mul, (F.col(f"by_{x}") for x in MARGINS))).alias("now"), F.first(f"by_{m}").alias("old"))
+            change = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0)
+            factors[m] = cut_lineage(now.join(goals[m], m).select(m, (F.col("old") * change).alias(f"by_{m}"), F.when((F.col("now") > 0) & (F.col("target") > 0), F.abs(change - 1)).otherwise(0.0).alias("off")))
+            worst = max(worst, factors[m].agg(F.max("off")).first()[0] or 0.0)
         if worst <= TOLERANCE:
             break
-    return fitted
+    for m in MARGINS:
+        cells = cells.join(factors[m].drop("off"), m)
+    return cells.select(*MARGINS, "tokens", reduce(mul, (F.col(f"by_{x}") for x in MARGINS)).alias("weight"))
 
 
 def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str | None, float]] | None = None) -> DataFrame:
@@ -72,7 +82,7 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str | None, flo
     empty = F.coalesce(F.col("text"), F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
     rows = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *named, F.when(empty, 0).otherwise(words).cast("long").alias("n_words")), "word-counts")
     cells = cut_lineage(rows.groupBy(*MARGINS).agg(F.sum("n_words").alias("tokens")).where("tokens > 0"))
-    weights = rake(cells, targets).withColumn("weight", F.col("share") / F.col("tokens")).withColumn("one", F.lit(1))
+    weights = cut_lineage(rake(cells, targets)).withColumn("one", F.lit(1))
     top = weights.groupBy("one").agg(F.max("weight").alias("top"))
     chances = cut_lineage(weights.join(F.broadcast(top), "one").select(*MARGINS, (F.col("weight") / F.col("top")).alias("probability")))
     out = rows.join(bounded_broadcast(chances), list(MARGINS), "left").withColumn("probability", F.when(F.col("n_words") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0))
