@@ -3,8 +3,8 @@
 In the supported vocabularies a token never goes on past a single space between
 two words, so a text's ids are those of its words in a row.  Words seen before
 come from a bounded table; new ones are joined to long lines, which the library
-encodes with several threads.  Texts with other white space next to a space are
-encoded as they are.
+encodes in batches.  Texts with other white space next to a space are encoded
+as they are.
 """
 
 from __future__ import annotations
@@ -16,28 +16,31 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 800_000
+_KNOWN_WORDS = 500_000
 _LINE_WORDS = 500
-_ODD_SPACE = re.compile(r"\s | \s|^ | $|^$")
+
+
+# An empty word, or one with white space at an end, alone or among words joined by spaces.
+_LOOSE_SPACE = re.compile(r"\s | \s|^\s|\s$|^$")
 
 
 class ChunkEncoder:
     """Encodes texts as packed little-endian ids of type ``kind``.
 
     ``mark`` begins every token that begins a word after a space.  If
-    ``marks_first``, a text's first word is encoded like any other.  Texts that
-    match ``whole`` go through ``tokenizer`` in one piece, lines of new words
-    through ``by_word``.  ``differs``, if given, checks the ids of each of these;
+    ``marks_first``, a text's first word is encoded like any other.  Lines of new
+    words go through ``by_word``; texts with a word that matches ``odd`` go
+    through ``tokenizer`` in one piece.  ``differs``, if given, checks the ids of each of these;
     words and texts it objects to are ``doubted``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, mark: str, marks_first: bool, whole: re.Pattern = _ODD_SPACE, by_word: Tokenizer | None = None, differs: Callable[[str, np.ndarray], bool] | None = None):
-        self.tokenizer, self.by_word, self.marks_first, self.whole = tokenizer, by_word or tokenizer, marks_first, whole
+    def __init__(self, tokenizer: Tokenizer, mark: str, marks_first: bool, odd: re.Pattern = _LOOSE_SPACE, by_word: Tokenizer | None = None, differs: Callable[[str, np.ndarray], bool] | None = None):
+        self.tokenizer, self.by_word, self.marks_first, self.odd = tokenizer, by_word or tokenizer, marks_first, odd
         size = tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.begins = np.zeros(size, dtype=bool)
         self.begins[[i for token, i in tokenizer.get_vocab().items() if token.startswith(mark)]] = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
         self.differs, self.doubts = differs, set()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -51,8 +54,12 @@ class ChunkEncoder:
             self.known.clear()
         new = iter(words.difference(self.known))
         lines = list(iter(lambda: list(islice(new, _LINE_WORDS)), []))
+        for line in lines:
+            if self.odd.search(" ".join(line)):
+                self.known.update((w, None) for w in line if self.odd.search(w))
+                line[:] = [w for w in line if w not in self.known]
         lead = "" if self.marks_first else " "
-        for line, e in zip(lines, self.by_word.encode_batch_fast([lead + " ".join(x) for x in lines], add_special_tokens=False)):
+        for line, e in zip(filter(None, lines), self.by_word.encode_batch_fast([lead + " ".join(x) for x in lines if x], add_special_tokens=False)):
             ids = np.array(e.ids, dtype=self.kind)
             cuts = (np.flatnonzero(self.begins[ids]) * self.kind.itemsize).tolist()
             packed = ids.tobytes()
@@ -66,10 +73,10 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        parts = [None if self.whole.search(t) else t.split(" ") for t in texts]
-        split = [p for p in parts if p]
-        first = [b""] * len(split) if self.marks_first else self._whole([p.pop(0) for p in split])
-        self._learn(set().union(*split))
-        ids = iter([f + b"".join(map(self.known.__getitem__, p)) for f, p in zip(first, split)])
-        whole = iter(self._whole([t for t, p in zip(texts, parts) if p is None]))
-        return [next(whole) if p is None else next(ids) for p in parts]
+        words = [t.split(" ") for t in texts]
+        start = [b""] * len(texts) if self.marks_first else self._whole([p.pop(0) for p in words])
+        self._learn(set().union(*words))
+        found = [list(map(self.known.__getitem__, p)) for p in words]
+        odd = [k for k, ids in enumerate(found) if None in ids]
+        whole = dict(zip(odd, self._whole([texts[k] for k in odd])))
+        return [whole[k] if k in whole else first + b"".join(ids) for k, (first, ids) in enumerate(zip(start, found))]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -105,15 +106,13 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
 class PieceCodec:
     """Encodes and decodes texts with a SentencePiece model and compares each new word with the sentencepiece library."""
 
-    _WHOLE = re.compile(rf" {{2}}|^ | $|{MARK}|^$")
-
     def __init__(self, data: bytes):
         model = read_model(data)
         whole, by_word = build_tokenizer(model), build_tokenizer(model)
         crossing = any(re.search(f"[^{MARK}]{MARK}", p) for p, _, _ in model.pieces)
         by_word.pre_tokenizer = pre_tokenizers.Split(MARK, "merged_with_next")
         splits = not crossing and model.dummy_prefix and not model.charsmap
-        self.encoder = ChunkEncoder(whole, MARK, True, self._WHOLE if splits else re.compile(""), by_word, self._differs)
+        self.encoder = ChunkEncoder(whole, MARK, True, re.compile(f"  |^ | $|^$|{MARK}" if splits else ""), by_word, self._differs)
         self.reference = SentencePieceProcessor(model_proto=data)
         self.prefix = b" " if model.dummy_prefix else b""
         self.bytes = [bytes([int(p[3:5], 16)]) if kind == _BYTE else b"" if kind == _CONTROL else p.replace(MARK, " ").encode() for p, _, kind in model.pieces]
@@ -126,9 +125,15 @@ class PieceCodec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).removeprefix(self.prefix).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _codec(data: bytes) -> PieceCodec:
+    """Kept between the tasks of a worker, with the words it has seen."""
+    return PieceCodec(data)
+
+
 def _coder(data: bytes) -> Callable:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(data)
+        codec = _codec(data)
         kind = codec.encoder.kind
         for b in slices(batches, "text"):
             texts = [t or "" for t in b.column("text").to_pylist()]

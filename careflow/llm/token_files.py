@@ -15,8 +15,10 @@ an empty result; other columns are ignored.  ``doc_id`` must identify a row.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,18 @@ END_ID = 0
 _OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "10000", "compression": "zstd"}
 
 
-def _encoder(tokenizer_json: str, mark: str) -> Callable:
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, mark: str) -> ChunkEncoder:
+    """Kept between the tasks of a worker, with the words it has seen."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return ChunkEncoder(tokenizer, mark, marks_first=False)
+
+
+def _encode_with(tokenizer_json: str, mark: str) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        encoder = ChunkEncoder(tokenizer, mark, marks_first=False)
+        encoder = _encoder(tokenizer_json, mark)
         end = np.array([END_ID], encoder.kind).tobytes()
         for b in slices(batches, "text"):
             packed = [ids + end for ids in encoder.encode([t or "" for t in b.column("text").to_pylist()])]
@@ -53,7 +62,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, mark: str
     ``mark`` is how the vocabulary writes the space in front of a word.
     """
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_encoder(tokenizer_json, mark), "doc_id long, token_ids array<int>").write.options(**_OPTIONS).orc(path)
+    ordered.mapInArrow(_encode_with(tokenizer_json, mark), "doc_id long, token_ids array<int>").write.options(**_OPTIONS).orc(path)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
