@@ -15,7 +15,9 @@ shared.  Groups are the connected components of the links.
 
 Buckets are not expanded into all pairs.  Each member is first compared with
 the smallest one; afterwards only members that are still in different groups
-are compared with each other, so no link between groups is missed.
+are compared with each other, so no link between groups is missed.  Large
+families of texts just below the threshold would leave many such pairs, so
+these members get a second, finer bitmap of ``FINE_SAMPLES`` samples.
 
 Odd input: null texts are empty; an empty table gives an empty result; other
 columns are ignored.  ``doc_id`` must identify a row.
@@ -37,12 +39,12 @@ from careflow.session import bounded_broadcast, cut_lineage, materialize
 SHINGLE = 5
 MIN_PERCENT = 75
 BANDS, ROWS = 45, 5
-SKETCH_WORDS = 8
-MAX_DIFFERING_BITS = 140
+SKETCH_WORDS, MAX_DIFFERING_BITS = 8, 140
+FINE_SAMPLES, FINE_WORDS, MAX_FINE_BITS = 2048, 64, 952
 
 _SAMPLES = BANDS * ROWS
-_FACTORS = (mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_BLOCK = 1024
+_FACTORS = (mix(np.arange(1, FINE_SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_BLOCK = 256
 _IDS_TO_BROADCAST = 1_000_000
 
 
@@ -64,19 +66,19 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def minhashes(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of ``_SAMPLES`` minima for each set; all ones for an empty set."""
-    out = np.full((len(sets), _SAMPLES), 0xFFFFFFFF, dtype=np.uint32)
+def minhashes(sets: list[np.ndarray], samples: int = _SAMPLES) -> np.ndarray:
+    """One row of minima for each set; all ones for an empty set."""
+    out, factors = np.full((len(sets), samples), 0xFFFFFFFF, dtype=np.uint32), _FACTORS[:samples, None]
     for row, s in zip(out, sets):
         values = (s >> np.uint64(32)).astype(np.uint32)
         for k in range(0, len(values), _BLOCK):
-            np.minimum(row, (_FACTORS[:, None] * values[None, k : k + _BLOCK]).min(axis=1), out=row)
+            np.minimum(row, (factors * values[None, k : k + _BLOCK]).min(axis=1), out=row)
     return out
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of the samples, ``SKETCH_WORDS`` 64-bit integers a row."""
-    n, bits = len(samples), SKETCH_WORDS * 64
+def odd_sketches(samples: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parity bitmaps of the samples, ``words`` 64-bit integers a row."""
+    n, bits = len(samples), words * 64
     place = mix(samples.astype(np.uint64) | (np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(32))) % np.uint64(bits)
     odd = np.bincount((place + np.arange(n, dtype=np.uint64)[:, None] * np.uint64(bits)).ravel().astype(np.int64), minlength=n * bits) & 1
     return np.packbits(odd.astype(np.uint8).reshape(n, bits), axis=1).view(np.int64)
@@ -114,15 +116,32 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))], names=["id", "shingles"])
 
 
+def _fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for k in range(0, b.num_rows, 500):
+            part = b.slice(k, 500)
+            sets = [np.asarray(s.values).view(np.uint64) for s in part.column("shingles")]
+            yield pa.RecordBatch.from_arrays([part.column("id"), _lists(odd_sketches(minhashes(sets, FINE_SAMPLES), FINE_WORDS))], names=["id", "fine"])
+
+
 def _alike(a: str, b: str) -> Column:
     """The bitmaps differ in no more bits than those of linked sets do."""
     return F.expr(" + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(SKETCH_WORDS))) <= MAX_DIFFERING_BITS
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _alike_at_last(a: str, b: str) -> Column:
+    """The finer bitmaps differ in no more bits than those of linked sets do."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, k: n + k) <= MAX_FINE_BITS
+
+
+def _with_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents with these ids."""
+    ids = bounded_broadcast(cut_lineage(ids.select(F.col("id").alias("doc_id")).distinct()), _IDS_TO_BROADCAST)
+    return materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are linked."""
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = materialize(docs.join(bounded_broadcast(ids, _IDS_TO_BROADCAST), "doc_id", "left_semi").mapInArrow(_full_sets, "id long, shingles array<long>"), "shingles")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"), shared.alias("shared")).where(f"100 * shared >= {MIN_PERCENT} * (n_a + n_b - shared)").select("a", "b")
@@ -137,15 +156,22 @@ def _links(sigs: DataFrame, docs: DataFrame) -> DataFrame:
     first = members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
     first = first.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sa")), "a").join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sb")), "b")
     first = cut_lineage(first.where(_alike("sa", "sb")).select("a", "b"))
-    links = cut_lineage(_confirmed(first, docs))
+    links = cut_lineage(_confirmed(first, _with_sets(first.select(F.explode(F.array("a", "b")).alias("id")), docs)))
+
     groups = components(links).withColumnRenamed("node", "id")
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    open_rows = materialize(placed.join(mixed, "key").join(sketches, "id").select("key", "id", "component", "sketch"), "open-buckets")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    second = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & _alike("x.sketch", "y.sketch"))
-    second = second.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    return links.unionByName(_confirmed(cut_lineage(second), docs))
+    placed = cut_lineage(placed.join(mixed, "key").select("key", "id", "component"))
+    sets = _with_sets(placed, docs)
+    fine = sets.mapInArrow(_fine_sketches, "id long, fine array<long>")
+    rows = materialize(placed.join(sigs.withColumnRenamed("doc_id", "id"), "id").join(fine, "id"), "open-buckets")
+    x, y = rows.alias("x"), rows.alias("y")
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    # Two members meet in every bucket they share; the pair is taken from the first of them.
+    once = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
+    second = x.join(y, apart & _alike("x.sketch", "y.sketch") & once & _alike_at_last("x.fine", "y.fine"))
+    second = second.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).join(first, ["a", "b"], "left_anti")
+    return links.unionByName(_confirmed(cut_lineage(second), sets))
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
