@@ -78,12 +78,9 @@ def find_notices(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
         length = math.sqrt(sum((k * rarity[w]) ** 2 for w, k in c.items()))
         vectors.append({w: k * rarity[w] / length for w, k in c.items()})
 
-    lines = files.select("file_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    has_key = F.lit(False)
-    for w in _key_words(vectors):
-        has_key = has_key | F.contains("low", F.lit(w))
-    lines = lines.withColumn("low", F.lower("line")).where(has_key)
-    words = lines.select("file_id", "line_no", F.explode(_words(F.col("line"))).alias("word")).where("word <> ''").groupBy("file_id", "line_no", "word").count()
+    lines = files.select("file_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("words", _words(F.col("line")))
+    lines = lines.where(F.arrays_overlap("words", F.lit(_key_words(vectors))))
+    words = lines.select("file_id", "line_no", F.explode("words").alias("word")).where("word <> ''").groupBy("file_id", "line_no", "word").count()
     known = F.create_map(*(F.lit(x) for w in vocabulary for x in (w, rarity[w])))
     weighed = words.withColumn("weight", F.col("count") * F.coalesce(F.try_element_at(known, F.col("word")), F.lit(unknown)))
     products = [F.sum(F.col("weight") * F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for p in v.items() for x in p)), F.col("word")), F.lit(0.0))) for v in vectors]
