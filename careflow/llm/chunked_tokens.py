@@ -16,7 +16,6 @@ from itertools import islice
 import numpy as np
 from tokenizers import Tokenizer
 
-_KNOWN_WORDS = 500_000
 _LINE_WORDS = 500
 
 
@@ -31,17 +30,18 @@ class ChunkEncoder:
     ``marks_first``, a text's first word is encoded like any other.  Lines of new
     words go through ``by_word``; texts with a word that matches ``odd`` go
     through ``tokenizer`` in one piece.  ``differs``, if given, checks the ids of each of these;
-    words and texts it objects to are ``doubted``.
+    words and texts it objects to are ``doubted``.  Up to ``most_words`` words are
+    remembered.
     """
 
-    def __init__(self, tokenizer: Tokenizer, mark: str, marks_first: bool, odd: re.Pattern = _LOOSE_SPACE, by_word: Tokenizer | None = None, differs: Callable[[str, np.ndarray], bool] | None = None):
+    def __init__(self, tokenizer: Tokenizer, mark: str, marks_first: bool, odd: re.Pattern = _LOOSE_SPACE, by_word: Tokenizer | None = None, differs: Callable[[str, np.ndarray], bool] | None = None, most_words: int = 200_000):
         self.tokenizer, self.by_word, self.marks_first, self.odd = tokenizer, by_word or tokenizer, marks_first, odd
         size = tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.begins = np.zeros(size, dtype=bool)
         self.begins[[i for token, i in tokenizer.get_vocab().items() if token.startswith(mark)]] = True
         self.known: dict[str, bytes | None] = {}
-        self.differs, self.doubts = differs, set()
+        self.differs, self.doubts, self.most_words = differs, set(), most_words
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = [np.array(e.ids, dtype=self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -50,7 +50,7 @@ class ChunkEncoder:
         return [ids.tobytes() for ids in found]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > _KNOWN_WORDS:
+        if len(self.known) + len(words) > self.most_words:
             self.known.clear()
         new = iter(words.difference(self.known))
         lines = list(iter(lambda: list(islice(new, _LINE_WORDS)), []))

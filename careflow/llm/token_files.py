@@ -40,7 +40,7 @@ def _encoder(tokenizer_json: str, mark: str) -> ChunkEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return ChunkEncoder(tokenizer, mark, marks_first=False)
+    return ChunkEncoder(tokenizer, mark, marks_first=False, most_words=500_000)
 
 
 def _encode_with(tokenizer_json: str, mark: str) -> Callable:

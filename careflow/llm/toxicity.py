@@ -42,7 +42,7 @@ STANDS_FOR = {
 # Cost, as a log probability, of reading a character as another letter and of dropping a repeated one.
 _SWAP, _DROP = -1.0, -0.5
 _CODES, _OTHER = 28, 27
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 100_000
 
 _SUBSTITUTES = "".join(map(re.escape, STANDS_FOR))
 _EDGES = re.compile(r"^[^\w@$€£|]+|[^\w@€£]+$")
