@@ -119,7 +119,7 @@ def whole_number_text_to_long(c: ColumnOrName) -> Column:
     Surrounding white space is ignored and a zero fraction (``123.0``) is
     accepted; empty, non-numeric and non-integral text gives NULL.
     """
-    t = F.trim(col(c).cast("string"))
+    t = F.regexp_replace(col(c).cast("string"), r"(?U)^\s+|\s+$", "")
     integral = F.regexp_extract(t, r"^([+-]?[0-9]+)(\.0*)?$", 1)
     return F.when(integral != "", integral.try_cast("bigint"))
 
@@ -144,7 +144,7 @@ def format_count_pct(n: ColumnOrName, pct: ColumnOrName, digits: int = 0) -> Col
     """Text cell ``n (p %)``; only ``n`` when the share is undefined."""
     p = F.format_number(col(pct), digits) if digits else F.bround(col(pct), 0).cast("bigint").cast("string")
     return F.when(col(pct).isNull(), col(n).cast("string")).otherwise(
-        F.concat(col(n).cast("string"), F.lit(" ("), p, F.lit("%)"))
+        F.concat(col(n).cast("string"), F.lit(" ("), p, F.lit(" %)"))
     )
 
 

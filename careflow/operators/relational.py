@@ -46,12 +46,15 @@ def breakdown(df: DataFrame, id_col: str, dims: dict[str, str], total_label: str
     """
     names = list(dims)
     cols = [F.col(dims[n]).cast("string").alias(n) for n in names]
-    base = df.select(F.col(id_col).alias("_id"), *cols)
+    base = df.select(F.col(id_col).alias("_id"), F.lit(1).alias("_one"), *cols)
+    # A row that counts for nothing, so that an empty population still has its total of 0.
+    blank = df.sparkSession.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in base.schema))
     sets = [[]] + [[n] for n in names]
-    agg = base.groupingSets(sets, *names).agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("_id").alias("_ids"), F.grouping_id(*names).alias("_g")
+    agg = base.unionByName(blank).groupingSets(sets, *names).agg(
+        F.count("_one").alias("_rows"), F.count_distinct("_id").alias("_ids"), F.grouping_id(*names).alias("_g")
     )
     full = (1 << len(names)) - 1
+    agg = agg.where((F.col("_rows") > 0) | (F.col("_g") == full))
     pieces = [F.when(F.col("_g") == full, F.struct(F.lit("total").alias("b"), F.lit(total_label).alias("l"), F.col("_ids").alias("n")))]
     for i, n in enumerate(names):
         gid = full & ~(1 << (len(names) - 1 - i))
@@ -76,11 +79,13 @@ def zero_filled(
 ) -> DataFrame:
     """Long count table with a zero for every (row levels present) x ``col_levels`` pair.
 
-    ``col_levels`` may hold ``None`` for a NULL level.  Implemented as a
+    ``col_levels`` may hold ``None`` for a NULL level; without levels the table is empty.  Implemented as a
     pivot with fixed values followed by an unpivot, so Spark computes it in
     one aggregation without a cross join.
     """
     out_col = value_name or col_col
+    if not col_levels:
+        return df.limit(0).select(*row_cols, F.lit(None).cast("string").alias(out_col), F.lit(0).cast("bigint").alias("n"))
     keyed = df.withColumn("_c", F.coalesce(F.col(col_col).cast("string"), F.lit(NULL_LEVEL)))
     levels = [NULL_LEVEL if lv is None else lv for lv in col_levels]
     aliases = [f"_l{i}" for i in range(len(levels))]

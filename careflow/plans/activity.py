@@ -127,11 +127,9 @@ def retention_in_care(reg: Registry, codes: Codes = CODES) -> DataFrame:
         .groupBy("id", "year")
         .agg(F.max(F.coalesce(F.col("left"), F.lit(False))).alias("left"))
     )
-    later = seen.select("id", (F.col("year") - 1).alias("year")).withColumn("back", F.lit(True))
-    years_followed = seen.select((F.col("year") - 1).alias("year")).distinct()
+    following = F.lead("year").over(Window.partitionBy("id").orderBy("year"))
     rows = (
-        seen.join(years_followed, "year", "left_semi")
-        .join(later, ["id", "year"], "left")
+        seen.withColumn("back", following == F.col("year") + 1)
         .join(deaths, "id", "left")
         .withColumn("died", F.coalesce(F.col("death_year") <= F.col("year") + 1, F.lit(False)))
         .withColumn("gone", F.col("left") & ~F.col("died"))
@@ -142,8 +140,9 @@ def retention_in_care(reg: Registry, codes: Codes = CODES) -> DataFrame:
         F.count_if("gone").alias("left"),
         F.count_if(~F.col("died") & ~F.col("gone") & F.coalesce(F.col("back"), F.lit(False))).alias("retained"),
     )
+    followed = counts.select((F.col("year") - 1).alias("year"))
     eligible = F.col("seen") - F.col("died") - F.col("left")
-    return counts.select(
+    return counts.join(followed, "year", "left_semi").select(
         "year", "seen", "died", "left", eligible.alias("eligible"), "retained",
         percent("retained", eligible, 1).alias("pct_retained"),
     ).orderBy("year")

@@ -21,7 +21,7 @@ from careflow.sources.registry import Registry
 
 def result_class(result: str = "result") -> Column:
     """'positive', 'negative', 'indeterminate' or 'unknown' for a free-text result."""
-    r = F.lower(F.trim(F.col(result)))
+    r = F.lower(F.regexp_replace(result, r"(?U)^\s+|\s+$", ""))
     return (
         F.when(r.isin(*SCREENING_POSITIVE), F.lit("positive"))
         .when(r.isin(*SCREENING_NEGATIVE), F.lit("negative"))

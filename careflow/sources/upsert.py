@@ -1,23 +1,21 @@
-"""Keyed upserts into a stored table, applied in ordered batches and restartable.
-
-The stored table lives in a folder as committed batch partitions
-(``batch=<label>``, one calendar month of entry time each).  The current
-table is, per key, the row of the latest batch (then the latest order value),
-picked when the table is read.  A run writes all of its batches in one job
-with dynamic partition overwrite: the input is scanned once, the job commit
-makes the run's batches appear together or not at all, re-applying a batch
-replaces its partition with the same rows, and a later run skips batches
-already committed.
+"""Keyed upserts into a stored table that follow the latest source and survive restarts.
+
+Each run compares its rows with the stored table and writes those that are new
+or changed into a folder of its own, in partitions by month of entry.  The run
+counts once its record is written, which happens only after the write has
+succeeded; a stopped run leaves no trace in the table.  The current table is,
+per key, the row with the latest order value and, among equals, of the latest
+run.  Repeating a run finds nothing to write.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 UNDATED = 0
@@ -30,7 +28,7 @@ def month_label(ts: Column) -> Column:
 
 @dataclass
 class KeyedStore:
-    """A stored table keyed on ``key``; among rows of a key the latest ``(batch, *order)`` wins."""
+    """A stored table keyed on ``key``; among rows of a key the latest ``order`` values win, then the latest run."""
 
     spark: SparkSession
     path: str
@@ -38,88 +36,52 @@ class KeyedStore:
     order: Sequence[str]
 
     @property
-    def _batches(self) -> str:
-        return f"{self.path.rstrip('/')}/batches"
+    def _records(self) -> str:
+        return f"{self.path.rstrip('/')}/records"
 
-    def _read(self) -> DataFrame | None:
+    def runs(self) -> list[tuple[int, str, int]]:
+        """(number, folder, latest batch) of every finished run, in order; one short row each."""
         try:
-            return self.spark.read.parquet(self._batches)
+            return sorted(tuple(r) for r in self.spark.read.parquet(self._records).select("run", "folder", "last_batch").collect())
         except AnalysisException:
-            return None
-
-    def applied_batches(self) -> list[int]:
-        """Labels of committed batches, in order (a short list: one per batch)."""
-        df = self._read()
-        if df is None:
             return []
-        # Partition values come from the listed file paths; no data is read.
-        found = (re.search(r"/batch=(-?\d+)/", f) for f in df.inputFiles())
-        return sorted({int(m.group(1)) for m in found if m})
 
     def last_applied_batch(self) -> int | None:
-        """The latest committed batch label; the restart record of the store."""
-        done = self.applied_batches()
-        return done[-1] if done else None
-
-    def _latest_per_key(self, rows: DataFrame, batch: Column | None) -> DataFrame:
-        payload = [c for c in rows.columns if c != "batch"]
-        rest = [c for c in payload if c not in self.key and c not in self.order]
-        ranking = ([batch.alias("_b")] if batch is not None else []) + [F.col(c) for c in self.order] + [F.col(c) for c in rest]
-        row = F.struct(*[F.col(c) for c in payload])
-        picked = rows.groupBy(*self.key).agg(F.max_by(row, F.struct(*ranking)).alias("_r"))
-        return picked.select("_r.*")
-
-    def apply_labelled(self, rows: DataFrame) -> None:
-        """Commit rows carrying a ``batch`` column, one partition per label, in one job.
-
-        Rows are range-partitioned on ``(batch, *key)`` first, so each task
-        writes a contiguous run of batches (a few files per batch instead of
-        one per task and batch) and a month holding many rows is split across
-        tasks by key.  The per-key reduction happens when the table is read,
-        where a later batch always outranks an earlier one.  Partitions of
-        other labels are left alone.
-        """
-        (
-            rows.repartitionByRange("batch", *self.key)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self._batches)
-        )
-
-    def apply(self, label: int, rows: DataFrame) -> None:
-        """Commit one batch as partition ``batch=label``."""
-        self.apply_labelled(rows.withColumn("batch", F.lit(label).cast("int")))
+        """The latest month a finished run has written; None before the first run."""
+        return max((batch for _, _, batch in self.runs()), default=None)
 
-    def table(self) -> DataFrame:
-        """The stored table: the winning row per key across committed batches."""
-        df = self._read()
-        if df is None:
-            raise FileNotFoundError(f"nothing stored under {self.path}")
-        return self._latest_per_key(df, F.col("batch"))
+    def _latest_per_key(self, rows: DataFrame, columns: Sequence[str], *then: str) -> DataFrame:
+        rest = [c for c in columns if c not in self.key and c not in self.order]
+        ranking = F.struct(*self.order, *then, *rest) if self.order or then or rest else F.lit(1)
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*columns), ranking).alias("_r")).select("_r.*")
 
+    def apply(self, rows: DataFrame, time_col: str | None = None) -> None:
+        """Store the rows that are new or differ from the stored ones, as one run.
 
-def apply_in_batches(store: KeyedStore, entries: DataFrame, time_col: str, max_batches: int | None = None) -> None:
-    """Upsert ``entries`` as batches of one calendar month of ``time_col`` each.
+        With ``time_col`` they are partitioned by its calendar month.  The
+        range partitioning keeps files few and splits a busy month by key.
+        """
+        done, columns = self.runs(), rows.columns
+        pending = self._latest_per_key(rows, columns)
+        if done:
+            pending = pending.subtract(self.table().select(*columns))
+        number, folder, seen = len(done) + 1, f"{self.path.rstrip('/')}/runs/{uuid.uuid4().hex}", Observation()
+        batch = month_label(F.col(time_col)) if time_col else F.lit(UNDATED)
+        labelled = pending.withColumns({"run": F.lit(number), "batch": batch}).observe(seen, F.count(F.lit(1)).alias("n"), F.max("batch").alias("last"))
+        labelled.repartitionByRange("batch", *self.key).write.partitionBy("batch").parquet(folder)
+        if seen.get["n"]:
+            record = self.spark.range(1).select(F.lit(number).alias("run"), F.lit(folder).alias("folder"), F.lit(seen.get["last"]).alias("last_batch"))
+            record.write.mode("append").parquet(self._records)
 
-    Rows with NULL ``time_col`` form the first batch (label 0).  Batches
-    already committed are skipped, so calling this again after a stop
-    resumes where it left off.  ``max_batches`` limits a run to that many
-    new batches in month order (this needs the list of labels, one short
-    aggregate over the entries); without it every pending batch is written
-    by the same single job.
-    """
-    labelled = entries.withColumn("batch", month_label(F.col(time_col)))
-    done = store.applied_batches()
-    if max_batches is not None:
-        labels = sorted(r[0] for r in labelled.select("batch").distinct().collect())
-        todo = [b for b in labels if b not in set(done)][:max_batches]
-        if not todo:
-            return
-        pending = labelled.where(F.col("batch").isin(todo))
-    else:
-        pending = labelled.where(~F.col("batch").isin(done)) if done else labelled
-    store.apply_labelled(pending)
+    def table(self) -> DataFrame:
+        """The stored table: the winning row per key across finished runs."""
+        folders = [folder for _, folder, _ in self.runs()]
+        if not folders:
+            raise FileNotFoundError(f"nothing stored under {self.path}")
+        first, *others = (self.spark.read.parquet(f) for f in folders)
+        for other in others:
+            first = first.unionByName(other)
+        return self._latest_per_key(first, [c for c in first.columns if c not in ("run", "batch")], "run")
 
 
 LAB_RESULT_KEY = ("visitid", "investigationid", "startdate")
@@ -131,10 +93,10 @@ def lab_result_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, LAB_RESULT_KEY, ("regdate",))
 
 
-def upsert_lab_results(spark: SparkSession, visitstandard: DataFrame, path: str, max_batches: int | None = None) -> DataFrame:
-    """Merge lab entries month by month of entry time; returns the stored table."""
+def upsert_lab_results(spark: SparkSession, visitstandard: DataFrame, path: str) -> DataFrame:
+    """Merge lab entries into the store; returns the stored table."""
     store = lab_result_store(spark, path)
-    apply_in_batches(store, visitstandard.select(*LAB_RESULT_COLUMNS), "regdate", max_batches)
+    store.apply(visitstandard.select(*LAB_RESULT_COLUMNS), "regdate")
     return store.table().select(*LAB_RESULT_COLUMNS)
 
 
@@ -144,18 +106,18 @@ VISIT_COLUMNS = (
 )
 
 
-def upsert_registry(
-    spark: SparkSession, patient: DataFrame, visit: DataFrame, path: str, max_batches: int | None = None
-) -> DataFrame:
-    """Apply patient rows (one batch, keyed on patientid) and visit rows (monthly, keyed on visitid).
+def upsert_registry(spark: SparkSession, patient: DataFrame, visit: DataFrame, path: str) -> DataFrame:
+    """Bring the stored patients (by patientid) and visits (by visitid) up to the given extracts.
 
-    Returns the stored visit table; the stored patient table is under
-    ``{path}/patient``.
+    Returns the stored visit table; the stored patient table is
+    ``patient_store(spark, path).table()``.
     """
-    base = path.rstrip("/")
-    patients = KeyedStore(spark, f"{base}/patient", ("patientid",), ())
-    if patients.last_applied_batch() is None:
-        patients.apply(1, patient.where(F.col("patientid").isNotNull()))
-    visits = KeyedStore(spark, f"{base}/visit", ("visitid",), ("createdate",))
-    apply_in_batches(visits, visit.where(F.col("visitid").isNotNull()).select(*VISIT_COLUMNS), "createdate", max_batches)
+    patient_store(spark, path).apply(patient.where(F.col("patientid").isNotNull()))
+    visits = KeyedStore(spark, f"{path.rstrip('/')}/visit", ("visitid",), ("createdate",))
+    visits.apply(visit.where(F.col("visitid").isNotNull()).select(*VISIT_COLUMNS), "createdate")
     return visits.table().select(*VISIT_COLUMNS)
+
+
+def patient_store(spark: SparkSession, path: str) -> KeyedStore:
+    """Stored patients: one row per patientid, of the latest run."""
+    return KeyedStore(spark, f"{path.rstrip('/')}/patient", ("patientid",), ())

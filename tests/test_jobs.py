@@ -8,10 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from careflow.operators.relational import breakdown, zero_filled
 from careflow.plans import activity, queries, reports
 from careflow.sources.loaders import registry_load
 from careflow.sources.registry import Registry
-from careflow.sources.upsert import upsert_lab_results, upsert_registry
+from careflow.sources.upsert import lab_result_store, patient_store, upsert_lab_results, upsert_registry
 from careflow.streaming import december_on_treatment, lab_latest_vl
 
 
@@ -28,26 +29,40 @@ def test_lab_upsert_restart_equals_one_run(spark, sf001):
     labs = reg.visitstandard.where(F.col("regdate") >= F.lit("2022-01-01").cast("timestamp_ntz"))
     one_run = upsert_lab_results(spark, labs, fresh_dir() + "/store")
     stopped = fresh_dir() + "/store"
-    upsert_lab_results(spark, labs, stopped, max_batches=5)
+    # The middle of a month, so that the second run adds rows to a stored month.
+    upsert_lab_results(spark, labs.where(F.col("regdate") < F.lit("2023-03-15").cast("timestamp_ntz")), stopped)
     resumed = upsert_lab_results(spark, labs, stopped)
     assert same(one_run, resumed)
+    n_runs = len(lab_result_store(spark, stopped).runs())
     again = upsert_lab_results(spark, labs, stopped)
-    assert same(resumed, again)
+    assert same(resumed, again) and len(lab_result_store(spark, stopped).runs()) == n_runs == 2
     keys = ["visitid", "investigationid", "startdate"]
     assert resumed.groupBy(*keys).count().where("count > 1").isEmpty()
     latest = labs.groupBy(*keys).agg(F.max("regdate").alias("regdate"))
     assert same(resumed.select(*keys, "regdate"), latest.select(*keys, "regdate"))
 
 
-def test_registry_upsert_reproduces_visits(spark, sf001):
+def test_registry_upsert_follows_newer_extracts(spark, sf001):
     reg = Registry.from_parquet(spark, sf001)
-    visits = reg.visit.where(F.col("createdate") >= F.lit("2021-06-01").cast("timestamp_ntz"))
-    out = upsert_registry(spark, reg.patient, visits, fresh_dir() + "/reg", max_batches=3)
-    assert out.count() < visits.count()
+    visits = reg.visit.where(F.col("createdate") >= F.lit("2023-06-01").cast("timestamp_ntz"))
     path = fresh_dir() + "/reg"
-    upsert_registry(spark, reg.patient, visits, path, max_batches=4)
-    final = upsert_registry(spark, reg.patient, visits, path)
-    assert same(final, visits.where(F.col("visitid").isNotNull()).select(*final.columns))
+    first, last = visits.agg(F.min("visitid"), F.max("visitid")).first()
+    someone = reg.patient.agg(F.min("patientid")).first()[0]
+    upsert_registry(spark, reg.patient, visits.where(F.col("visitid") != last), path)
+    # Made-up corrections: one visit and one patient changed, one visit added to a stored month.
+    newer = visits.withColumn("patient_weight", F.when(F.col("visitid") == first, 71.5).otherwise(F.col("patient_weight")))
+    patients = reg.patient.withColumn("regionid", F.when(F.col("patientid") == someone, 12).otherwise(F.col("regionid")))
+    for people, rows in ((patients, newer), (patients, newer), (reg.patient, visits)):
+        stored = upsert_registry(spark, people, rows, path)
+        assert same(stored, rows.select(*stored.columns))
+        assert same(patient_store(spark, path).table(), people.where(F.col("patientid").isNotNull()))
+
+
+def test_empty_population_has_a_total_of_zero(spark):
+    people = spark.createDataFrame([], "id long, sex string")
+    assert [tuple(r) for r in breakdown(people, "id", {"sex": "sex"}).collect()] == [("total", "all", 0)]
+    crossed = zero_filled(people, ["id"], "sex", [])
+    assert crossed.columns == ["id", "sex", "n"] and crossed.isEmpty()
 
 
 def test_registry_load_counts_and_quarantine(spark, odd):
