@@ -53,14 +53,6 @@ class Codes:
 CODES = Codes()
 
 
-def year_start(year: int) -> dt.date:
-    return dt.date(year, 1, 1)
-
-
-def year_end(year: int) -> dt.date:
-    return dt.date(year, 12, 31)
-
-
 @dataclass(frozen=True)
 class AnnualProfile:
     """Yearly surveillance indicators for one reporting year.
@@ -213,6 +205,10 @@ class Run:
     run_date: dt.date = field(default_factory=dt.date.today)
 
 
+# Texts typed for a viral load too low to be found, trimmed and lower-cased
+# (abbreviation, English, Russian).
+VIRAL_LOAD_NOT_DETECTED = ("tnd", "not detected", "не обнаружено")
+
 # Free-text screening results, compared after trimming and lower-casing: the
 # spellings read as a positive, a negative and an indeterminate result
 # (English words and abbreviations, and the Russian words).  Anything else,

@@ -7,7 +7,7 @@ the expressions stay inside whole-stage code generation; no Python UDF is used.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,10 +19,6 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lit_date(d: dt.date) -> Column:
-    return F.lit(d)
-
-
 def in_set(c: ColumnOrName, values: Iterable) -> Column:
     """Membership that is never NULL: a NULL value is simply not a member."""
     return F.coalesce(col(c).isin(list(values)), F.lit(False))
@@ -73,21 +69,6 @@ def first_match(cases: Sequence[tuple[Column, object]], default=None) -> Column:
     return expr.otherwise(default) if default is not None else expr
 
 
-def recode(c: ColumnOrName, mapping: Mapping) -> Column:
-    """Code to label; unmapped codes give NULL."""
-    return first_match([(col(c) == k, F.lit(v)) for k, v in mapping.items()])
-
-
-def bucket(c: ColumnOrName, breaks: Sequence[float], labels: Sequence[str]) -> Column:
-    """Right-closed bins ``(b[i], b[i+1]]``; values outside every bin give NULL."""
-    if len(labels) != len(breaks) - 1:
-        raise ValueError("need one label per bin")
-    x = col(c)
-    return first_match(
-        [((x > lo) & (x <= hi), F.lit(lab)) for lo, hi, lab in zip(breaks[:-1], breaks[1:], labels)]
-    )
-
-
 def unite(*parts: ColumnOrName, sep: str = " ", na: str = "NA") -> Column:
     """Join text parts, writing a NULL part as ``na`` instead of skipping it."""
     return F.concat_ws(sep, *[F.coalesce(col(p).cast("string"), F.lit(na)) for p in parts])
@@ -113,13 +94,18 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(col(end), col(start))
 
 
+def trimmed(c: ColumnOrName) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(col(c).cast("string"), r"(?U)^\s+|\s+$", "")
+
+
 def whole_number_text_to_long(c: ColumnOrName) -> Column:
     """Parse text typed by hand into a 64-bit id.
 
     Surrounding white space is ignored and a zero fraction (``123.0``) is
     accepted; empty, non-numeric and non-integral text gives NULL.
     """
-    t = F.regexp_replace(col(c).cast("string"), r"(?U)^\s+|\s+$", "")
+    t = trimmed(c)
     integral = F.regexp_extract(t, r"^([+-]?[0-9]+)(\.0*)?$", 1)
     return F.when(integral != "", integral.try_cast("bigint"))
 

@@ -131,6 +131,12 @@ def supply_class(arvst: ColumnOrName, codes: Codes = CODES) -> Column:
     )
 
 
+def supply_days(arvst: ColumnOrName, codes: Codes = CODES) -> Column:
+    """Days a dispensing lasts: 90, 180, else 30 (NULL included)."""
+    s = col(arvst)
+    return F.when(in_set(s, codes.supply_three_month), 90).when(in_set(s, codes.supply_six_month), 180).otherwise(30)
+
+
 def delay_class(days: ColumnOrName, limit: int) -> Column:
     """'3 month' for at most ``limit`` days (negatives included), '3M+' beyond."""
     return if_else(col(days) <= limit, F.lit("3 month"), F.lit("3M+"))

@@ -168,6 +168,14 @@ def on_treatment(reg: Registry, profile: AnnualProfile | CascadeProfile) -> Data
     return treated.join(_patient_ids(reg), "patientid").select("id").distinct()
 
 
+def on_treatment_by_year(reg: Registry, profile: CascadeProfile = CascadeProfile()) -> DataFrame:
+    """(id, year) of everyone ``on_treatment_cascade`` would find in the December of each year."""
+    codes = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"))
+    rows = reg.arvpatient.where((F.month("arvgetdate") == 12) & not_in_set("arvstatusid", profile.stop_codes))
+    treated = rows.join(codes, "arvcombinationid", "left_semi").select("patientid", F.year("arvgetdate").alias("year")).distinct()
+    return treated.join(_patient_ids(reg), "patientid").select("id", "year").distinct()
+
+
 def on_treatment_annual(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> DataFrame:
     return on_treatment(reg, profile)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careflow.config import BAND_FIVE_YEAR, BAND_INITIATION, BAND_SUPPRESSION, BAND_TREATMENT, BAND_YOUTH, AnnualProfile
+from careflow.config import BAND_FIVE_YEAR, BAND_INITIATION, BAND_JUSTICE, BAND_SUPPRESSION, BAND_TREATMENT, BAND_YOUTH, AnnualProfile
 from careflow.functions.expressions import after_year, by_year, calendar_age, days_between, in_year, percent
 from careflow.functions.recodes import (
     age_band,
@@ -26,7 +26,7 @@ from careflow.functions.recodes import (
     sex_strict,
 )
 from careflow.operators import facts
-from careflow.operators.cohorts import exclusion_ids, living_cohort_annual
+from careflow.operators.cohorts import exclusion_ids
 from careflow.operators.extracts import lab_extract_annual, registered_patients
 from careflow.operators.relational import breakdown, count_by, observed_levels, reconcile, restrict_to, zero_filled
 from careflow.sources.loaders import roster_load
@@ -110,6 +110,13 @@ def treated_by_age_sex(roster_pts: DataFrame) -> DataFrame:
     return count_by(roster_pts.select(age_band("age", BAND_TREATMENT, "sex").alias("band")), "band")
 
 
+def treated_justice_bands(roster_pts: DataFrame, profile: AnnualProfile = AnnualProfile()) -> DataFrame:
+    """Roster patients by the age bands of the justice ministry, and those infected through injecting drug use."""
+    return roster_pts.groupBy(age_band("age", BAND_JUSTICE).alias("band")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("transferid") == profile.codes.route_idu).alias("n_idu")
+    )
+
+
 def treated_idu(roster_pts: DataFrame, profile: AnnualProfile = AnnualProfile()) -> DataFrame:
     return roster_pts.agg(F.count_if(F.col("transferid") == profile.codes.route_idu).cast("bigint").alias("n"))
 
@@ -254,7 +261,3 @@ def left_in_year(reg: Registry, profile: AnnualProfile = AnnualProfile(), last_v
     left = lv.where((F.col("last_status") == profile.codes.left_country) & in_year("last_vdate", y)).select("id")
     p = restrict_to(p, left, "id").withColumn("youth", age_band("age", BAND_YOUTH, "sex"))
     return breakdown(p, "id", {"youth": "youth", "route": "route"})
-
-
-def living_cohort(reg: Registry, profile: AnnualProfile = AnnualProfile(), last_visit: DataFrame | None = None) -> DataFrame:
-    return living_cohort_annual(reg, profile, last_visit)

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.config import CascadeProfile
-from careflow.functions.expressions import days_between, percent, unite
+from careflow.functions.expressions import by_year, days_between, elapsed_age, last_order_key, null_or, percent, unite
 from careflow.functions.recodes import cd4_class
 from careflow.operators import facts
-from careflow.operators.cohorts import _living, demographics
+from careflow.operators.cohorts import _living, demographics, exclusion_ids
+from careflow.operators.extracts import registered_patients
 from careflow.operators.relational import attach_totals, count_by, share_within, zero_filled
-from careflow.operators.summaries import COLUMN, ROW, TableSpec, summary_tables
-from careflow.functions.expressions import elapsed_age
+from careflow.operators.summaries import COLUMN, ROW, TableSpec, summary_mixed, summary_tables, with_cells
 from careflow.sources.registry import Registry
 
 CASCADE_COLUMNS = (
@@ -150,6 +150,59 @@ def suppression_trend(reg: Registry, profile: CascadeProfile = CascadeProfile())
     ).orderBy("vl_year")
 
 
+def cascade_by_year(reg: Registry, profile: CascadeProfile = CascadeProfile()) -> DataFrame:
+    """The cascade of every year up to the profile's, from what had happened by the end of that year.
+
+    A patient counts in each year from registration to the one before death,
+    unless its last status by then is that it left the country.  Events are
+    reduced per patient and year before they are joined.
+    """
+    last, codes = profile.year, profile.codes
+    people = registered_patients(reg).select("patientid", F.col("regnum").alias("id"), F.year("regdate").alias("reg"), F.year("deathdate").alias("died"))
+    ids = people.select("patientid", "id")
+
+    key = last_order_key(("visitdate", False), ("patstatustid", True))
+    seen = reg.visit.where(by_year("visitdate", last)).groupBy("patientid", F.year("visitdate").alias("from")).agg(F.max(key).alias("k"))
+    seen = seen.join(ids, "patientid").groupBy("id", "from").agg(F.max("k").alias("k"))
+    following = F.lead("from").over(Window.partitionBy("id").orderBy("from"))
+    seen = seen.withColumn("to", F.coalesce(following - 1, F.lit(last)))
+    status = seen.select("id", F.explode(F.sequence("from", "to")).alias("year"), F.col("k.v1").alias("status"), F.lit(True).alias("seen"))
+
+    treated = facts.on_treatment_by_year(reg, profile).withColumn("art", F.lit(True))
+    tests = facts.last_vl_per_year(reg, codes).select("id", F.col("vl_year").alias("year"), "vl_result", F.lit(True).alias("tested"))
+    end = F.least(F.lit(last), F.col("died") - 1)
+    alive = people.where(F.col("reg") <= end).select("id", F.explode(F.sequence("reg", end)).alias("year"))
+    alive = alive.join(exclusion_ids(reg), "id", "left_anti").join(status, ["id", "year"], "left")
+    alive = alive.where(null_or("status", F.col("status") != codes.left_country))
+    counts = alive.join(treated, ["id", "year"], "left").join(tests, ["id", "year"], "left").groupBy("year").agg(
+        F.count(F.lit(1)).alias("diagnosed"), F.count("seen").alias("in_care"), F.count("art").alias("on_art"), F.count("tested").alias("tested"),
+        F.count_if(F.col("vl_result") < 1000).alias("und1000"), F.count_if(F.col("vl_result") < 200).alias("und200"),
+    )
+    first = people.agg(F.min("reg").alias("first")).where(F.col("first") <= last)
+    years = first.select(F.explode(F.sequence("first", F.lit(last))).alias("year"))
+    return years.join(counts, "year", "left").fillna(0).orderBy("year")
+
+
+def cohort_characteristics(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:
+    """The cohort in one table, overall and by sex: categories with shares, measurements with mean and deviation.
+
+    ``cell`` has the text of either, ``n (p %)`` or ``mean (sd)``.
+    """
+    c = doctor_names(reg, cohort if cohort is not None else cohort_with_visits(reg, profile))
+    c = c.select("id", "sex", "route", "age", "doctorname", F.col("regionid").alias("region"), F.col("citizenshipid").alias("citizenship"))
+    c = c.join(count_by(c, "doctorname").withColumnRenamed("n", "caseload"), "doctorname")
+    c = c.join(facts.baseline_cd4(reg, codes=profile.codes).select("id", F.col("cd4").alias("first_cd4")), "id", "left")
+    c = c.withColumn("stratum", F.explode(F.array_compact(F.array(F.lit("all"), "sex"))))
+    kinds = {v: "categorical" for v in ("route", "region", "citizenship")} | {v: "continuous" for v in ("age", "first_cd4", "caseload")}
+    shares, means = summary_mixed(c, list(kinds), kinds, by="stratum")
+    none = F.lit(None).cast("double")
+    shares = with_cells(shares).select("variable", "level", "stratum", "n", "pct", none.alias("mean"), none.alias("sd"), "cell")
+    known = F.struct(F.lit("value").alias("level"), F.col("n"), F.col("mean"), F.col("sd"), F.col("cell"))
+    missing = F.struct(F.lit("Unk.").alias("level"), F.col("n_missing").alias("n"), none.alias("mean"), none.alias("sd"), F.col("n_missing").cast("string").alias("cell"))
+    means = means.select("variable", "stratum", none.alias("pct"), F.inline(F.array(known, missing))).where("n > 0")
+    return shares.unionByName(means)
+
+
 def cascade_summaries(table: DataFrame, unknown: str = "Unk.") -> DataFrame:
     """Six descriptive tables: overall, column shares by care and testing, row shares by treatment and suppression."""
     return summary_tables(table, SUMMARY_VARIABLES, SUMMARY_TABLES, unknown)

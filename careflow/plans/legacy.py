@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.config import BAND_LEGACY_THREE, LegacyProfile
+from careflow.config import BAND_LEGACY_THREE, CODES, Codes, LegacyProfile
 from careflow.functions.expressions import elapsed_age
 from careflow.functions.recodes import age_band, route_legacy, sex
 from careflow.operators import facts
@@ -62,6 +62,19 @@ def legacy_table(reg: Registry, profile: LegacyProfile = LegacyProfile(), emigra
     )
 
 
+def nationals_cascade(reg: Registry, table: DataFrame, codes: Codes = CODES) -> DataFrame:
+    """The legacy cascade (``table``) in one row each for nationals, others and patients of unknown citizenship."""
+    who = F.when(F.col("citizenshipid").isNull(), "unknown").when(F.col("citizenshipid") == codes.national, "national").otherwise("other")
+    rows = table.join(reg.patient.select("patientid", who.alias("citizenship")), "patientid")
+    stages = {
+        "patients": F.lit(True), "seen": F.col("seen") == "vy", "on_art": F.col("arv2020") == "y",
+        "tested": F.col("vl_result").isNotNull(), "und1000": F.col("und1000") == 1, "und200": F.col("und200") == 1,
+    }
+    kinds = ("national", "other", "unknown")
+    counts = rows.agg(*[F.count_if(c & (F.col("citizenship") == k)).alias(f"{k}_{n}") for k in kinds for n, c in stages.items()])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(k).alias("citizenship"), *[F.col(f"{k}_{n}").alias(n) for n in stages]) for k in kinds])))
+
+
 def legacy_summaries(table: DataFrame, unknown: str = "Unk.") -> DataFrame:
     """Route, sex and age tables: overall and by seen, roster, tested and suppression flags (column shares)."""
     return summary_tables(table, LEGACY_VARIABLES, LEGACY_TABLES, unknown)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, extracts, facts
-from careflow.plans import activity, annual, cascade, legacy, reports, screening
-from careflow.session import scratch_path
+from careflow.plans import activity, annual, cascade, data_quality, followup, legacy, reports, screening
+from careflow.operators.relational import count_by
+from careflow.session import materialize, scratch_path
 from careflow.sources import loaders, upsert
 from careflow.sources.registry import Registry
 from careflow.sources.sinks import export_review_list
@@ -184,6 +185,11 @@ def treated_by_age_sex(spark: SparkSession, path: str) -> DataFrame:
     return annual.treated_by_age_sex(annual.roster_patients(_reg(spark, path), ANNUAL))
 
 
+def treated_justice_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Roster patients by the justice ministry's age bands."""
+    return annual.treated_justice_bands(annual.roster_patients(_reg(spark, path), ANNUAL), ANNUAL)
+
+
 def treated_idu(spark: SparkSession, path: str) -> DataFrame:
     return annual.treated_idu(annual.roster_patients(_reg(spark, path), ANNUAL), ANNUAL)
 
@@ -339,6 +345,39 @@ def time_to_treatment(spark: SparkSession, path: str) -> DataFrame:
     return cascade.time_to_treatment(cascade.cohort_with_visits(reg, CASCADE), CASCADE.treatment_lag_from)
 
 
+def cascade_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """The cascade of every reporting year as it stood at that year's end."""
+    return cascade.cascade_by_year(_reg(spark, path), CASCADE)
+
+
+# --- follow-up ---------------------------------------------------------------
+
+
+def treatment_adherence(spark: SparkSession, path: str) -> DataFrame:
+    """Share of the year's days with medication in hand, per living treated patient."""
+    return followup.treatment_adherence(_reg(spark, path), CASCADE)
+
+
+def regimen_switches(spark: SparkSession, path: str) -> DataFrame:
+    """Changes between drug regimens per year."""
+    return followup.regimen_switches(_reg(spark, path), CASCADE)
+
+
+def virological_failure(spark: SparkSession, path: str) -> DataFrame:
+    """Treated patients whose viral load stayed high on repeated tests."""
+    return followup.virological_failure(_reg(spark, path), CASCADE.as_of)
+
+
+def survival_after_diagnosis(spark: SparkSession, path: str) -> DataFrame:
+    """Survival after registration of patients diagnosed late and in time."""
+    return followup.survival_after_diagnosis(_reg(spark, path), CASCADE.as_of)
+
+
+def duplicate_patients(spark: SparkSession, path: str) -> DataFrame:
+    """Patients who were registered more than once."""
+    return data_quality.duplicate_patients(_reg(spark, path))
+
+
 # --- legacy ------------------------------------------------------------------
 
 
@@ -354,6 +393,12 @@ def legacy_summaries(spark: SparkSession, path: str) -> DataFrame:
     return legacy.legacy_summaries(legacy.legacy_table(_reg(spark, path), LEGACY))
 
 
+def nationals_cascade(spark: SparkSession, path: str) -> DataFrame:
+    """The legacy cascade for nationals beside everyone else."""
+    reg = _reg(spark, path)
+    return legacy.nationals_cascade(reg, legacy.legacy_table(reg, LEGACY), LEGACY.codes)
+
+
 def emigration_summary(spark: SparkSession, path: str) -> DataFrame:
     return legacy.emigration_summary(_reg(spark, path), LEGACY)
 
@@ -445,6 +490,45 @@ def provider_review_export(spark: SparkSession, path: str) -> DataFrame:
     return patients
 
 
+def recall_list(spark: SparkSession, path: str) -> DataFrame:
+    """Patients overdue for a visit, a refill or a viral load, written as one CSV per provider."""
+    overdue = materialize(followup.recall_list(_reg(spark, path), CASCADE), "recalls")
+    export_review_list(overdue, scratch_path(spark, "recall-lists"), datetime.date.today(), stem="recalls")
+    return overdue
+
+
+def cohort_characteristics(spark: SparkSession, path: str) -> DataFrame:
+    """The cohort described overall and by sex; the stored table also has the text cells."""
+    return materialize(cascade.cohort_characteristics(_reg(spark, path), CASCADE), "cohort-characteristics").drop("cell")
+
+
+def registry_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    """Failed rows per check of the source tables; the rows themselves are set aside in a table."""
+    reg = _reg(spark, path)
+    return data_quality.quality_report(reg, materialize(data_quality.distorting_rows(reg), "distorting-rows"))
+
+
+def roster_audit(spark: SparkSession, path: str, roster_csv: str | None = None, excluded_csv: str | None = None) -> DataFrame:
+    """Findings on the treatment roster; unreadable entries are set aside in a table.
+
+    The roster and the exclusion list may be given as CSV files with a header.
+    """
+    reg = _reg(spark, path)
+    if roster_csv:
+        reg = reg.with_table("art_roster", loaders.read_roster(spark, roster_csv))
+    if excluded_csv:
+        reg = reg.with_table("anonymous_ids", loaders.read_id_list(spark, excluded_csv))
+    materialize(loaders.roster_rejects(reg), "roster-rejects")
+    return data_quality.roster_audit(reg, ANNUAL)
+
+
+def viral_load_text(spark: SparkSession, path: str) -> DataFrame:
+    """Viral loads read from typed text; texts that say nothing readable are stored with their counts for review."""
+    found = materialize(data_quality.viral_load_text(_reg(spark, path)), "viral-load-texts")
+    materialize(count_by(found.where("reading = 'unread'"), "rslttxt"), "unread-viral-loads")
+    return found
+
+
 def registry_load(spark: SparkSession, path: str) -> DataFrame:
     names = ("patient", "visit", "visitstandard", "arvpatient", "visitscreening", "personell", "codebook", "investigation")
     sources = {n: spark.read.parquet(f"{path.rstrip('/')}/{n}.parquet") for n in names}

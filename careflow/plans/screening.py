@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.config import SCREENING_INDETERMINATE, SCREENING_NEGATIVE, SCREENING_POSITIVE, CascadeProfile
-from careflow.functions.expressions import in_year, percent
+from careflow.functions.expressions import in_year, percent, trimmed
 from careflow.operators.extracts import screenings
 from careflow.operators.relational import attach_totals
 from careflow.plans.cascade import cohort_with_visits, doctor_names
@@ -21,7 +21,7 @@ from careflow.sources.registry import Registry
 
 def result_class(result: str = "result") -> Column:
     """'positive', 'negative', 'indeterminate' or 'unknown' for a free-text result."""
-    r = F.lower(F.regexp_replace(result, r"(?U)^\s+|\s+$", ""))
+    r = F.lower(trimmed(result))
     return (
         F.when(r.isin(*SCREENING_POSITIVE), F.lit("positive"))
         .when(r.isin(*SCREENING_NEGATIVE), F.lit("negative"))
@@ -104,7 +104,8 @@ def screening_coverage(reg: Registry, profile: CascadeProfile = CascadeProfile()
     """
     ids = (cohort if cohort is not None else cohort_with_visits(reg, profile)).select("id").distinct()
     all_screenings = screenings(reg)
-    types = all_screenings.select("vaccinationid").distinct()
+    types = reg.visitscreening.select("vaccinationid").distinct()
+    types = types.join(reg.code_list("codebook", F.col("codeid").alias("vaccinationid")), "vaccinationid", "left_semi")
     in_cohort = (
         all_screenings.where(in_year("scrd", profile.year))
         .select(F.col("regnum").alias("id"), "vaccinationid")

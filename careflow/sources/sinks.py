@@ -22,8 +22,8 @@ def write_dated_csv(df: DataFrame, out_dir: str, stem: str, run_date: dt.date, m
     return path
 
 
-def export_review_list(df: DataFrame, out_dir: str, run_date: dt.date, by: str = "doctorname") -> str:
+def export_review_list(df: DataFrame, out_dir: str, run_date: dt.date, by: str = "doctorname", stem: str = "provider_review") -> str:
     """One CSV per provider: rows are grouped so each provider's folder gets one file."""
-    path = f"{out_dir.rstrip('/')}/{dated_name('provider_review', run_date)}"
+    path = f"{out_dir.rstrip('/')}/{dated_name(stem, run_date)}"
     df.repartition(by).write.mode("overwrite").partitionBy(by).csv(path, header=True, nullValue="", escape='"')
     return path
