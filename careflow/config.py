@@ -12,7 +12,7 @@ window).  They are kept as separate frozen dataclasses and never merged.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,8 @@ class AnnualProfile:
     route_msm_label: str = "HOMO"
     linkage_days: int = 90
     suppression_threshold: int = 1000
+    # Visits after this day are left out of last visits, to repeat a past report.
+    visits_until: dt.date | None = None
     # The stage the annual report names "500" filters at 200.
     low_threshold: int = 200
 
@@ -95,6 +97,8 @@ class CascadeProfile:
     route_trend_after: int = 2010
     late_trend_after: int = 2004
     treatment_lag_from: dt.date = dt.date(2015, 1, 1)
+    # Visits after this day are left out of last visits, to repeat a past report.
+    visits_until: dt.date | None = None
 
     @property
     def as_of(self) -> dt.date:
@@ -192,19 +196,6 @@ BAND_THREE = BandSpec(bands=(("0-14", 0, 14), ("15-24", 15, 24), ("25+", 25, 100
 BAND_LEGACY_THREE = BandSpec(bands=(("<15", 1, 14), ("15-24", 15, 24), ("25+", 25, 100)))
 
 
-@dataclass(frozen=True)
-class SummaryLabels:
-    unknown: str = "Unk."
-
-
-@dataclass(frozen=True)
-class Run:
-    """Parameters of one report run."""
-
-    out_dir: str
-    run_date: dt.date = field(default_factory=dt.date.today)
-
-
 # Texts typed for a viral load too low to be found, trimmed and lower-cased
 # (abbreviation, English, Russian).
 VIRAL_LOAD_NOT_DETECTED = ("tnd", "not detected", "не обнаружено")

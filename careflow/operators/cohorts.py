@@ -50,7 +50,7 @@ def living_cohort_cascade(reg: Registry, profile: CascadeProfile = CascadeProfil
 
     Patients without visits stay; the last status comes from all visits.
     """
-    lv = last_visit if last_visit is not None else facts.last_visit_cascade(reg)
+    lv = last_visit if last_visit is not None else facts.last_visit_cascade(reg, profile.visits_until)
     p = _living(reg, profile.year, lv, profile.codes)
     p = demographics(p, elapsed_age("birthdate", profile.as_of), profile.route_msm_label, profile.codes)
     return p.select("patientid", "id", "regdate", "doctorid", "sex", "route", "age", "band_coarse", "age_band3")
@@ -58,7 +58,7 @@ def living_cohort_cascade(reg: Registry, profile: CascadeProfile = CascadeProfil
 
 def living_cohort_annual(reg: Registry, profile: AnnualProfile = AnnualProfile(), last_visit: DataFrame | None = None) -> DataFrame:
     """Annual-profile living cohort: calendar age, annual visits, 'HOMO' route label."""
-    lv = last_visit if last_visit is not None else facts.last_visit_annual(reg)
+    lv = last_visit if last_visit is not None else facts.last_visit_annual(reg, profile.visits_until, profile.codes)
     p = _living(reg, profile.year, lv, profile.codes)
     p = demographics(p, calendar_age("birthdate", profile.year), profile.route_msm_label, profile.codes)
     return p.select("patientid", "id", "regdate", "sex", "route", "age", "band_coarse", "age_band3")

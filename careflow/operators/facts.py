@@ -47,6 +47,11 @@ def _lab_rows(reg: Registry, test: int, where: Column | None = None) -> DataFram
 # --- visits -----------------------------------------------------------------
 
 
+def _until(visits: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """The visits dated up to ``as_of``; all of them, undated ones too, without it."""
+    return visits if as_of is None else visits.where(F.col("visitdate") <= F.lit(as_of))
+
+
 def _last_visit(reg: Registry, visits: DataFrame) -> DataFrame:
     """Latest date (voided by any undated visit) and status of the last visit."""
     key = last_order_key(("visitdate", True), ("patstatustid", True))
@@ -63,9 +68,13 @@ def _last_visit(reg: Registry, visits: DataFrame) -> DataFrame:
     )
 
 
-def last_visit_cascade(reg: Registry) -> DataFrame:
-    """Last visit over all visits; a NULL status or an undated visit wins the pick."""
-    return _last_visit(reg, reg.visit.select("patientid", "visitdate", "patstatustid"))
+def last_visit_cascade(reg: Registry, as_of: dt.date | None = None) -> DataFrame:
+    """Last visit over all visits; a NULL status or an undated visit wins the pick.
+
+    With ``as_of`` only visits dated up to that day count, so visits entered
+    for later days leave a past report as it was.
+    """
+    return _last_visit(reg, _until(reg.visit, as_of).select("patientid", "visitdate", "patstatustid"))
 
 
 def annual_visits(reg: Registry, codes: Codes = CODES) -> DataFrame:
@@ -75,32 +84,34 @@ def annual_visits(reg: Registry, codes: Codes = CODES) -> DataFrame:
     ).select("patientid", "visitdate", "patstatustid")
 
 
-def last_visit_annual(reg: Registry) -> DataFrame:
-    """Last visit from the annual visit extract, without a date cut-off."""
-    return _last_visit(reg, annual_visits(reg))
+def last_visit_annual(reg: Registry, as_of: dt.date | None = None, codes: Codes = CODES) -> DataFrame:
+    """Last visit from the annual visit extract; ``as_of`` as in ``last_visit_cascade``."""
+    return _last_visit(reg, _until(annual_visits(reg, codes), as_of))
 
 
-def first_visit(reg: Registry) -> DataFrame:
+def first_visit(reg: Registry, codes: Codes = CODES) -> DataFrame:
     """First annual visit; the lowest status wins a same-day tie, undated rows come last."""
     key = last_order_key(("visitdate", True), ("patstatustid", False))
-    per_patient = annual_visits(reg).groupBy("patientid").agg(F.min(key).alias("k"))
+    per_patient = annual_visits(reg, codes).groupBy("patientid").agg(F.min(key).alias("k"))
     merged = _to_id(per_patient, _patient_ids(reg), [F.min("k").alias("k")])
     return merged.select("id", F.col("k.v0").alias("first_vdate"), F.col("k.v1").alias("first_status"))
 
 
-def annual_visit_span(reg: Registry) -> DataFrame:
+def annual_visit_span(reg: Registry, as_of: dt.date | None = None, codes: Codes = CODES) -> DataFrame:
     """``last_visit_annual`` and ``first_visit`` from one pass over the annual visits.
 
-    Columns ``id, last_vdate, last_status, first_vdate, first_status``; the
-    picks are those of the two facts.  A report that needs both reads and
+    Columns ``id, last_vdate, last_status, first_vdate, first_status`` and
+    ``has_last`` (false if ``as_of`` leaves no visit); the
+    picks are those of the two facts; ``as_of`` bounds the last visit only.  A report that needs both reads and
     shuffles the visit table once instead of twice.
     """
     last_key = last_order_key(("visitdate", True), ("patstatustid", True))
     first_key = last_order_key(("visitdate", True), ("patstatustid", False))
-    per_patient = annual_visits(reg).groupBy("patientid").agg(
-        F.max(last_key).alias("k"),
-        F.max("visitdate").alias("d"),
-        F.max(F.col("visitdate").isNull().cast("int")).alias("u"),
+    counted = F.lit(True) if as_of is None else F.col("visitdate") <= F.lit(as_of)
+    per_patient = annual_visits(reg, codes).groupBy("patientid").agg(
+        F.max(F.when(counted, last_key)).alias("k"),
+        F.max(F.when(counted, F.col("visitdate"))).alias("d"),
+        F.max(F.when(counted, F.col("visitdate").isNull().cast("int"))).alias("u"),
         F.min(first_key).alias("f"),
     )
     merge = [F.max("k").alias("k"), F.max("d").alias("d"), F.max("u").alias("u"), F.min("f").alias("f")]
@@ -111,6 +122,7 @@ def annual_visit_span(reg: Registry) -> DataFrame:
         F.col("k.v1").alias("last_status"),
         F.col("f.v0").alias("first_vdate"),
         F.col("f.v1").alias("first_status"),
+        F.col("u").isNotNull().alias("has_last"),
     )
 
 
@@ -132,19 +144,19 @@ def seen_before_cutoff(reg: Registry, profile: LegacyProfile = LegacyProfile())
     )
 
 
-def emigrated_before_cutoff(reg: Registry, profile: LegacyProfile = LegacyProfile(), codes: Codes = CODES) -> DataFrame:
+def emigrated_before_cutoff(reg: Registry, profile: LegacyProfile = LegacyProfile()) -> DataFrame:
     """Patients whose last visit before the cut-off records that they left the country."""
     key = last_order_key(("visitdate", False), ("patstatustid", True))
     per_patient = _legacy_visits(reg, profile).groupBy("patientid").agg(F.max(key).alias("k"))
     last = _to_id(per_patient, _legacy_extract_patients(reg, profile), [F.max("k").alias("k")])
-    left = last.where(F.col("k.v1") == codes.left_country).select(
+    left = last.where(F.col("k.v1") == profile.codes.left_country).select(
         "id", F.year("k.v0").cast("int").alias("last_year")
     )
     # Sex of the registration number; among patients sharing it, the lowest patientid.
     sexes = (
         legacy_patients(reg, profile)
         .groupBy(F.col("regnum").alias("id"))
-        .agg(F.min_by(loose_sex("genderid", codes), F.col("patientid")).alias("sex"))
+        .agg(F.min_by(loose_sex("genderid", profile.codes), F.col("patientid")).alias("sex"))
     )
     return left.join(sexes, "id", "left").select("id", "last_year", "sex")
 

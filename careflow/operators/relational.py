@@ -15,26 +15,6 @@ from pyspark.sql import functions as F
 NULL_LEVEL = "\u0000null"
 
 
-def extremes(df: DataFrame, keys: Sequence[str], c: str) -> DataFrame:
-    """Group minimum and maximum where any NULL in the group makes both NULL."""
-    complete = F.count(c) == F.count(F.lit(1))
-    return df.groupBy(*keys).agg(
-        F.when(complete, F.min(c)).alias(f"min_{c}"), F.when(complete, F.max(c)).alias(f"max_{c}")
-    )
-
-
-def first_by(df: DataFrame, keys: Sequence[str], order: Column, *cols: str) -> DataFrame:
-    """Values of the first row per group under ``order`` (a struct ordering key)."""
-    picked = F.min_by(F.struct(*cols), order).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_row.*")
-
-
-def last_by(df: DataFrame, keys: Sequence[str], order: Column, *cols: str) -> DataFrame:
-    """Values of the last row per group under ``order`` (a struct ordering key)."""
-    picked = F.max_by(F.struct(*cols), order).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_row.*")
-
-
 def breakdown(df: DataFrame, id_col: str, dims: dict[str, str], total_label: str = "all") -> DataFrame:
     """Stage-style breakdown: distinct ids in total, then row counts per level of each dimension.
 
@@ -135,18 +115,6 @@ def with_total(df: DataFrame, name: str = "total") -> DataFrame:
     return attach_totals(df, df.agg(F.count(F.lit(1)).alias(name)))
 
 
-def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Group size on every row: aggregate, then join back null-safely."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    return df.join(counts, cond, "left").select(df["*"], counts[name])
-
-
-def except_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Distinct keys of ``a`` not in ``b``."""
-    return a.select(key).subtract(b.select(key))
-
-
 def reconcile(a: DataFrame, b: DataFrame, key: str, a_only: str, b_only: str) -> DataFrame:
     """Keys in exactly one of two sets, tagged by side; empty when the sets are equal.
 

@@ -1,9 +1,9 @@
 """Descriptive summary tables: counts and shares per variable level, overall or by stratum.
 
-All requested tables are computed in one pass: each input row emits one
-``(table, variable, level, stratum)`` record per table and variable, a single
-aggregation with map-side combining reduces them to counts, and the shares are
-windows over that small count table.
+All requested tables are computed in one pass: rows are counted per combination
+of all variables, each combination emits one ``(table, variable, level,
+stratum)`` record per table and variable with its count, and the shares are
+windows over the small table of their sums.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ def summary_tables(
     column share, across strata within variable and level for a row share.  A
     NULL level is reported as ``unknown`` with its count only.
     """
+    used = dict.fromkeys([*variables, *(t.stratum for t in tables if t.stratum)])
+    combinations = df.groupBy(*used).agg(F.count(F.lit(1)).alias("_n"))
     records = []
     for t in tables:
         stratum = F.col(t.stratum).cast("string") if t.stratum else F.lit(None).cast("string")
@@ -55,8 +57,8 @@ def summary_tables(
                     F.lit(t.stratum is not None).alias("stratified"),
                 )
             )
-    long = df.select(F.inline(F.array(*records))).where(~F.col("stratified") | F.col("stratum").isNotNull())
-    counts = long.groupBy("table", "variable", "level", "stratum").agg(F.count(F.lit(1)).alias("n"))
+    long = combinations.select("_n", F.inline(F.array(*records))).where(~F.col("stratified") | F.col("stratum").isNotNull())
+    counts = long.groupBy("table", "variable", "level", "stratum").agg(F.sum("_n").alias("n"))
 
     share_kind = F.create_map(*[x for t in tables for x in (F.lit(t.name), F.lit(t.share))])
     counts = counts.withColumn("_share", share_kind[F.col("table")])

@@ -66,7 +66,7 @@ def new_case_linkage(reg: Registry, profile: AnnualProfile = AnnualProfile(), la
     if last_visit is not None:
         linked_ids = last_visit.select("id")
     else:
-        visited = facts.annual_visits(reg).select("patientid").distinct()
+        visited = facts.annual_visits(reg, profile.codes).select("patientid").distinct()
         linked_ids = visited.join(registered_patients(reg).select("patientid", F.col("regnum").alias("id")), "patientid").select("id").distinct()
     new = new_registered(reg, profile).join(linked_ids.withColumn("_linked", F.lit(1)), "id", "left")
     agg = new.agg(F.count(F.lit(1)).alias("n_new"), F.count("_linked").alias("n_linked"))
@@ -161,7 +161,7 @@ def suppression_by_band(roster_pts: DataFrame, latest: DataFrame, threshold: int
 
 def test_volume(reg: Registry, test: int, profile: AnnualProfile = AnnualProfile()) -> DataFrame:
     """Distinct annual-extract rows of one test in the year, NULL ids included."""
-    rows = lab_extract_annual(reg, distinct=False, tests=(test,)).where(in_year("labdate", profile.year)).distinct()
+    rows = lab_extract_annual(reg, distinct=False, tests=(test,), codes=profile.codes).where(in_year("labdate", profile.year)).distinct()
     return rows.agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -182,7 +182,7 @@ def starts_by_group(reg: Registry, profile: AnnualProfile = AnnualProfile(), sta
 
 def linkage_delay(reg: Registry, profile: AnnualProfile = AnnualProfile(), first: DataFrame | None = None) -> DataFrame:
     """Days from registration to first visit for new registrations, per day and as a class."""
-    fv = first if first is not None else facts.first_visit(reg)
+    fv = first if first is not None else facts.first_visit(reg, profile.codes)
     p = new_registered(reg, profile).join(fv, "id").withColumn("delay", days_between("regdate", "first_vdate"))
     p = p.withColumn("class", delay_class("delay", profile.linkage_days))
     return breakdown(p, "patientid", {"days": "delay", "class": "class"})
@@ -192,11 +192,10 @@ def stage_in_care(cohort: DataFrame, last_visit: DataFrame) -> DataFrame:
     return breakdown(restrict_to(cohort, last_visit, "id"), "id", STAGE_DIMS)
 
 
-def stage_containment(cohort: DataFrame, last_visit: DataFrame) -> DataFrame:
-    """Children in care missing from the diagnosed stage; empty when consistent."""
-    children = cohort.where(F.col("band_coarse") == "<15")
-    in_care = restrict_to(children, last_visit, "id").select("id")
-    return in_care.subtract(children.select("id"))
+def stage_containment(in_care: DataFrame, diagnosed: DataFrame) -> DataFrame:
+    """Children of one stage who are missing from another, each worked out by itself; empty when consistent."""
+    children = F.col("band_coarse") == "<15"
+    return in_care.where(children).select("id").subtract(diagnosed.where(children).select("id"))
 
 
 def stage_on_treatment(reg: Registry, profile: AnnualProfile, roster: DataFrame, on_treatment: DataFrame) -> DataFrame:
@@ -252,7 +251,7 @@ def new_case_crosstabs(reg: Registry, profile: AnnualProfile = AnnualProfile())
 
 def left_in_year(reg: Registry, profile: AnnualProfile = AnnualProfile(), last_visit: DataFrame | None = None) -> DataFrame:
     """Patients who left the country in the year under the living-cohort rules otherwise."""
-    lv = last_visit if last_visit is not None else facts.last_visit_annual(reg)
+    lv = last_visit if last_visit is not None else facts.last_visit_annual(reg, profile.visits_until, profile.codes)
     y = profile.year
     p = annual_patients(reg, profile).where(
         by_year("regdate", y) & (F.col("deathdate").isNull() | after_year("deathdate", y))

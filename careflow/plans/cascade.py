@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.config import CascadeProfile
+from careflow.config import CODES, CascadeProfile, Codes
 from careflow.functions.expressions import by_year, days_between, elapsed_age, last_order_key, null_or, percent, unite
 from careflow.functions.recodes import cd4_class
 from careflow.operators import facts
@@ -42,7 +42,7 @@ SUMMARY_TABLES = (
 
 def cohort_with_visits(reg: Registry, profile: CascadeProfile = CascadeProfile(), last_visit: DataFrame | None = None) -> DataFrame:
     """Living cohort (cascade profile) with every patient column and the last visit."""
-    lv = last_visit if last_visit is not None else facts.last_visit_cascade(reg)
+    lv = last_visit if last_visit is not None else facts.last_visit_cascade(reg, profile.visits_until)
     p = _living(reg, profile.year, lv, profile.codes)
     return demographics(p, elapsed_age("birthdate", profile.as_of), profile.route_msm_label, profile.codes)
 
@@ -239,9 +239,9 @@ def route_trend(cohort: DataFrame, after: int = 2010) -> DataFrame:
     return count_by(rows.select(F.year("regdate").cast("int").alias("reg_year"), "route"), "reg_year", "route")
 
 
-def late_diagnosis_patients(reg: Registry, cohort: DataFrame) -> DataFrame:
+def late_diagnosis_patients(reg: Registry, cohort: DataFrame, codes: Codes = CODES) -> DataFrame:
     """Cohort patients with a first-ever CD4, classified at 200 and 350."""
-    cd4 = facts.baseline_cd4(reg)
+    cd4 = facts.baseline_cd4(reg, codes=codes)
     return cohort.join(cd4, "id").select(
         "patientid", "id", F.year("regdate").cast("int").alias("reg_year"), "cd4_date", "cd4",
         cd4_class("cd4", 200).alias("cd4_200"), cd4_class("cd4", 350).alias("cd4_350"),

@@ -101,7 +101,7 @@ def roster_audit(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> Dat
     entries = entries.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     people = registered_patients(reg)
     dead = people.groupBy(F.col("regnum").alias("id")).agg(F.bool_and(F.coalesce(F.col("deathdate") <= end, F.lit(False))).alias("dead"))
-    left = facts.last_visit_annual(reg).select("id", (F.col("last_status") == profile.codes.left_country).alias("left"))
+    left = facts.last_visit_annual(reg, profile.visits_until, profile.codes).select("id", (F.col("last_status") == profile.codes.left_country).alias("left"))
     served = reg.arvpatient.where(in_year("arvgetdate", profile.year)).select("patientid").distinct()
     served = served.join(people.select("patientid", F.col("regnum").alias("id")), "patientid").select("id").distinct()
     known = (

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, extracts, facts
+from careflow.operators.summaries import with_cells
 from careflow.plans import activity, annual, cascade, data_quality, followup, legacy, reports, screening
-from careflow.operators.relational import count_by
+from careflow.operators.relational import count_by, restrict_to
 from careflow.session import materialize, scratch_path
 from careflow.sources import loaders, upsert
 from careflow.sources.registry import Registry
@@ -267,7 +268,8 @@ def stage_in_care(spark: SparkSession, path: str) -> DataFrame:
 def stage_containment(spark: SparkSession, path: str) -> DataFrame:
     reg = _reg(spark, path)
     lv = facts.last_visit_annual(reg)
-    return annual.stage_containment(cohorts.living_cohort_annual(reg, ANNUAL, lv), lv)
+    in_care = restrict_to(cohorts.living_cohort_annual(reg, ANNUAL, lv), lv, "id")
+    return annual.stage_containment(in_care, cohorts.living_cohort_annual(reg, ANNUAL))
 
 
 def stage_on_treatment(spark: SparkSession, path: str) -> DataFrame:
@@ -307,7 +309,9 @@ def cascade_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cascade_summaries(spark: SparkSession, path: str) -> DataFrame:
-    return cascade.cascade_summaries(cascade.cascade_table(_reg(spark, path), CASCADE))
+    """Descriptive tables of the cascade; the stored tables also have the text cells."""
+    summaries = cascade.cascade_summaries(cascade.cascade_table(_reg(spark, path), CASCADE))
+    return materialize(with_cells(summaries), "cascade-summaries").drop("cell")
 
 
 def provider_caseload(spark: SparkSession, path: str) -> DataFrame:

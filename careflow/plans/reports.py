@@ -9,6 +9,7 @@ run and a lost executor does not force a recomputation from the sources.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, facts
+from careflow.operators.relational import restrict_to
 from careflow.operators.summaries import with_cells
 from careflow.plans import annual, cascade, legacy, screening
 from careflow.session import cut_lineage, materialize, run_concurrently
@@ -24,6 +26,15 @@ from careflow.sources.registry import Registry
 from careflow.sources.sinks import export_review_list, write_dated_csv
 
 
+log = logging.getLogger(__name__)
+
+# What the outputs of the cascade report need of the cohort.
+COHORT_COLUMNS = (
+    "patientid", "id", "regdate", "deathdate", "arvdate", "doctorid", "regionid", "citizenshipid",
+    "sex", "route", "age", "age_band3", "last_vdate", "last_status",
+)
+
+
 @dataclass
 class ReportOutputs:
     """The main table of a report and the paths it wrote."""
@@ -43,15 +54,16 @@ def run_cascade_report(reg: Registry, out_dir: str, profile: CascadeProfile = Ca
     the cohort are written beside them from the same stored cohort.
     """
     day = _today(run_date)
-    lv = cut_lineage(facts.last_visit_cascade(reg))
-    cohort = cut_lineage(cascade.cohort_with_visits(reg, profile, lv))
-    staged = cut_lineage(cascade.staged_cohort(reg, profile, cohort))
+    lv = materialize(facts.last_visit_cascade(reg, profile.visits_until), "cascade-last-visits")
+    cohort = materialize(cascade.cohort_with_visits(reg, profile, lv).select(*COHORT_COLUMNS), "cascade-cohort")
+    staged = materialize(cascade.staged_cohort(reg, profile, cohort).select(*cascade.CASCADE_COLUMNS, "doctorid", "regionid"), "cascade-stages")
     table = staged.select(*cascade.CASCADE_COLUMNS)
-    late = cut_lineage(cascade.late_diagnosis_patients(reg, cohort))
+    late = cut_lineage(cascade.late_diagnosis_patients(reg, cohort, profile.codes))
     outputs = {
         "cascade": table,
         "last_visit": lv,
         "cascade_summaries": with_cells(cascade.cascade_summaries(table)),
+        "cohort_characteristics": cascade.cohort_characteristics(reg, profile, cohort),
         "provider_caseload": cascade.provider_caseload(reg, profile, cohort),
         "route_trend": cascade.route_trend(cohort, profile.route_trend_after),
         "late_diagnosis_patients": late,
@@ -93,8 +105,8 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
     tests = (profile.codes.viral_load, profile.codes.cd4)
     first = run_concurrently(
         {
-            "labs": lambda: materialize(reg.lab_visits(tests), "annual-lab-visits"),
-            "visits": lambda: cut_lineage(facts.annual_visit_span(reg)),
+            "labs": lambda: materialize(reg.lab_visits(tests).drop("result", "centerid"), "annual-lab-visits"),
+            "visits": lambda: cut_lineage(facts.annual_visit_span(reg, profile.visits_until, profile.codes)),
             "treated": lambda: cut_lineage(facts.on_treatment_annual(reg, profile)),
             "roster": lambda: cut_lineage(roster_load(reg)),
             "starts": lambda: cut_lineage(facts.start_restart(reg, profile)),
@@ -102,20 +114,20 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
     )
     reg = reg.with_lab_visits(tests, first["labs"])
     treated, roster, starts = (first[k] for k in ("treated", "roster", "starts"))
-    lv = first["visits"].select("id", "last_vdate", "last_status")
+    lv = first["visits"].where("has_last").select("id", "last_vdate", "last_status")
     fv = first["visits"].select("id", "first_vdate", "first_status")
     second = run_concurrently(
         {
             "latest": lambda: cut_lineage(facts.latest_vl(reg, profile.codes)),
             "repeat": lambda: cut_lineage(facts.repeat_vl_tested(reg, codes=profile.codes)),
             "cohort": lambda: cut_lineage(cohorts.living_cohort_annual(reg, profile, lv)),
-            "roster_pts": lambda: cut_lineage(annual.roster_patients(reg, profile, roster)),
+            "roster_pts": lambda: materialize(annual.roster_patients(reg, profile, roster), "annual-roster-patients"),
         }
     )
     latest, repeat, cohort, roster_pts = (second[k] for k in ("latest", "repeat", "cohort", "roster_pts"))
     late_new = annual.late_diagnosis_new_patients(reg, profile)
     repeat_roster = annual.repeat_tested_roster(roster_pts, repeat)
-    repeat_supp = annual.suppressed(repeat_roster, latest)
+    repeat_supp = annual.suppressed(repeat_roster, latest, profile.suppression_threshold)
     supp_band = annual.suppression_by_band(roster_pts, latest, profile.suppression_threshold)
     cd4_year = facts.cd4_in_year(reg, profile.year, profile.codes)
     c = profile.codes
@@ -148,7 +160,7 @@ def annual_outputs(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> d
         "cd4_tested_dispensed": cd4_year.join(treated, "id", "left_semi"),
         "linkage_delay": annual.linkage_delay(reg, profile, fv),
         "stage_in_care": annual.stage_in_care(cohort, lv),
-        "stage_containment": annual.stage_containment(cohort, lv),
+        "stage_containment": annual.stage_containment(restrict_to(cohort, lv, "id"), cohorts.living_cohort_annual(reg, profile)),
         "stage_on_treatment": annual.stage_on_treatment(reg, profile, roster, treated),
         "stage_vl_tested": annual.stage_vl_tested(roster_pts, latest),
         "stage_suppressed": annual.stage_suppressed(roster_pts, latest, (profile.suppression_threshold, profile.low_threshold)),
@@ -167,6 +179,8 @@ def run_annual_report(reg: Registry, out_dir: str, profile: AnnualProfile = Annu
         {name: (lambda name=name, df=df: write_dated_csv(df, out_dir, name, day)) for name, df in outputs.items()}
     )
     spark = reg.spark
+    if not spark.read.csv(paths["stage_containment"], header=True, schema="id long").isEmpty():
+        log.error("children in care are missing from the diagnosed stage, see %s", paths["stage_containment"])
     counts = [
         spark.read.schema("c string").option("header", "true").csv(path)
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -53,7 +53,7 @@ def read_roster(spark: SparkSession, path: str, fmt: str = "csv", **options: str
         reader = reader.option("header", "true")
     df = reader.options(**options).load(path)
     keep = [F.col(c).cast("string").alias(c) for c in df.columns]
-    return cast_to_schema(df.select(*keep), SCHEMAS["art_roster"])
+    return cast_to_schema(df.select(*keep), SCHEMAS["art_roster"], strict=False)
 
 
 def registry_load(
@@ -74,7 +74,7 @@ def registry_load(
     ``rows_rejected``.
     """
     names = list(tables or sources)
-    typed = {n: cast_to_schema(sources[n], SCHEMAS[n], strict=True) for n in names}
+    typed = {n: cast_to_schema(sources[n], SCHEMAS[n]) for n in names}
     base = out_path.rstrip("/")
     counts = []
     for n in names:

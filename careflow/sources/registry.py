@@ -19,11 +19,11 @@ from careflow.sources.schemas import DIMENSIONS, SCHEMAS
 REGISTRY_TABLES = tuple(SCHEMAS)
 
 
-def cast_to_schema(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
+def cast_to_schema(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Cast declared columns to their types; extra columns pass through unchanged.
 
-    With ``strict`` a missing declared column is an error; otherwise it is
-    added as a typed NULL column.
+    A missing declared column is an error, unless ``strict`` is off; then it
+    is added as a typed NULL column.
     """
     present = {c.lower(): c for c in df.columns}
     declared = []

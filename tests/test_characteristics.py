@@ -6,7 +6,11 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from careflow.config import LegacyProfile
+from careflow.operators.relational import project_positions, same_rows
+from careflow.operators.summaries import with_cells
 from careflow.plans import cascade, data_quality, legacy
 from careflow.sources.loaders import read_id_list, read_roster, roster_load
 from tests.registry_rows import make_registry
@@ -73,3 +77,44 @@ def test_failing_rows_are_kept_with_their_content(spark):
     assert '"arvcombinationid":1001' in failing.first().row
     counts = {r.check_name: (r.n_checked, r.n_failed) for r in data_quality.quality_report(reg, failing).collect()}
     assert len(counts) == 11 and counts["arvpatient.repeated"] == (3, 2) and counts["visit.undated"] == (0, 0)
+
+
+def test_cascade_summaries_have_column_and_row_shares(spark):
+    # Made-up cascade rows: (sex, in_care, on_art).
+    rows = [("M", "Incare", "ART"), ("M", "Incare", "NotART"), ("M", "NotIncare", "NotART"), ("F", "Incare", "ART"), (None, "Incare", "ART")]
+    table = spark.createDataFrame(rows, "sex string, in_care string, on_art string")
+    for c in ("route", "age_band3", "vl_done", "und1000", "und200"):
+        table = table.withColumn(c, F.lit(None).cast("string"))
+    found = with_cells(cascade.cascade_summaries(table))
+    got = {(r.table, r.variable, r.level, r.stratum): (r.n, r.denom, r.cell) for r in found.collect()}
+    assert got["overall", "sex", "M", None] == (3, 4, "3 (75 %)")
+    assert got["overall", "sex", "Unk.", None] == (1, None, "1")
+    assert got["in_care", "sex", "M", "Incare"] == (2, 3, "2 (67 %)")
+    assert got["on_art", "sex", "M", "ART"] == (1, 3, "1 (33 %)")
+    assert got["on_art", "sex", "M", "NotART"] == (2, 3, "2 (67 %)")
+    assert not any(table in ("vl_done", "und1000", "und200") for table, *_ in got)
+
+
+def test_legacy_summaries_have_column_shares(spark):
+    # Made-up rows of the legacy table: (sex, seen).
+    table = spark.createDataFrame([("M", "vy"), ("F", "vy"), ("F", None)], "sex string, seen string")
+    for c in ("route", "age_band3", "arv2020", "art_vl", "und1000", "und200"):
+        table = table.withColumn(c, F.lit(None).cast("string"))
+    got = {(r.table, r.level, r.stratum): (r.n, r.denom) for r in legacy.legacy_summaries(table).where("variable = 'sex'").collect()}
+    assert got == {("overall", "M", None): (1, 3), ("overall", "F", None): (2, 3), ("seen", "M", "vy"): (1, 2), ("seen", "F", "vy"): (1, 2)}
+
+
+def test_emigration_summary_counts_years_and_the_ages_of_the_report_year(spark):
+    # Made-up patients who left: 101 (43 years) and 102 (20 years) in 2023, 103 in 2022; 104 is still here.
+    people = [patient(1, 101), patient(2, 102, born=D(2003, 1, 1)), patient(3, 103), patient(4, 104)]
+    days = [(1, D(2023, 2, 1), 255), (2, D(2023, 3, 1), 255), (3, D(2022, 2, 1), 255), (4, D(2023, 2, 1), 250)]
+    visits = [(p, p, day, status, 1, None, None, None, 1, 1, None) for p, day, status in days]
+    reg = make_registry(spark, patient=people, visit=visits)
+    got = {tuple(r) for r in legacy.emigration_summary(reg, LegacyProfile(extract_reg_before=None, extract_date_before=None)).collect()}
+    assert got == {("by_year", 2023, None, None, 2, None), ("by_year", 2022, None, None, 1, None), ("age_sex", 2023, "25+", "M", 1, 50.0), ("age_sex", 2023, "15-24", "M", 1, 50.0)}
+
+
+def test_positions_and_equal_rows(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    assert project_positions(df, 2, "k", 1).columns == ["v", "k"]
+    assert same_rows(df, df.orderBy("k")) and not same_rows(df, df.distinct()) and not same_rows(df, df.select("k"))

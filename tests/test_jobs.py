@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from careflow.config import AnnualProfile, CascadeProfile, Codes, LegacyProfile
 from careflow.operators.relational import breakdown, zero_filled
-from careflow.plans import activity, queries, reports
+from careflow.plans import activity, annual, cascade, legacy, queries, reports
 from careflow.sources.loaders import registry_load
 from careflow.sources.registry import Registry
 from careflow.sources.upsert import lab_result_store, patient_store, upsert_lab_results, upsert_registry
@@ -127,6 +128,48 @@ def test_cascade_report_writes_dated_outputs(spark, sf001):
     assert "doctorname" in providers.columns
 
 
+def test_legacy_and_annual_reports_write_what_they_return(spark, odd):
+    reg, day = Registry.from_parquet(spark, odd), dt.date(2024, 7, 22)
+    legacy_run = reports.run_legacy_report(reg, fresh_dir(), run_date=day)
+    written = spark.read.csv(legacy_run.paths["legacy_cascade"], header=True)
+    assert same(written, legacy_run.table.select(*[F.col(c).cast("string") for c in written.columns]))
+    annual_run = reports.run_annual_report(reg, fresh_dir(), run_date=day)
+    rows = {r.output: (r.path, r.rows) for r in annual_run.table.collect()}
+    assert set(rows) == set(annual_run.paths) and all(path.endswith("_2024-07-22") for path, _ in rows.values())
+    assert rows["stage_containment"][1] == 0
+    total = spark.read.csv(rows["new_registrations"][0], header=True).where("breakdown = 'total'").first()
+    assert int(total.n) == queries.new_registrations(spark, odd).where("breakdown = 'total'").first().n
+
+
+def test_later_visits_leave_a_past_cascade_unchanged(spark, odd):
+    reg = Registry.from_parquet(spark, odd)
+    profile = CascadeProfile(visits_until=dt.date(2023, 12, 31))
+    earlier = reg.with_table("visit", reg.visit.where("visitdate <= date'2023-12-31'"))
+    # Made-up visits after the year, recording that everyone left the country.
+    later = reg.visit.withColumns({"visitid": F.col("visitid") + 10**9, "visitdate": F.lit(dt.date(2024, 6, 1)), "patstatustid": F.lit(255)})
+    more = reg.with_table("visit", earlier.visit.unionByName(later))
+    before = cascade.cascade_table(earlier, profile)
+    assert not before.isEmpty() and same(before, cascade.cascade_table(more, profile))
+    assert cascade.cascade_table(more).count() < before.count()
+
+
+def test_missing_source_columns_are_an_error(spark, odd):
+    reg = Registry.from_parquet(spark, odd)
+    with pytest.raises(ValueError, match="arvstatusid"):
+        reg.with_table("arvpatient", reg.arvpatient.drop("arvstatusid"))
+
+
+def test_another_code_book_gives_the_same_results(spark, odd):
+    reg = Registry.from_parquet(spark, odd)
+    # The same registry with every visit status and test code moved by 1000.
+    moved = reg.with_table("visit", reg.visit.withColumn("patstatustid", F.col("patstatustid") + 1000))
+    moved = moved.with_table("visitstandard", reg.visitstandard.withColumn("investigationid", F.col("investigationid") + 1000))
+    moved = moved.with_table("investigation", reg.investigation.withColumn("investigationid", F.col("investigationid") + 1000))
+    codes = Codes(viral_load=1151, cd4=1157, visit_closed=1251, left_country=1255)
+    for plan, profile in ((annual.new_case_linkage, AnnualProfile), (annual.left_in_year, AnnualProfile), (annual.linkage_delay, AnnualProfile), (legacy.emigration_summary, LegacyProfile), (cascade.cascade_by_year, CascadeProfile)):
+        assert same(plan(reg, profile()), plan(moved, profile(codes=codes))), plan.__name__
+
+
 def test_plans_stay_in_the_jvm_and_push_date_filters(spark, sf001):
     df = queries.on_treatment_annual(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -152,7 +195,11 @@ def test_annual_visit_span_joins_first_and_last_visit(spark, odd):
 
     reg = Registry.from_parquet(spark, odd)
     both = facts.last_visit_annual(reg).join(facts.first_visit(reg), "id", "full")
-    assert same(facts.annual_visit_span(reg), both.select(*facts.annual_visit_span(reg).columns))
+    span = facts.annual_visit_span(reg).drop("has_last")
+    assert same(span, both.select(*span.columns))
+    day = dt.date(2015, 6, 30)
+    span = facts.annual_visit_span(reg, day).where("has_last").select("id", "last_vdate", "last_status")
+    assert same(span, facts.last_visit_annual(reg, day))
 
 
 def test_cascade_report_side_outputs_equal_the_single_queries(spark, sf001):
