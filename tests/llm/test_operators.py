@@ -191,6 +191,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert [got[i]["text"] for i in (50, 51, 52)] == ["", "", "plain words"]
 
 
+def test_main_text_comes_from_the_template_not_from_teaser_articles(spark):
+    # Invented pages: the story stands in a div, the teasers are articles, and a fixed line stands inside the story.
+    def page(i: int) -> str:
+        teasers = "".join(f"<article class=card><h3>Teaser {i * k}</h3><p>Read more of {i + k}</p></article>" for k in range(1, 4))
+        return f"<body><div class=story><h1>Title {i}</h1><p>Story {i} {'long text ' * 30}</p><p>Written for our readers</p></div>{teasers}</body>"
+
+    pages = [(i, "http://h.example/x", page(i)) for i in range(1, 15)]
+    got = rows(extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    assert {i: r["text"] for i, r in got.items()} == {i: f"Title {i}\nStory {i} {'long text ' * 30}".strip() for i, *_ in pages}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
