@@ -202,6 +202,19 @@ def test_main_text_comes_from_the_template_not_from_teaser_articles(spark):
     assert {i: r["text"] for i, r in got.items()} == {i: f"Title {i}\nStory {i} {'long text ' * 30}".strip() for i, *_ in pages}
 
 
+def test_main_text_with_odd_pages_on_the_host(spark):
+    # Invented pages; one is null, one empty, one an error page, and one lacks the fixed line.
+    def page(i: int, line: str = "<p>All rights kept</p>") -> str:
+        return f"<body>{line}<div class=story><p>Story {i} {'long text ' * 30}</p></div><p>Printed on paper</p></body>"
+
+    pages = [(i, "http://h.example/x", page(i)) for i in range(20)]
+    pages += [(50, "http://h.example/", None), (51, "http://h.example/", ""), (52, "http://h.example/", "<body><h1>Not found</h1></body>"), (53, "http://h.example/", page(53, ""))]
+    pages += [(i, "http://h.example/copy", page(99)) for i in range(60, 72)]
+    got = rows(extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    story = {i: f"Story {i} {'long text ' * 30}".strip() for i in (*range(20), 53, 99)}
+    assert {i: r["text"] for i, r in got.items()} == {i: story[i] for i in (*range(20), 53)} | {50: "", 51: "", 52: "Not found"} | {i: story[99] for i in range(60, 72)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
