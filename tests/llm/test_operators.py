@@ -125,6 +125,13 @@ def test_licences_are_found_and_inherited(spark):
     assert got[2]["from_directory"] == "a/b" and got[7]["from_directory"] == "a" and got[4]["from_directory"] is None
 
 
+def test_licence_weights_follow_shares_of_files(spark):
+    line = "This work is licensed under the GNU General Public License, version 3."
+    files = [(i, f"d{i}/f", line if i % 2 else "river stone") for i in range(3000)]
+    got = scan_licenses(spark.createDataFrame(files, "file_id long, path string, text string"))
+    assert {(r["license"], r["count"]) for r in got.groupBy("license").count().collect()} == {("GPL-3.0", 1500), (None, 1500)}
+
+
 def test_toxicity_sees_through_disguise(spark, odd_texts):
     # "grumblefitz" is an invented insult.
     rng = random.Random(5)
