@@ -132,6 +132,19 @@ def test_licence_weights_follow_shares_of_files(spark):
     assert {(r["license"], r["count"]) for r in got.groupBy("license").count().collect()} == {("GPL-3.0", 1500), (None, 1500)}
 
 
+def test_licences_in_wrapped_headers_and_long_lines(spark):
+    header = """/* This program is free software; you can redistribute it and/or modify
+     * it under the terms of the GNU General Public License as published by
+     * the Free Software Foundation; either version 2 of the License, or
+     * (at your option) any later version. */"""
+    texts = [
+        f"{header}\nint x;", "/* Released under the MIT License. See LICENSE in the project root for details. */", "# Licensed under the Apache\n# License, Version 2.0",
+        f"{prose(random.Random(8), 500)} Licensed under CC BY 4.0 {prose(random.Random(9), 500)}", prose(random.Random(10), 500),
+    ]
+    got = rows(scan_licenses(spark.createDataFrame([(i, f"d{i}/f", t) for i, t in enumerate(texts)], "file_id long, path string, text string")), "file_id")
+    assert [got[i]["license"] for i in range(5)] == ["GPL-2.0", "MIT", "Apache-2.0", "CC-BY-4.0", None]
+
+
 def test_toxicity_sees_through_disguise(spark, odd_texts):
     # "grumblefitz" is an invented insult.
     rng = random.Random(5)
