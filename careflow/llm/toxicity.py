@@ -3,7 +3,10 @@
 Disguised words are seen as letters sent through a noisy channel.  Every
 character of such a word stands for itself, for letters it is used in place of,
 or, when repeated, for fewer letters.  A character language model, counted over
-all texts, picks the likeliest reading (Viterbi search).
+all texts, picks the likeliest reading (Viterbi search).  Where it cannot tell,
+the learnt words decide between readings: a sign before a word is punctuation or
+its first letter, letters spelt apart may start a word at any letter, and two
+neighbours may be one word with a space in it.
 
 Scores rest on word beginnings and whole words that occur in toxic texts in
 several different contexts and hardly ever in others.  They are learnt from
@@ -46,9 +49,10 @@ _KNOWN_WORDS = 100_000
 
 _SUBSTITUTES = "".join(map(re.escape, STANDS_FOR))
 _EDGES = re.compile(r"^[^\w@$€£|]+|[^\w@€£]+$")
-_DISGUISED = re.compile(rf"[{_SUBSTITUTES}]|(\w)\1\1")
+_DISGUISED = re.compile(rf"[{_SUBSTITUTES}]|([^\W\d_])\1")
 _DOTTED = re.compile(r"\w(?:[.\-_*]\w){2,}")
-_SPACED = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)\S(?:\s{1,3}\S){3,}(?!\S)")
+_SIGN_FIRST = re.compile(rf"[{_SUBSTITUTES}]+(?=[^\W\d_])")
 
 
 def _code(letter: str) -> int:
@@ -108,6 +112,14 @@ def plain_word(token: str, model: np.ndarray) -> str:
     return restore(word, model) if _DISGUISED.search(word) and not word.isdigit() else word
 
 
+def readings(token: str, model: np.ndarray) -> list[str]:
+    """The plain word of a token and, if a sign stands before it, the word that starts with the letter meant by the sign."""
+    words = [plain_word(token, model)]
+    if _SIGN_FIRST.match(token):
+        words.append(restore(re.sub(r"[^\w@€£]+$", "", token), model))
+    return words
+
+
 def signs(word: str) -> list[str]:
     """What a word is judged by: itself and its beginnings."""
     return [f"{word}.", *(word[:n] for n in PREFIXES if len(word) >= n)] if len(word) > 2 else []
@@ -116,7 +128,12 @@ def signs(word: str) -> list[str]:
 def tokens(text: str) -> list[str]:
     """Lower-case tokens; letters spelt apart are also given as one token."""
     text = text.lower()
-    return text.split() + [m[0].replace(" ", "") for m in _SPACED.finditer(text)]
+    return text.split() + spelt_apart(text)
+
+
+def spelt_apart(text: str) -> list[str]:
+    """Runs of single letters, each as one token."""
+    return ["".join(m[0].split()) for m in _SPACED.finditer(text)]
 
 
 class _Cache(dict):
@@ -164,10 +181,24 @@ def learn_signs(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
 
 
 def _scorer(weights: dict[str, float], model: np.ndarray) -> Callable:
+    whole = {s[:-1]: w for s, w in weights.items() if s.endswith(".")}
+
+    def weight(token: str) -> float:
+        return max((weights.get(s, 0.0) for word in readings(token, model) for s in signs(word)), default=0.0)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        odds = _Cache(lambda t: math.log1p(-max((weights.get(s, 0.0) for s in signs(plain_word(t, model))), default=0.0)))
+        odds = _Cache(lambda t: math.log1p(-weight(t)))
         for b in slices(batches, "text"):
-            found = [1 - (1 - NO_SIGN_SCORE) * math.exp(sum(map(odds.__getitem__, set(tokens(text or ""))))) for text in b.column("text").to_pylist()]
+            found = []
+            for text in b.column("text").to_pylist():
+                text = (text or "").lower()
+                apart = text.split()
+                total = sum(map(odds.__getitem__, set(apart)))
+                for run in set(spelt_apart(text)):
+                    total += min(odds[run[k:]] for k in range(len(run)))
+                for word in whole.keys() & set(map(str.__add__, apart, apart[1:])):
+                    total += math.log1p(-whole[word])
+                found.append(1 - (1 - NO_SIGN_SCORE) * math.exp(total))
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.float64())], names=["doc_id", "score"])
 
     return score

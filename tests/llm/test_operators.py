@@ -158,6 +158,16 @@ def test_toxicity_sees_through_disguise(spark, odd_texts):
     assert plain_word("r1v3r", letter_model(docs)) == "river"
 
 
+def test_toxicity_sees_spacing_doubling_and_signs(spark):
+    # "grumblefitz" and "ignorfool" are invented insults, disguised for the test.
+    rng = random.Random(11)
+    data = [(i, prose(rng, 40) + (f" grumblefitz {prose(rng, 1)} ignorfool " if i % 5 == 0 else " ") + prose(rng, 10), "en", "s", None, "") for i in range(200)]
+    disguised = ["a g r u m b l e f i t z man", "y o u g r u m b l e f i t z", "g  r  u  m  b  l  e  f  i  t  z", "grumble fitz", "gruumblefitz", "!gnorfool", "(river) stone!", "a b c d e"]
+    docs = spark.createDataFrame(data + [(500 + i, f"{prose(rng, 20)} {t}", "", "", None, "") for i, t in enumerate(disguised)], DOCS)
+    got = rows(score_toxicity(docs, spark.createDataFrame([(i, int(i % 5 == 0)) for i, *_ in data], "doc_id long, toxic int")))
+    assert [got[500 + i]["predicted"] for i in range(len(disguised))] == [1] * 6 + [0] * 2
+
+
 def test_languages_on_held_out_texts(spark, odd_texts):
     rng = random.Random(6)
     speak = {"aa": "lorem ipsum dolor amet".split(), "bb": "kvick brun hoppar över".split()}
