@@ -35,7 +35,11 @@ _LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)])
 def grams(text: str | None) -> np.ndarray:
     """Codes of all one- to three-letter runs of a text in lower case; the white space around a word counts as a letter."""
     codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _LETTERS[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+    letter = _LETTERS[np.minimum(codes, 0xFFFF)]
+    beyond = codes > 0xFFFF
+    if beyond.any():
+        found, place = np.unique(codes[beyond], return_inverse=True)
+        letter[beyond] = np.array([chr(c).isalpha() for c in found])[place]
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     keep[0] = True

@@ -178,6 +178,12 @@ def test_languages_on_held_out_texts(spark, odd_texts):
     assert [got[i]["lang_pred"] for i in range(3)] == ["und"] * 3 and 0 <= got[8]["score"] <= 1
 
 
+def test_only_letters_beyond_the_basic_plane_count_for_a_language(spark):
+    profiles = learn_profiles(spark.createDataFrame([(1, "lorem ipsum", "aa", "s", None, "")], DOCS))
+    got = rows(identify_languages(spark.createDataFrame([(1, "😀 😀🎉", "", "", None, ""), (2, "𐐀𐐁", "", "", None, "")], DOCS), profiles))
+    assert (got[1]["lang_pred"], got[1]["score"], got[2]["lang_pred"]) == ("und", 0.0, "aa")
+
+
 def test_token_files_hold_the_ids_of_the_library(spark, odd_texts, tmp_path):
     model = TOKENIZERS / "byte_bpe_50k.json"
     write_token_files(spark.createDataFrame(odd_texts, DOCS), str(tmp_path / "ids"), model.read_text())
