@@ -9,8 +9,10 @@ as they are.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -80,3 +82,16 @@ class ChunkEncoder:
         odd = [k for k, ids in enumerate(found) if None in ids]
         whole = dict(zip(odd, self._whole([texts[k] for k in odd])))
         return [whole[k] if k in whole else first + b"".join(ids) for k, (first, ids) in enumerate(zip(start, found))]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str, mark: str, most_words: int = 500_000) -> ChunkEncoder:
+    """An encoder for a byte-level vocabulary, kept between the tasks of a worker with the words it has seen.
+
+    Its ids are those of a plain call of the library, which reads the name of a
+    special token in a text as that token.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    named = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    return ChunkEncoder(tokenizer, mark, marks_first=False, odd=re.compile("|".join([_LOOSE_SPACE.pattern, *named])), most_words=most_words)

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.llm.language_profiles import identify_languages, learn_profiles
+from careflow.llm.middle_gaps import move_middles, restore
 from careflow.llm.mixture import mix_documents
 from careflow.llm.near_copies import near_copy_groups
 from careflow.llm.near_vectors import near_vector_groups
 from careflow.llm.page_templates import extract_main_text
 from careflow.llm.quality_outliers import quality_verdicts
 from careflow.llm.sentence_pieces import encode_pieces
+from careflow.llm.sequence_packing import pack_documents
 from careflow.llm.token_files import describe_token_files, write_token_files
 from careflow.llm.toxicity import score_toxicity
 from careflow.session import scratch_path
@@ -92,3 +94,17 @@ def pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> D
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every document's tokens in sequences of 1,024."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json", tokenizers).read_text())
+
+
+def gap_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with checksums of the output and of the text restored from it."""
+    moved = move_middles(_table(spark, folder, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
