@@ -217,3 +217,18 @@ def count_unique(df: DataFrame, c: str, name: str = "n") -> DataFrame:
 def except_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` that do not occur in ``b`` (NULLs compare equal)."""
     return a.subtract(b)
+
+
+def as_of_join(events: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
+    """Each event with ``state``, the latest row of ``states`` for its key up to and including its day.
+
+    ``state`` is NULL if there is none, and a struct of the columns of
+    ``states`` otherwise.  Both sides pass through one ordered window per key,
+    so no pairs are made; ``states`` should have one row per key and day.
+    """
+    kept = [c for c in events.columns if c not in (key, day)]
+    known = states.select(key, day, F.lit(0).alias("_turn"), F.struct(*[c for c in states.columns if c != key]).alias("_state"))
+    asked = events.select(key, day, F.lit(1).alias("_turn"), F.struct(F.lit(True).alias("_asked"), *kept).alias("_event"))
+    so_far = Window.partitionBy(key).orderBy(day, "_turn").rowsBetween(Window.unboundedPreceding, 0)
+    stream = known.unionByName(asked, allowMissingColumns=True).withColumn("state", F.last("_state", ignorenulls=True).over(so_far))
+    return stream.where("_event IS NOT NULL").select(key, day, *[F.col(f"_event.{c}").alias(c) for c in kept], "state")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.config import CODES, CascadeProfile, Codes
@@ -47,16 +47,20 @@ def cohort_with_visits(reg: Registry, profile: CascadeProfile = CascadeProfile()
     return demographics(p, elapsed_age("birthdate", profile.as_of), profile.route_msm_label, profile.codes)
 
 
+def stage_flags(treated: Column) -> dict[str, Column]:
+    """The stage flags of a patient with ``last_vdate`` and ``vl_date``."""
+    return {
+        "in_care": F.when(F.col("last_vdate").isNotNull(), F.lit("Incare")).otherwise(F.lit("NotIncare")),
+        "on_art": F.when(treated, F.lit("ART")).otherwise(F.lit("NotART")),
+        "vl_done": F.when(F.col("vl_date").isNotNull(), F.lit("VLDone")).otherwise(F.lit("NonVL")),
+    }
+
+
 def _with_stages(reg: Registry, profile: CascadeProfile, cohort: DataFrame) -> DataFrame:
     """Every cohort column plus the latest viral load of the year and the three stage flags."""
     vl = facts.latest_vl_in_year(reg, profile).select("id", "vl_date", "vl_result", "und1000", "und200")
     art = facts.on_treatment_cascade(reg, profile).withColumn("_art", F.lit(True))
-    t = cohort.join(vl, "id", "left").join(art, "id", "left")
-    return t.withColumns({
-        "in_care": F.when(F.col("last_vdate").isNotNull(), F.lit("Incare")).otherwise(F.lit("NotIncare")),
-        "on_art": F.when(F.col("_art"), F.lit("ART")).otherwise(F.lit("NotART")),
-        "vl_done": F.when(F.col("vl_date").isNotNull(), F.lit("VLDone")).otherwise(F.lit("NonVL")),
-    })
+    return cohort.join(vl, "id", "left").join(art, "id", "left").withColumns(stage_flags(F.col("_art")))
 
 
 def staged_cohort(reg: Registry, profile: CascadeProfile = CascadeProfile(), cohort: DataFrame | None = None) -> DataFrame:

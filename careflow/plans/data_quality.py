@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.config import CODES, VIRAL_LOAD_NOT_DETECTED, AnnualProfile, Codes
@@ -13,7 +13,7 @@ from careflow.functions.expressions import ColumnOrName, in_year, trimmed, whole
 from careflow.operators import facts
 from careflow.operators.components import components
 from careflow.operators.extracts import registered_patients
-from careflow.sources.loaders import exclusion_list_load
+from careflow.sources.loaders import exclusion_list_load, roster_load
 from careflow.sources.registry import Registry
 
 CHECKS = {
@@ -135,3 +135,59 @@ def viral_load_text(reg: Registry, codes: Codes = CODES, not_detected: Sequence[
     rows = rows.select("*", reading.alias("reading"), value.alias("value"))
     under = (F.col("value") < 1000) | ((F.col("reading") == "below") & (F.col("value") == 1000))
     return rows.withColumn("und1000", F.when(under, "Und1000").when((F.col("reading") == "number") & (F.col("value") >= 1000), "NonUndVL"))
+
+
+def _digits_around(digits: Column, at: Column, left_out: int, instead: Column | None = None) -> Column:
+    """``digits`` without ``left_out`` of them from position ``at`` (from 1), or with ``instead`` in their place."""
+    parts = [F.substring(digits, F.lit(1), at - 1), *([] if instead is None else [instead]), F.substring(digits, at + left_out, F.length(digits))]
+    return F.concat(*parts)
+
+
+def _at_each(digits: Column, last: Column, text: Callable[[Column], Column]) -> Column:
+    """``text`` for every position from 1 to ``last``; none if that is 0."""
+    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), text)).otherwise(F.array().cast("array<string>"))
+
+
+def one_slip_apart(typed: DataFrame, meant: DataFrame) -> DataFrame:
+    """Pairs of numbers (``typed``, ``meant``) that one slip of the hand explains, with the ``slip``.
+
+    Both frames have a column ``id``.  Numbers are compared as digits: one is
+    replaced, left out or added, or two neighbours are swapped.  Each number is
+    filed under the texts that a slip of a kind leaves of it, so pairs meet by
+    equality and numbers without a near one meet nobody.
+    """
+
+    def filed(ids: DataFrame, name: str, forms: Callable[[Column], dict[str, Column]]) -> DataFrame:
+        d = F.col("id").cast("string")
+        kinds = F.array(*[F.struct(F.lit(slip).alias("slip"), texts.alias("texts")) for slip, texts in forms(d).items()])
+        rows = ids.where("id >= 0").select(F.col("id").alias(name), F.inline(kinds))
+        return rows.select(name, "slip", F.explode("texts").alias("text")).distinct()
+
+    def one_masked(d: Column) -> Column:
+        return _at_each(d, F.length(d), lambda i: _digits_around(d, i, 1, F.lit("?")))
+
+    def one_less(d: Column) -> Column:
+        return _at_each(d, F.length(d), lambda i: _digits_around(d, i, 1))
+
+    def two_swapped(d: Column) -> Column:
+        return _at_each(d, F.length(d) - 1, lambda i: _digits_around(d, i, 2, F.reverse(F.substring(d, i, F.lit(2)))))
+
+    wrong = filed(typed, "typed", lambda d: {"replaced": one_masked(d), "left_out": F.array(d), "added": one_less(d), "swapped": two_swapped(d)})
+    right = filed(meant, "meant", lambda d: {"replaced": one_masked(d), "left_out": one_less(d), "added": F.array(d), "swapped": F.array(d)})
+    return wrong.join(right, ["slip", "text"]).where("typed <> meant").select("typed", "meant", "slip").distinct()
+
+
+def roster_corrections(reg: Registry, profile: AnnualProfile = AnnualProfile()) -> DataFrame:
+    """Likely typing errors in the treatment roster: each wrong number with the patients it may stand for.
+
+    A number is wrong if nobody with it was dispensed anything in the year; it
+    may stand for a patient on treatment whom the roster lacks.  ``candidates``
+    counts these patients; with one, the correction is likely.
+    """
+    roster = roster_load(reg).select("id")
+    served = reg.arvpatient.where(in_year("arvgetdate", profile.year)).select("patientid").distinct()
+    served = served.join(registered_patients(reg).select("patientid", F.col("regnum").alias("id")), "patientid")
+    missing = facts.on_treatment_annual(reg, profile).join(roster, "id", "left_anti")
+    pairs = one_slip_apart(roster.join(served, "id", "left_anti"), missing)
+    of_number = Window.partitionBy("typed")
+    return pairs.select(F.col("typed").alias("roster_id"), F.col("meant").alias("id"), "slip", F.count(F.lit(1)).over(of_number).alias("candidates"))

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.config import CODES, CascadeProfile, Codes
-from careflow.functions.expressions import by_year, not_in_set
+from careflow.functions.expressions import by_year, in_set, not_in_set
 from careflow.functions.recodes import cd4_class, supply_days
 from careflow.operators import facts
 from careflow.operators.cohorts import exclusion_ids, living_cohort_cascade
 from careflow.operators.extracts import registered_patients
+from careflow.operators.relational import as_of_join
 from careflow.plans.cascade import doctor_names
 from careflow.sources.registry import Registry
 
@@ -157,3 +158,38 @@ def survival_after_diagnosis(reg: Registry, until: dt.date = dt.date(2023, 12, 3
     per_day = per_day.withColumn("at_risk", F.sum("n").over(group.orderBy(F.desc("t")))).where("deaths > 0")
     survival = F.product(1 - F.col("deaths") / F.col("at_risk")).over(group.orderBy("t"))
     return per_day.select("cd4_200", "t", "at_risk", "deaths", survival.alias("survival"))
+
+
+def suppression_by_regimen(reg: Registry, profile: CascadeProfile = CascadeProfile(), longest_supply: int = 180) -> DataFrame:
+    """Viral loads per year and per regimen the patient was taking on the day of the test.
+
+    The latest dispensing day up to the test decides.  The patient counts as
+    untreated (``cid`` NULL) without one, if it lies more than
+    ``longest_supply`` days back, or if treatment was stopped on it.  Results
+    of one patient and day are one test with the highest value; the regimen of
+    a day is the lowest code dispensed on it.
+    """
+    codes = profile.codes
+    labs = reg.lab_visits((codes.viral_load,)).where("startdate IS NOT NULL AND result_num IS NOT NULL")
+    labs = labs.join(reg.code_list("investigation", "investigationid"), "investigationid", "left_semi")
+    tests = labs.groupBy("patientid", F.col("startdate").alias("day")).agg(F.max("result_num").alias("result"))
+    tests = tests.join(_ids(reg), "patientid").groupBy("id", "day").agg(F.max("result").alias("result"))
+
+    regimens = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"))
+    given = reg.arvpatient.where("arvgetdate IS NOT NULL").join(regimens, "arvcombinationid", "left_semi")
+    given = given.groupBy("patientid", F.col("arvgetdate").alias("day")).agg(
+        F.min("arvcombinationid").alias("cid"), F.max(in_set("arvstatusid", profile.stop_codes)).alias("stopped")
+    )
+    given = given.join(_ids(reg), "patientid").groupBy("id", "day").agg(F.min("cid").alias("cid"), F.max("stopped").alias("stopped"))
+
+    treated = ~F.col("state.stopped") & (F.datediff("day", "state.day") <= longest_supply)
+    taken = as_of_join(tests, given, "id", "day").select("id", F.year("day").cast("int").alias("year"), F.when(treated, F.col("state.cid")).alias("cid"), "result")
+    # Per patient first, so that counting patients needs no second shuffle of all tests.
+    per_id = taken.groupBy("id", "year", "cid").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("result") < 1000).alias("u1000"), F.count_if(F.col("result") < 200).alias("u200")
+    )
+    counts = per_id.groupBy("year", "cid").agg(
+        F.sum("n").alias("n_tests"), F.count(F.lit(1)).alias("n_patients"), F.sum("u1000").alias("und1000"), F.sum("u200").alias("und200")
+    )
+    labels = reg.code_list("codebook", F.col("codeid").alias("cid"), F.col("code").alias("comb"))
+    return counts.join(labels, "cid", "left").select("year", "cid", "comb", "n_tests", "n_patients", "und1000", "und200")

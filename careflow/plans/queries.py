@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, extracts, facts
 from careflow.operators.summaries import with_cells
-from careflow.plans import activity, annual, cascade, data_quality, followup, legacy, reports, screening
+from careflow.plans import activity, annual, cascade, data_quality, followup, legacy, refresh, reports, screening
 from careflow.operators.relational import count_by, restrict_to
 from careflow.session import materialize, scratch_path
 from careflow.sources import loaders, upsert
@@ -546,3 +546,16 @@ def lab_result_upsert(spark: SparkSession, path: str) -> DataFrame:
 def registry_upsert(spark: SparkSession, path: str) -> DataFrame:
     reg = _reg(spark, path)
     return upsert.upsert_registry(spark, reg.patient, reg.visit, scratch_path(spark, "registry"))
+
+
+def suppression_by_regimen(spark: SparkSession, path: str) -> DataFrame:
+    return followup.suppression_by_regimen(_reg(spark, path), CASCADE)
+
+
+def roster_corrections(spark: SparkSession, path: str) -> DataFrame:
+    return data_quality.roster_corrections(_reg(spark, path), ANNUAL)
+
+
+def cascade_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Applies the entries of the following year month by month and logs how each moved the cascade."""
+    return refresh.refresh_by_month(_reg(spark, path), scratch_path(spark, "cascade-refresh"), CASCADE).log()

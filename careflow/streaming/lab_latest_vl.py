@@ -8,17 +8,14 @@ same entries, whatever order or repetition they arrived in.  There is no
 watermark: entries recorded long after their sample date still update the
 result; the state holds one small row per patient.
 
-Each micro-batch writes its updated rows to ``{sink}/epoch=<id>``, replacing
-that folder if the batch is re-run after a failure, and the checkpoint
-records which batches are done, so a restart neither loses nor repeats
-entries.  ``read_latest_vl`` folds the epochs into the current table.
+``epochs.write_epochs`` stores the updates; ``read_latest_vl`` folds the epochs
+into the current table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from careflow.config import CODES, Codes
 from careflow.functions.expressions import last_order_key
@@ -36,20 +33,6 @@ def latest_vl_updates(lab_entries: DataFrame, visit: DataFrame, patient: DataFra
     return joined.groupBy("id").agg(F.max(key).alias("k"))
 
 
-def start_latest_vl(
-    updates: DataFrame, sink: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
-) -> StreamingQuery:
-    """Run the aggregate in update mode, writing each epoch's changed rows to the sink."""
-    base = sink.rstrip("/")
-
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/epoch={epoch_id}")
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_epoch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
 def read_latest_vl(spark: SparkSession, sink: str) -> DataFrame:
     """Current latest viral load per patient from the written epochs."""
     epochs = spark.read.parquet(sink)

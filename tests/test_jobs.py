@@ -15,6 +15,7 @@ from careflow.sources.loaders import registry_load
 from careflow.sources.registry import Registry
 from careflow.sources.upsert import lab_result_store, patient_store, upsert_lab_results, upsert_registry
 from careflow.streaming import december_on_treatment, lab_latest_vl
+from careflow.streaming.epochs import write_epochs
 
 
 def fresh_dir() -> str:
@@ -102,7 +103,7 @@ def test_streams_match_batch_and_resume(spark, sf001):
     labs.where(F.col("regdate") >= F.lit("2023-06-01").cast("timestamp_ntz")).write.parquet(f"{run}/labs/a2")
     labs.where(F.col("regdate") >= F.lit("2024-01-01").cast("timestamp_ntz")).write.parquet(f"{run}/labs/a3_repeat")
     stream = spark.readStream.schema(labs.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/labs/*")
-    q = lab_latest_vl.start_latest_vl(lab_latest_vl.latest_vl_updates(stream, reg.visit, reg.patient), f"{run}/vl", f"{run}/ck_vl")
+    q = write_epochs(lab_latest_vl.latest_vl_updates(stream, reg.visit, reg.patient), f"{run}/vl", f"{run}/ck_vl")
     q.awaitTermination()
     assert same(lab_latest_vl.read_latest_vl(spark, f"{run}/vl"), queries.latest_vl(spark, sf001))
 
