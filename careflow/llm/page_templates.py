@@ -8,10 +8,11 @@ another way does not change what is deduced for the rest.
 
 The slot an article is filled into is the innermost element of these classes
 that occurs once on a page and still holds nearly all text beside repeated
-parts, such as teasers.  A text block is part of the template, not of the
-article, if an element has the same occurrences or if nearly all pages with its
-place hold it.  Text that makes up most of its pages comes from copies of a page
-and stays.  An article or main element narrows a slot down if it holds most of
+parts, such as teasers.  A text block is template text if an element has the same
+occurrences or if nearly all pages with its place hold it.  It is left out where
+it frames the article; between parts of the article, as a recurring heading does,
+it stays.  Text that makes up most of its pages comes from copies of a page and
+stays as well.  An article or main element narrows a slot down if it holds most of
 the slot's text.
 
 An occurrence vector is kept as the sum of one hash for each page, so a host
@@ -251,13 +252,19 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     )
 
 
+def _without_frame(blocks: list[Block], shared: frozenset[int]) -> list[Block]:
+    """The blocks from the first to the last that is no template text; what recurs between them, such as a heading, belongs to the article."""
+    own = [k for k, x in enumerate(blocks) if _text_key(x) not in shared]
+    return blocks[own[0] : own[-1] + 1] if own else []
+
+
 def main_text(page: str, slots: Sequence[int] | None, shared: frozenset[int]) -> str:
-    """The text blocks in the innermost of the template's slots that a page has, without those of the template."""
+    """The text blocks in the innermost of the template's slots that a page has, without template text around them."""
     blocks, elements = read_page(page)
     there = {_path_hash(path) for path, _ in elements} if slots else ()
     slot = next((s for s in slots or () if s in there), None)
-    inner = [x for x in blocks if (slot is None or slot in x.inside) and _text_key(x) not in shared]
-    content = [x for x in inner if x.content]
+    inner = _without_frame([x for x in blocks if slot is None or slot in x.inside], shared)
+    content = _without_frame([x for x in inner if x.content], shared)
     if 2 * sum(len(x.text) for x in content) > sum(len(x.text) for x in inner):
         inner = content
     return "\n".join(x.text for x in inner)

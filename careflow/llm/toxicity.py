@@ -15,7 +15,8 @@ their id; different contexts are asked for so that copies of one toxic text
 don't make its rare words suspicious.  The learnt list is bounded by that sample.
 
 Odd input: null and empty texts get the score of a text without any toxic
-word; without toxic labels every text gets that score; null labels are ignored.
+word; of a very long word or run of single letters, every start is read but no
+more letters from it than learnt words have; repeated rows count once; without toxic labels every text gets that score; null labels are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,10 @@ STANDS_FOR = {
 _SWAP, _DROP = -1.0, -0.5
 _CODES, _OTHER = 28, 27
 _KNOWN_WORDS = 100_000
+# Characters of a word that are read: more than any learnt beginning or word has.
+_READ = 64
+# Pairs of word and context that become rows at once.
+_PAIRS = 50_000
 
 _SUBSTITUTES = "".join(map(re.escape, STANDS_FOR))
 _EDGES = re.compile(r"^[^\w@$€£|]+|[^\w@€£]+$")
@@ -109,14 +115,14 @@ def plain_word(token: str, model: np.ndarray) -> str:
     word = _EDGES.sub("", token)
     if _DOTTED.fullmatch(word):
         word = re.sub(r"[.\-_*]", "", word)
-    return restore(word, model) if _DISGUISED.search(word) and not word.isdigit() else word
+    return restore(word[:_READ], model) if _DISGUISED.search(word) and not word.isdigit() else word
 
 
 def readings(token: str, model: np.ndarray) -> list[str]:
     """The plain word of a token and, if a sign stands before it, the word that starts with the letter meant by the sign."""
     words = [plain_word(token, model)]
     if _SIGN_FIRST.match(token):
-        words.append(restore(re.sub(r"[^\w@€£]+$", "", token), model))
+        words.append(restore(re.sub(r"[^\w@€£]+$", "", token)[:_READ], model))
     return words
 
 
@@ -153,16 +159,20 @@ def _contexts(model: np.ndarray, wanted: set[str] | None) -> Callable:
     """Signs (all, or the wanted ones) with the word before them, once for each partition."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Cache(lambda t: (word := plain_word(t, model), [s for s in signs(word) if wanted is None or s in wanted]))
+        known = _Cache(lambda t: (word := plain_word(t, model), any(wanted is None or s in wanted for s in signs(word))))
         for b in slices(batches, "text"):
-            found = set()
+            pairs = set()
             for text in b.column("text").to_pylist():
                 before = ""
                 for token in tokens(text or ""):
-                    word, own = known[token]
-                    found.update((s, before) for s in own)
+                    word, counts = known[token]
+                    if counts:
+                        pairs.add((word, before))
                     before = word
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], names=["sign", "context"])
+            rest = iter(pairs)
+            while some := list(islice(rest, _PAIRS)):
+                found = [(s, before) for word, before in some for s in signs(word) if wanted is None or s in wanted]
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], names=["sign", "context"])
 
     return contexts
 
@@ -171,7 +181,8 @@ def learn_signs(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     """Signs of toxic texts with the share of toxic among the contexts they occur in, from ``labelled`` (text, toxic)."""
 
     def counted(toxic: int, wanted: set[str] | None) -> dict[str, int]:
-        found = labelled.where(F.col("toxic") == toxic).select("text").mapInArrow(_contexts(model, wanted), "sign string, context string").distinct()
+        found = labelled.where(F.col("toxic") == toxic).select("text").mapInArrow(_contexts(model, wanted), "sign string, context string")
+        found = found.select("sign", F.xxhash64("context").alias("context")).distinct()
         return dict(found.groupBy("sign").count().where(F.col("count") >= (MIN_CONTEXTS if toxic else 1)).toLocalIterator())
 
     toxic = counted(1, None)
@@ -195,7 +206,7 @@ def _scorer(weights: dict[str, float], model: np.ndarray) -> Callable:
                 apart = text.split()
                 total = sum(map(odds.__getitem__, set(apart)))
                 for run in set(spelt_apart(text)):
-                    total += min(odds[run[k:]] for k in range(len(run)))
+                    total += min(odds[run[k : k + _READ]] for k in range(len(run)))
                 for word in whole.keys() & set(map(str.__add__, apart, apart[1:])):
                     total += math.log1p(-whole[word])
                 found.append(1 - (1 - NO_SIGN_SCORE) * math.exp(total))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from pathlib import Path
 
@@ -189,7 +190,6 @@ def test_token_files_hold_the_ids_of_the_library(spark, odd_texts, tmp_path):
     write_token_files(spark.createDataFrame(odd_texts, DOCS), str(tmp_path / "ids"), model.read_text())
     got = rows(describe_token_files(spark.read.orc(str(tmp_path / "ids"))))
     plain, start = Tokenizer.from_file(str(model)), 0
-    plain.encode_special_tokens = True
     for i, text, *_ in odd_texts:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         assert (got[i]["start"], got[i]["n_tokens"], got[i]["ids_crc32"]) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
@@ -238,6 +238,20 @@ def test_main_text_comes_from_the_template_not_from_teaser_articles(spark):
     assert {i: r["text"] for i, r in got.items()} == {i: f"Title {i}\nStory {i} {'long text ' * 30}".strip() for i, *_ in pages}
 
 
+@pytest.mark.parametrize("others", [0, 400])
+def test_headings_that_recur_inside_articles_stay_however_large_the_host(spark, others):
+    # Invented recipes: each has the same headings between its own parts, and fixed lines around it.
+    def page(i: int) -> str:
+        parts = f"<h1>Dish {i}</h1><h2>Ingredients</h2><p>{'flour and water ' * 20}{i}</p><h2>Method</h2><p>{'stir it well ' * 20}{i}</p>"
+        return f"<body><p>Our kitchen</p><article>{parts}</article><p>Printed on paper</p></body>"
+
+    pages = [(i, "http://h.example/x", page(i)) for i in range(14)]
+    pages += [(100 + i, "http://h.example/y", f"<body><section><p>Other page {i} {'of the host ' * 9}</p></section></body>") for i in range(others)]
+    got = rows(extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    for i in range(14):
+        assert got[i]["text"] == f"Dish {i}\nIngredients\n{'flour and water ' * 20}{i}\nMethod\n{'stir it well ' * 20}{i}"
+
+
 def test_main_text_with_odd_pages_on_the_host(spark):
     # Invented pages; one is null, one empty, one an error page, and one lacks the fixed line.
     def page(i: int, line: str = "<p>All rights kept</p>") -> str:
@@ -251,6 +265,17 @@ def test_main_text_with_odd_pages_on_the_host(spark):
     assert {i: r["text"] for i, r in got.items()} == {i: story[i] for i in (*range(20), 53)} | {50: "", 51: "", 52: "Not found"} | {i: story[99] for i in range(60, 72)}
 
 
+def test_long_runs_and_long_words_are_scored_in_time(spark):
+    # Made up for this test: spaced digits, a word full of signs, and an insult spelt apart at the end of a long run.
+    labelled = [(i, f"you {WORDS[i % 16]} grumblefink" if i < 16 else f"{WORDS[i % 16]} you are a fine neighbour", int(i < 16)) for i in range(48)]
+    texts = ["4 " * 250_000, "a" + "*" * 10_000 + "b", "x " * 3_000 + " ".join("grumblefink"), "a quiet garden"]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in labelled] + [(100 + k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    start = time.monotonic()
+    got = rows(score_toxicity(docs, spark.createDataFrame([(i, x) for i, _, x in labelled], "doc_id long, toxic int")))
+    assert time.monotonic() - start < 60
+    assert [got[100 + k]["predicted"] for k in range(4)] == [0, 0, 1, 0]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
