@@ -47,11 +47,11 @@ STANDS_FOR = {
 # Cost, as a log probability, of reading a character as another letter and of dropping a repeated one.
 _SWAP, _DROP = -1.0, -0.5
 _CODES, _OTHER = 28, 27
-_KNOWN_WORDS = 100_000
+_KNOWN_WORDS = 50_000
 # Characters of a word that are read: more than any learnt beginning or word has.
 _READ = 64
 # Pairs of word and context that become rows at once.
-_PAIRS = 50_000
+_PAIRS = 10_000
 
 _SUBSTITUTES = "".join(map(re.escape, STANDS_FOR))
 _EDGES = re.compile(r"^[^\w@$€£|]+|[^\w@€£]+$")
