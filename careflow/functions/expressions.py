@@ -135,5 +135,6 @@ def format_count_pct(n: ColumnOrName, pct: ColumnOrName, digits: int = 0) -> Col
 
 
 def format_mean_sd(mean: ColumnOrName, sd: ColumnOrName, digits: int = 1) -> Column:
-    """Text cell ``mean (sd)``."""
-    return F.format_string(f"%.{digits}f (%.{digits}f)", col(mean), col(sd))
+    """Text cell ``mean (sd)``; only the mean when there is no deviation, as for a single value."""
+    alone = F.format_string(f"%.{digits}f", col(mean))
+    return F.when(col(sd).isNull(), alone).otherwise(F.concat(alone, F.format_string(f" (%.{digits}f)", col(sd))))

@@ -73,9 +73,11 @@ class KeyedStore:
             record = self.spark.range(1).select(F.lit(number).alias("run"), F.lit(folder).alias("folder"), F.lit(seen.get["last"]).alias("last_batch"))
             record.write.mode("append").parquet(self._records)
 
-    def table(self) -> DataFrame:
-        """The stored table: the winning row per key across finished runs."""
+    def table(self, like: DataFrame | None = None) -> DataFrame:
+        """The stored table: the winning row per key across finished runs; before the first row, an empty table like ``like``."""
         folders = [folder for _, folder, _ in self.runs()]
+        if not folders and like is not None:
+            return like.limit(0)
         if not folders:
             raise FileNotFoundError(f"nothing stored under {self.path}")
         first, *others = (self.spark.read.parquet(f) for f in folders)
@@ -97,7 +99,7 @@ def upsert_lab_results(spark: SparkSession, visitstandard: DataFrame, path: str)
     """Merge lab entries into the store; returns the stored table."""
     store = lab_result_store(spark, path)
     store.apply(visitstandard.select(*LAB_RESULT_COLUMNS), "regdate")
-    return store.table().select(*LAB_RESULT_COLUMNS)
+    return store.table(like=visitstandard).select(*LAB_RESULT_COLUMNS)
 
 
 VISIT_COLUMNS = (
@@ -115,7 +117,7 @@ def upsert_registry(spark: SparkSession, patient: DataFrame, visit: DataFrame, p
     patient_store(spark, path).apply(patient.where(F.col("patientid").isNotNull()))
     visits = KeyedStore(spark, f"{path.rstrip('/')}/visit", ("visitid",), ("createdate",))
     visits.apply(visit.where(F.col("visitid").isNotNull()).select(*VISIT_COLUMNS), "createdate")
-    return visits.table().select(*VISIT_COLUMNS)
+    return visits.table(like=visit).select(*VISIT_COLUMNS)
 
 
 def patient_store(spark: SparkSession, path: str) -> KeyedStore:

@@ -9,9 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from careflow.functions.expressions import format_mean_sd
 from careflow.operators.relational import as_of_join
 from careflow.plans import cascade, refresh
 from careflow.plans.data_quality import one_slip_apart
+from careflow.sources.upsert import upsert_lab_results, upsert_registry
 from careflow.streaming import medication_gaps
 from careflow.streaming.epochs import write_epochs
 from tests.registry_rows import make_registry
@@ -147,3 +149,19 @@ def test_late_refill_withdraws_an_alert_and_a_restart_repeats_none(spark):
         (102, D(2023, 1, 31), D(2023, 2, 28), None), (102, D(2023, 5, 31), D(2023, 6, 28), None),
         (103, D(2023, 1, 31), D(2023, 2, 28), None),
     }
+
+
+# --- upserts without rows ------------------------------------------------------------------
+
+
+def test_upserts_of_empty_sources_give_empty_typed_tables(spark):
+    reg = make_registry(spark)
+    labs = upsert_lab_results(spark, reg.visitstandard, fresh_dir())
+    visits = upsert_registry(spark, reg.patient, reg.visit, fresh_dir())
+    assert labs.isEmpty() and dict(labs.dtypes) == dict(reg.visitstandard.dtypes)
+    assert visits.isEmpty() and dict(visits.dtypes) == dict(reg.visit.dtypes)
+
+
+def test_a_single_value_has_a_cell_without_deviation(spark):
+    cells = spark.createDataFrame([(12.0, None), (3.25, 1.5)], "mean double, sd double").select(format_mean_sd("mean", "sd").alias("c"))
+    assert [r.c for r in cells.collect()] == ["12.0", "3.3 (1.5)"]
