@@ -13,7 +13,6 @@ extract changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -26,10 +25,12 @@ from careflow.functions.expressions import last_order_key, null_or
 from careflow.functions.recodes import vl_under
 from careflow.operators import facts
 from careflow.plans.cascade import CASCADE_COLUMNS, cohort_with_visits, stage_flags
+from careflow.session import scratch_path
 from careflow.sources.registry import Registry
 
 # When a row of each event table was entered.
 ENTERED = {"visit": "createdate", "visitstandard": "regdate", "arvpatient": "createdate"}
+LAST_EXTRACT = 13
 
 
 @dataclass
@@ -132,25 +133,32 @@ class CascadeStore:
         return extracts.join(counts, "extract", "left").fillna(0)
 
 
-def _entered_between(reg: Registry, start: dt.date | None, end: dt.date | None) -> Registry:
-    """The registry with only the event rows entered from ``start`` to before ``end``; without a start, undated entries too."""
-    for table, column in ENTERED.items():
-        rows, entry = reg.table(table), F.col(column)
-        if start is not None:
-            rows = rows.where(entry >= F.lit(start))
-        if end is not None:
-            rows = rows.where(entry < F.lit(end) if start is not None else null_or(column, entry < F.lit(end)))
-        reg = reg.with_table(table, rows)
+def _dealt_by_extract(reg: Registry, table: str, year: int) -> DataFrame:
+    """An event table stored once in partitions by extract, so that each extract reads only its own rows.
+
+    Extract 0 has what was entered by the end of ``year`` or without a date, 1 to
+    12 what each month of the next year brought, 13 the rest.
+    """
+    rows, entry = reg.table(table), F.col(ENTERED[table])
+    number = F.when(F.year(entry) <= year, 0).when(F.year(entry) == year + 1, F.month(entry)).when(entry.isNull(), 0).otherwise(LAST_EXTRACT)
+    dealt, path = rows.withColumn("extract", number), scratch_path(reg.spark, f"{table}-by-extract")
+    dealt.write.partitionBy("extract").parquet(path)
+    return reg.spark.read.schema(dealt.schema).parquet(path)
+
+
+def _with_events(reg: Registry, events: dict[str, DataFrame], chosen: Column) -> Registry:
+    for table, rows in events.items():
+        reg = reg.with_table(table, rows.where(chosen).drop("extract"))
     return reg
 
 
 def refresh_by_month(reg: Registry, path: str, profile: CascadeProfile = CascadeProfile()) -> CascadeStore:
     """Apply what was entered by the end of the reporting year, then each month of the next year, then the rest."""
-    after = profile.year + 1
-    starts = [None, *(dt.date(after, month, 1) for month in range(1, 13)), dt.date(after + 1, 1, 1)]
     store = CascadeStore(reg.spark, path, profile)
     for name in ("codebook", "investigation"):
         reg.code_list(name)  # sized once here, not once per extract
-    for number, (start, end) in enumerate(zip(starts, [*starts[1:], None])):
-        store.apply(number, _entered_between(reg, None, end), _entered_between(reg, start, end))
+    events = {table: _dealt_by_extract(reg, table, profile.year) for table in ENTERED}
+    for number in range(LAST_EXTRACT + 1):
+        extract = F.col("extract")
+        store.apply(number, _with_events(reg, events, extract <= number), _with_events(reg, events, extract == number))
     return store
