@@ -32,7 +32,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose texts hold about ``SLICE_BYTES`` together."""
+    """Cut batches into runs of rows whose texts hold about ``SLICE_BYTES`` together.
+
+    Gives unused memory back after the last one, as workers live on between tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -41,6 +44,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 class Spans(NamedTuple):

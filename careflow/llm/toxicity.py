@@ -68,7 +68,7 @@ def _code(letter: str) -> int:
 def _letter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of three successive letters, word edges included, over one partition."""
     total = np.zeros(_CODES**3, dtype=np.int64)
-    codes = np.zeros(256, dtype=np.int64)
+    codes = np.zeros(256, dtype=np.int16)  # holds the number of any run of three as well
     codes[97:123] = codes[65:91] = np.arange(1, 27)
     codes[192:] = _OTHER
     for b in slices(batches, "text"):
