@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.config import CODES, CascadeProfile, Codes
-from careflow.functions.expressions import not_in_set, percent
+from careflow.functions.expressions import not_in_set, percent, trimmed
 from careflow.sources.registry import Registry
 
 
@@ -146,3 +146,26 @@ def retention_in_care(reg: Registry, codes: Codes = CODES) -> DataFrame:
         "year", "seen", "died", "left", eligible.alias("eligible"), "retained",
         percent("retained", eligible, 1).alias("pct_retained"),
     ).orderBy("year")
+
+
+def drug_consumption(reg: Registry, profile: CascadeProfile = CascadeProfile()) -> DataFrame:
+    """Days covered with each single drug and supplies handed out, per calendar month.
+
+    Supplies overlap as often as they were given.  They are counted per day,
+    regimen and length first; only these counts are spread over months and drugs.
+    """
+    c = profile.codes
+    given = reg.arvpatient.where(F.col("arvgetdate").isNotNull() & not_in_set("arvstatusid", profile.stop_codes)).distinct()
+    days = F.when(F.col("arvstatusid").isin(*c.supply_three_month), 90).when(F.col("arvstatusid").isin(*c.supply_six_month), 180).otherwise(30)
+    supplies = given.groupBy("arvgetdate", "arvcombinationid", days.alias("days")).agg(F.count(F.lit(1)).alias("n"))
+    drugs = F.array_distinct(F.filter(F.transform(F.split("code", r"\+"), trimmed), lambda drug: drug != ""))
+    regimens = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"), drugs.alias("drugs"))
+    last_day = F.date_add("arvgetdate", F.col("days") - 1)
+    months = F.sequence(F.trunc("arvgetdate", "month"), F.trunc(last_day, "month"), F.expr("interval 1 month"))
+    spread = supplies.join(regimens, "arvcombinationid").select("*", last_day.alias("last_day"), F.explode(months).alias("month"))
+    covered = F.date_diff(F.least("last_day", F.last_day("month")), F.greatest("arvgetdate", "month")) + 1
+    handed_out = F.when(F.col("month") == F.trunc("arvgetdate", "month"), F.col("n")).otherwise(0)
+    per_regimen = spread.groupBy("month", "drugs").agg(F.sum(covered * F.col("n")).alias("patient_days"), F.sum(handed_out).alias("handed_out"))
+    return per_regimen.select("month", F.explode("drugs").alias("drug"), "patient_days", "handed_out").groupBy("month", "drug").agg(
+        F.sum("patient_days").alias("patient_days"), F.sum("handed_out").alias("handed_out")
+    )

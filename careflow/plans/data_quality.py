@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.config import CODES, VIRAL_LOAD_NOT_DETECTED, AnnualProfile, Codes
-from careflow.functions.expressions import ColumnOrName, in_year, trimmed, whole_number_text_to_long
+from careflow.config import CODES, VIRAL_LOAD_NOT_DETECTED, AnnualProfile, CascadeProfile, Codes, LegacyProfile
+from careflow.functions.expressions import ColumnOrName, after_year, by_year, in_year, trimmed, whole_number_text_to_long
 from careflow.operators import facts
 from careflow.operators.components import components
 from careflow.operators.extracts import registered_patients
@@ -191,3 +191,73 @@ def roster_corrections(reg: Registry, profile: AnnualProfile = AnnualProfile())
     pairs = one_slip_apart(roster.join(served, "id", "left_anti"), missing)
     of_number = Window.partitionBy("typed")
     return pairs.select(F.col("typed").alias("roster_id"), F.col("meant").alias("id"), "slip", F.count(F.lit(1)).over(of_number).alias("candidates"))
+
+
+def report_differences(reg: Registry, cascade: CascadeProfile = CascadeProfile(), annual: AnnualProfile = AnnualProfile(), legacy: LegacyProfile = LegacyProfile()) -> DataFrame:
+    """Why patients counted as living with a diagnosis by one report are missing from another, one row per reason."""
+    people = registered_patients(reg).withColumn("id", F.col("regnum")).join(exclusion_list_load(reg), "id", "left_anti")
+
+    def left(last_visit: DataFrame, name: str, code: int) -> DataFrame:
+        return last_visit.where(F.col("last_status") == code).select("id", F.lit(True).alias(name))
+
+    people = (
+        people.join(left(facts.last_visit_cascade(reg, cascade.visits_until), "left_cascade", cascade.codes.left_country), "id", "left")
+        .join(left(facts.last_visit_annual(reg, annual.visits_until, annual.codes), "left_annual", annual.codes.left_country), "id", "left")
+        .join(facts.emigrated_before_cutoff(reg, legacy).select("id", F.lit(True).alias("left_legacy")), "id", "left")
+    )
+    fails = {
+        name: {"registration": ~by_year("regdate", profile.year), "death": ~after_year("deathdate", profile.year), "emigration": F.col(f"left_{name}")}
+        for name, profile in (("cascade", cascade), ("annual", annual))
+    }
+    fails["legacy"] = {
+        "registration": F.col("regdate") >= F.lit(legacy.cutoff), "death": F.col("deathfixdate") <= F.lit(legacy.cutoff), "emigration": F.col("left_legacy"),
+    }
+    for reasons in fails.values():
+        reasons["registration"] = F.col("regdate").isNull() | reasons["registration"]
+    listed = [F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in reasons.items()])).alias("reasons") for reasons in fails.values()]
+    reports = F.array(*[F.struct(F.lit(name).alias("report"), reasons) for name, reasons in zip(fails, listed)])
+    judged = people.select("patientid", reports.alias("reports")).where(F.exists("reports", lambda r: F.size(r["reasons"]) == 0))
+    return judged.select("patientid", F.inline("reports")).select("patientid", "report", F.explode("reasons").alias("reason"))
+
+
+def merged_patients(reg: Registry, moved: DataFrame) -> DataFrame:
+    """The patient table with one record per person, and ``n_merged``, the rows behind it.
+
+    ``moved`` (patientid, merged_id) names the record of every patient row that
+    has duplicates.  Each value is that of the first row, by registration date
+    and number, that has one.
+    """
+    own = F.coalesce("merged_id", "patientid")
+    rows = reg.patient.join(moved, "patientid", "left").withColumn("_order", F.struct(F.col("regdate").isNull(), "regdate", "patientid"))
+    values = [c for c in reg.patient.columns if c != "patientid"]
+    single = rows.where("merged_id IS NULL").select("patientid", *values, F.lit(1).cast("bigint").alias("n_merged"))
+    merged = rows.where("merged_id IS NOT NULL").groupBy(own.alias("patientid")).agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c) for c in values], F.count(F.lit(1)).alias("n_merged")
+    )
+    return single.unionByName(merged)
+
+
+def handed_over(events: DataFrame, moved: DataFrame) -> DataFrame:
+    """``events`` with the ``patientid`` of the merged record; all else, unknown patients included, stays."""
+    joined = events.join(moved, "patientid", "left")
+    return joined.select(*[F.coalesce("merged_id", "patientid").alias(c) if c == "patientid" else c for c in events.columns])
+
+
+def merge_duplicates(reg: Registry, out_path: str) -> DataFrame:
+    """Writes patients, visits and dispensings with one record per person below ``out_path``, and returns these records with their events counted.
+
+    ``moved`` there lists old and new number of every merged row.
+    """
+    spark, base = reg.spark, out_path.rstrip("/")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    moved = stored(duplicate_patients(reg).select("patientid", F.col("group_id").alias("merged_id")), "moved")
+    people = merged_patients(reg, moved)
+    stored(people.drop("n_merged"), "patient")
+    for table, name in (("visit", "n_visits"), ("arvpatient", "n_dispensings")):
+        events = stored(handed_over(reg.table(table), moved), table)
+        people = people.join(events.groupBy("patientid").agg(F.count(F.lit(1)).alias(name)), "patientid", "left")
+    return people.fillna(0, ["n_visits", "n_dispensings"])

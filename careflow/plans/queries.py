@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from careflow.config import AnnualProfile, CascadeProfile, LegacyProfile
 from careflow.operators import cohorts, extracts, facts
 from careflow.operators.summaries import with_cells
-from careflow.plans import activity, annual, cascade, data_quality, followup, legacy, refresh, reports, screening
+from careflow.plans import activity, annual, cascade, data_quality, disclosure, followup, legacy, overlap, pathways, refresh, reports, screening, trends
 from careflow.operators.relational import count_by, restrict_to
 from careflow.session import materialize, scratch_path
 from careflow.sources import loaders, upsert
 from careflow.sources.registry import Registry
-from careflow.sources.sinks import export_review_list
+from careflow.sources.sinks import export_review_list, write_dated_csv
 
 ANNUAL = AnnualProfile()
 CASCADE = CascadeProfile()
@@ -559,3 +559,40 @@ def roster_corrections(spark: SparkSession, path: str) -> DataFrame:
 def cascade_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Applies the entries of the following year month by month and logs how each moved the cascade."""
     return refresh.refresh_by_month(_reg(spark, path), scratch_path(spark, "cascade-refresh"), CASCADE).log()
+
+
+def cohort_overlap(spark: SparkSession, path: str) -> DataFrame:
+    """Patients that every two groups (seen, treated, tested, suppressed) share, per month; the groups are stored as bitmaps."""
+    return overlap.overlap(materialize(overlap.as_bitmaps(overlap.monthly_members(_reg(spark, path), CASCADE)), "monthly-groups"))
+
+
+def care_delays(spark: SparkSession, path: str) -> DataFrame:
+    """Typical waiting times after registration for every span of years, from one stored summary per year."""
+    return pathways.delays_by_span(materialize(pathways.delay_summaries(pathways.care_delays(_reg(spark, path), ANNUAL)), "delay-summaries"))
+
+
+def care_paths(spark: SparkSession, path: str) -> DataFrame:
+    return pathways.care_paths(_reg(spark, path), CASCADE)
+
+
+def trend_breaks(spark: SparkSession, path: str) -> DataFrame:
+    return trends.trend_breaks(_reg(spark, path), CASCADE.year)
+
+
+def publishable_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The cohort by region and route without small counts, written as CSV."""
+    counts = materialize(disclosure.publishable_counts(_reg(spark, path), CASCADE), "publishable-counts")
+    write_dated_csv(counts, scratch_path(spark, "publication"), "cohort_by_region_and_route", datetime.date.today())
+    return counts
+
+
+def drug_consumption(spark: SparkSession, path: str) -> DataFrame:
+    return activity.drug_consumption(_reg(spark, path), CASCADE)
+
+
+def report_differences(spark: SparkSession, path: str) -> DataFrame:
+    return data_quality.report_differences(_reg(spark, path), CASCADE, ANNUAL, LEGACY)
+
+
+def merge_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    return data_quality.merge_duplicates(_reg(spark, path), scratch_path(spark, "merged-registry"))
