@@ -32,11 +32,12 @@ from careflow.session import bounded_broadcast, cut_lineage, materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-# Shares are compared on a square-root scale, which evens out their spread.
+# Shares of characters are compared on a square-root scale, which evens out their spread; those of repeated lines and
+# words as they are, so that refrains stay near texts without any.
 FEATURES = ("word_length", "symbol_share", "dup_line_share", "repeat_share", "capital_share", "mark_share")
 # Least standard deviation of each feature.  Most texts have no symbol and no repeated line, so a group's own
 # spread can be zero; a stray symbol or a refrain is no outlier for that.
-SPREAD_FLOORS = (0.04, 0.04, 0.25, 0.25, 0.04, 0.04)
+SPREAD_FLOORS = (0.04, 0.04, 0.14, 0.14, 0.04, 0.04)
 # Texts in the central part whose spread is estimated, smallest group with an estimate of its own.
 CORE_SHARE = 0.75
 MIN_GROUP = 200
@@ -87,8 +88,8 @@ def _stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = (
             np.log(chars / words),
             np.sqrt(c["n_symbols"] / chars),
-            np.sqrt(c["n_dup_lines"] / np.maximum(c["n_lines"], 1)),
-            np.sqrt(c["n_repeat_words"] / words),
+            c["n_dup_lines"] / np.maximum(c["n_lines"], 1),
+            c["n_repeat_words"] / words,
             np.sqrt(c["n_capitals"] / chars),
             np.sqrt(c["n_marks"] / chars),
         )

@@ -84,6 +84,17 @@ def test_quality_rejects_outliers_only(spark):
     assert {i for i, r in got.items() if not r["kept"]} == {i for i, *_ in noise}
 
 
+def test_quality_rejects_repetition_alone_but_keeps_refrains(spark):
+    rng = random.Random(12)
+    lines = lambda k: [prose(rng, 12) for _ in range(k)]
+    clean = [(i, "\n".join(lines(12)), "en", "s", None, "") for i in range(300)]
+    song = [x for _ in range(4) for x in [*lines(4), "river stone garden"]]
+    echo = ["\n".join([prose(rng, 150), *["stone"] * 60]), "\n".join(song), "\n".join([*lines(9), *lines(1) * 3])]
+    got = rows(quality_verdicts(spark.createDataFrame(clean + [(1000 + i, t, "en", "s", None, "") for i, t in enumerate(echo)], DOCS)))
+    assert [(got[1000 + i]["base_failed"], got[1000 + i]["kept"]) for i in range(3)] == [(False, False), (False, True), (False, True)]
+    assert all(got[i]["kept"] for i in range(300))
+
+
 def test_near_copies_match_brute_force(spark, odd_texts):
     rng = random.Random(3)
     base = prose(rng, 150).split()
