@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from careflow.config import CascadeProfile
 from careflow.functions.expressions import not_in_set
 from careflow.operators.extracts import registered_patients
+from careflow.session import dealt_by
 from careflow.sources.registry import Registry
 
 GROUPS = ("cd4_tested", "seen", "suppressed", "treated", "vl_tested")
@@ -36,12 +37,15 @@ def monthly_members(reg: Registry, profile: CascadeProfile = CascadeProfile()) -
         in_month(labs, "startdate", ("vl_tested", viral_load), ("suppressed", viral_load & (F.col("result_num") < profile.suppression_threshold)), ("cd4_tested", F.col("investigationid") == c.cd4))
     )
     # One row per patient first, so that a patient with very many events is one row per month before the join.
-    return events.distinct().join(registered_patients(reg).select("patientid", F.col("regnum").alias("id")), "patientid").select("month", "group", "id")
+    events = dealt_by(events, "patientid", "month", "group").distinct()
+    return dealt_by(events, "patientid").join(registered_patients(reg).select("patientid", F.col("regnum").alias("id")), "patientid").select("month", "group", "id")
 
 
 def as_bitmaps(members: DataFrame) -> DataFrame:
     """(month, group, bucket, bits) of groups given as (month, group, id)."""
-    return members.groupBy("month", "group", F.bitmap_bucket_number("id").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"))
+    places = members.select("month", "group", F.bitmap_bucket_number("id").alias("bucket"), F.bitmap_bit_position("id").alias("place"))
+    # The members of a bitmap meet as numbers: unfinished bitmaps would be far larger.
+    return dealt_by(places, "month", "group", "bucket").groupBy("month", "group", "bucket").agg(F.bitmap_construct_agg("place").alias("bits"))
 
 
 def over_span(bitmaps: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
