@@ -20,6 +20,7 @@ from careflow.operators.cohorts import exclusion_ids, living_cohort_cascade
 from careflow.operators.extracts import registered_patients
 from careflow.operators.relational import as_of_join
 from careflow.plans.cascade import doctor_names
+from careflow.session import dealt_by
 from careflow.sources.registry import Registry
 
 
@@ -176,11 +177,13 @@ def suppression_by_regimen(reg: Registry, profile: CascadeProfile = CascadeProfi
     tests = tests.join(_ids(reg), "patientid").groupBy("id", "day").agg(F.max("result").alias("result"))
 
     regimens = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"))
-    given = reg.arvpatient.where("arvgetdate IS NOT NULL").join(regimens, "arvcombinationid", "left_semi")
-    given = given.groupBy("patientid", F.col("arvgetdate").alias("day")).agg(
-        F.min("arvcombinationid").alias("cid"), F.max(in_set("arvstatusid", profile.stop_codes)).alias("stopped")
+    given = reg.arvpatient.where("arvgetdate IS NOT NULL").join(regimens, "arvcombinationid", "left_semi").select(
+        "patientid", F.col("arvgetdate").alias("day"), F.col("arvcombinationid").alias("cid"), in_set("arvstatusid", profile.stop_codes).alias("stopped")
     )
-    given = given.join(_ids(reg), "patientid").groupBy("id", "day").agg(F.min("cid").alias("cid"), F.max("stopped").alias("stopped"))
+    of_day = F.min("cid").alias("cid"), F.max("stopped").alias("stopped")
+    given = dealt_by(given, "patientid", "day").groupBy("patientid", "day").agg(*of_day)
+    given = dealt_by(given, "patientid").join(_ids(reg), "patientid").select("id", "day", "cid", "stopped")
+    given = dealt_by(given, "id", "day").groupBy("id", "day").agg(*of_day)
 
     treated = ~F.col("state.stopped") & (F.datediff("day", "state.day") <= longest_supply)
     taken = as_of_join(tests, given, "id", "day").select("id", F.year("day").cast("int").alias("year"), F.when(treated, F.col("state.cid")).alias("cid"), "result")

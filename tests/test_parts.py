@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from careflow.plans import overlap
+from careflow.plans import followup, overlap
 from tests.registry_rows import make_registry
 
 D = dt.date
@@ -30,3 +30,7 @@ def _kept_apart(df) -> set[str]:
 def test_monthly_groups_stay_in_all_partitions(spark):
     bitmaps = overlap.as_bitmaps(overlap.monthly_members(_registry(spark)))
     assert _kept_apart(bitmaps) == {"patientid month group", "patientid", "month group bucket"}
+
+
+def test_regimens_on_the_day_of_a_test_stay_in_all_partitions(spark):
+    assert _kept_apart(followup.suppression_by_regimen(_registry(spark))) == {"patientid day", "patientid", "id day", "id"}
