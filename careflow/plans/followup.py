@@ -97,8 +97,11 @@ def regimen_switches(reg: Registry, profile: CascadeProfile = CascadeProfile())
     A patient's regimen of a day is the lowest code dispensed on it; a switch
     is a day whose regimen differs from the one of the dispensing day before.
     """
-    per_patient = _supplies(reg, profile).groupBy("patientid", F.col("arvgetdate").alias("day")).agg(F.min("arvcombinationid").alias("cid"))
-    per_day = per_patient.join(_ids(reg), "patientid").groupBy("id", "day").agg(F.min("cid").alias("to_cid"))
+    given = _supplies(reg, profile).select("patientid", F.col("arvgetdate").alias("day"), F.col("arvcombinationid").alias("cid"))
+    per_patient = dealt_by(given, "patientid", "day").groupBy("patientid", "day").agg(F.min("cid").alias("cid"))
+    # Days, regimen changes and counts of one id all come from the same part.
+    per_id = dealt_by(dealt_by(per_patient, "patientid").join(_ids(reg), "patientid").select("id", "day", "cid"), "id")
+    per_day = per_id.groupBy("id", "day").agg(F.min("cid").alias("to_cid"))
     days = per_day.withColumn("from_cid", F.lag("to_cid").over(Window.partitionBy("id").orderBy("day")))
     pair = ["year", "from_cid", "to_cid"]
     # Per patient first, so that the distinct count needs no second shuffle of all switches.

@@ -34,3 +34,7 @@ def test_monthly_groups_stay_in_all_partitions(spark):
 
 def test_regimens_on_the_day_of_a_test_stay_in_all_partitions(spark):
     assert _kept_apart(followup.suppression_by_regimen(_registry(spark))) == {"patientid day", "patientid", "id day", "id"}
+
+
+def test_regimen_switches_stay_in_all_partitions(spark):
+    assert _kept_apart(followup.regimen_switches(_registry(spark))) == {"patientid day", "patientid", "id"}
