@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from careflow.config import CODES, CascadeProfile, Codes
 from careflow.functions.expressions import not_in_set, percent, trimmed
+from careflow.session import dealt_by
 from careflow.sources.registry import Registry
 
 
@@ -15,21 +16,20 @@ def _monthly_per_patient(reg: Registry) -> DataFrame:
 
     Rows are counted per ``patientid`` and month before the join, so the join
     sees one row per patient-month instead of one per dispensing, and a
-    patient with a huge share of rows is combined map-side.
+    patient with a huge share of rows is spread over the months.
     """
     a = reg.arvpatient.where(F.col("arvgetdate").isNotNull()).select(
         "patientid", F.trunc("arvgetdate", "month").alias("month")
     )
-    per_pm = a.groupBy("patientid", "month").agg(F.count(F.lit(1)).alias("rows"))
+    per_pm = dealt_by(a, "patientid", "month").groupBy("patientid", "month").agg(F.count(F.lit(1)).alias("rows"))
     p = reg.patient.select("patientid", F.col("regnum").alias("id"))
-    return per_pm.join(p, "patientid")
+    return dealt_by(per_pm, "patientid").join(p, "patientid")
 
 
 def monthly_dispensing_activity(reg: Registry) -> DataFrame:
     """Dispensings (repeats and unknown ids included) and exact distinct patients per month."""
-    return _monthly_per_patient(reg).groupBy("month").agg(
-        F.sum("rows").cast("bigint").alias("n_rows"), F.count_distinct("id").alias("n_patients")
-    )
+    per_id = dealt_by(_monthly_per_patient(reg), "id", "month").groupBy("id", "month").agg(F.sum("rows").alias("rows"))
+    return per_id.groupBy("month").agg(F.sum("rows").cast("bigint").alias("n_rows"), F.count("id").alias("n_patients"))
 
 
 def approx_monthly_patients(reg: Registry, rsd: float = 0.01) -> DataFrame:

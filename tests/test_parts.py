@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from careflow.plans import followup, overlap
+from careflow.plans import activity, followup, overlap
 from tests.registry_rows import make_registry
 
 D = dt.date
@@ -38,3 +38,7 @@ def test_regimens_on_the_day_of_a_test_stay_in_all_partitions(spark):
 
 def test_regimen_switches_stay_in_all_partitions(spark):
     assert _kept_apart(followup.regimen_switches(_registry(spark))) == {"patientid day", "patientid", "id"}
+
+
+def test_monthly_dispensings_stay_in_all_partitions(spark):
+    assert _kept_apart(activity.monthly_dispensing_activity(_registry(spark))) == {"patientid month", "patientid", "id month"}
