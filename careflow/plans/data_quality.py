@@ -13,6 +13,7 @@ from careflow.functions.expressions import ColumnOrName, after_year, by_year, in
 from careflow.operators import facts
 from careflow.operators.components import components
 from careflow.operators.extracts import registered_patients
+from careflow.session import dealt_by
 from careflow.sources.loaders import exclusion_list_load, roster_load
 from careflow.sources.registry import Registry
 
@@ -57,7 +58,7 @@ def distorting_rows(reg: Registry, snapshot_day: dt.date = dt.date(2024, 11, 30)
     out = out.unionByName(_failing(lost, "visitstandard", [F.lit(1)], reg.visitstandard.columns))
 
     regimens = reg.code_list("codebook", F.col("codeid").alias("arvcombinationid"), F.lit(True).alias("_regimen"))
-    equal = dispensings.groupBy(*dispensings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    equal = dealt_by(dispensings, *dispensings.columns).groupBy(*dispensings.columns).agg(F.count(F.lit(1)).alias("_n"))
     equal = equal.join(known, "patientid", "left").join(regimens, "arvcombinationid", "left")
     return out.unionByName(_failing(equal, "arvpatient", [
         when(F.col("_known").isNull(), F.col("_n")), when(F.col("_regimen").isNull(), F.col("_n")),

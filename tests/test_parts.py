@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from careflow.plans import activity, followup, overlap
+from careflow.plans import activity, data_quality, followup, overlap
 from tests.registry_rows import make_registry
 
 D = dt.date
@@ -42,3 +42,8 @@ def test_regimen_switches_stay_in_all_partitions(spark):
 
 def test_monthly_dispensings_stay_in_all_partitions(spark):
     assert _kept_apart(activity.monthly_dispensing_activity(_registry(spark))) == {"patientid month", "patientid", "id month"}
+
+
+def test_equal_dispensings_are_sought_in_all_partitions(spark):
+    reg = _registry(spark)
+    assert " ".join(reg.arvpatient.columns) in _kept_apart(data_quality.distorting_rows(reg))
