@@ -59,15 +59,17 @@ class CascadeStore:
             raise ValueError(f"no extract was applied to {self.path}")
         return self.spark.read.parquet(done[-1][1]).where("listed").select(*CASCADE_COLUMNS)
 
-    def apply(self, number: int, received: Registry, entered: Registry) -> None:
+    def apply(self, number: int, received: Registry | None, entered: Registry) -> None:
         """Bring the table up to extract ``number``; does nothing if that was done before.
 
         ``received`` has all event rows up to this extract, ``entered`` only its own.
+        ``received`` may be None if the ``lab_visits`` of ``entered`` are already
+        all those that this extract completes.
         """
         done = self.applied()
         if done and number <= done[-1][0]:
             return
-        stored = self.spark.read.parquet(done[-1][1]).drop("changed") if done else self._before_any_entry(received)
+        stored = self.spark.read.parquet(done[-1][1]).drop("changed") if done else self._before_any_entry(received or entered)
         new = self._new_facts(received if done else None, entered)
         folder = f"{self.path.rstrip('/')}/tables/{uuid.uuid4().hex}"
         self._merged(stored, new, everyone=not done).write.parquet(folder)
@@ -133,23 +135,28 @@ class CascadeStore:
         return extracts.join(counts, "extract", "left").fillna(0)
 
 
-def _dealt_by_extract(reg: Registry, table: str, year: int) -> DataFrame:
-    """An event table stored once in partitions by extract, so that each extract reads only its own rows.
+def _extract_of(table: str, year: int) -> Column:
+    """The extract that brought a row of an event table.
 
     Extract 0 has what was entered by the end of ``year`` or without a date, 1 to
     12 what each month of the next year brought, 13 the rest.
     """
-    rows, entry = reg.table(table), F.col(ENTERED[table])
-    number = F.when(F.year(entry) <= year, 0).when(F.year(entry) == year + 1, F.month(entry)).when(entry.isNull(), 0).otherwise(LAST_EXTRACT)
-    dealt, path = rows.withColumn("extract", number), scratch_path(reg.spark, f"{table}-by-extract")
-    dealt.write.partitionBy("extract").parquet(path)
-    return reg.spark.read.schema(dealt.schema).parquet(path)
+    entry = F.col(ENTERED[table])
+    return F.when(F.year(entry) <= year, 0).when(F.year(entry) == year + 1, F.month(entry)).when(entry.isNull(), 0).otherwise(LAST_EXTRACT)
 
 
-def _with_events(reg: Registry, events: dict[str, DataFrame], chosen: Column) -> Registry:
-    for table, rows in events.items():
-        reg = reg.with_table(table, rows.where(chosen).drop("extract"))
-    return reg
+def _lab_visits_by_extract(reg: Registry, tests: tuple[int, ...], year: int) -> DataFrame:
+    """Lab rows with the patient of their visit and the extract by which both had come."""
+    labs = reg.visitstandard.where(F.col("investigationid").isin(*tests)).withColumn("_lab", _extract_of("visitstandard", year))
+    visits = reg.visit.select("visitid", "patientid", _extract_of("visit", year).alias("_visit"))
+    return labs.join(visits, "visitid").withColumn("extract", F.greatest("_lab", "_visit")).drop("_lab", "_visit")
+
+
+def _stored_by_extract(rows: DataFrame, name: str) -> DataFrame:
+    """Rows stored once in partitions by ``extract``, so that each extract reads only its own."""
+    path = scratch_path(rows.sparkSession, f"{name}-by-extract")
+    rows.write.partitionBy("extract").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def refresh_by_month(reg: Registry, path: str, profile: CascadeProfile = CascadeProfile()) -> CascadeStore:
@@ -157,8 +164,12 @@ def refresh_by_month(reg: Registry, path: str, profile: CascadeProfile = Cascade
     store = CascadeStore(reg.spark, path, profile)
     for name in ("codebook", "investigation"):
         reg.code_list(name)  # sized once here, not once per extract
-    events = {table: _dealt_by_extract(reg, table, profile.year) for table in ENTERED}
+    tests = (profile.codes.viral_load,)
+    events = {t: _stored_by_extract(reg.table(t).withColumn("extract", _extract_of(t, profile.year)), t) for t in ("visit", "arvpatient")}
+    labs = _stored_by_extract(_lab_visits_by_extract(reg, tests, profile.year), "lab-visits")
     for number in range(LAST_EXTRACT + 1):
-        extract = F.col("extract")
-        store.apply(number, _with_events(reg, events, extract <= number), _with_events(reg, events, extract == number))
+        entered = reg
+        for table, rows in events.items():
+            entered = entered.with_table(table, rows.where(F.col("extract") == number).drop("extract"))
+        store.apply(number, None, entered.with_lab_visits(tests, labs.where(F.col("extract") == number).drop("extract")))
     return store

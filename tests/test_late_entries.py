@@ -120,6 +120,25 @@ def test_patients_without_new_entries_keep_their_stored_row(spark, entries):
     assert {r.patientid for r in spark.read.parquet(store.applied()[-1][1]).where("changed").collect()} == {1, 2, 4}
 
 
+def test_an_extract_reads_only_the_lab_rows_it_completes(spark, monkeypatch):
+    # Made-up entries: a lab row typed in after its visit, one before its visit, and one on the same day.
+    visits, labs = {1: T(2023, 5, 1), 2: T(2024, 2, 3), 3: None}, {1: T(2024, 3, 1), 2: T(2024, 1, 5), 3: T(2022, 1, 1)}
+    reg = make_registry(
+        spark, patient=[], arvpatient=[],
+        visit=[(v, 1, D(2023, 4, 1), 250, 1, None, None, None, 1, 1, at) for v, at in visits.items()],
+        visitstandard=[(v, D(2023, 4, 1), 151, 50.0, None, 1, 1, at) for v, at in labs.items()],
+    )
+    read = {}
+
+    def note(_, number, received, entered):
+        assert received is None  # nothing that came earlier is read again
+        read[number] = [r.visitid for r in entered.lab_visits((151,)).collect()]
+
+    monkeypatch.setattr(refresh.CascadeStore, "apply", note)
+    refresh.refresh_by_month(reg, fresh_dir())
+    assert {n: ids for n, ids in read.items() if ids} == {0: [3], 2: [2], 3: [1]}
+
+
 # --- medication alerts -----------------------------------------------------------------
 
 
