@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from careflow.operators.components import components
+from careflow.llm.chunked_tokens import word_encoder
 from careflow.llm.language_profiles import identify_languages, learn_profiles
 from careflow.llm.licenses import scan_licenses
 from careflow.llm.mixture import mix_documents
@@ -207,6 +208,23 @@ def test_token_files_hold_the_ids_of_the_library(spark, odd_texts, tmp_path):
         start += len(ids)
 
 
+def test_only_words_that_need_it_are_split_before_the_model_merges_them():
+    model = (TOKENIZERS / "byte_bpe_50k.json").read_text()
+    plain, encoder, split = Tokenizer.from_str(model), word_encoder.__wrapped__(model, "Ġ"), []
+
+    class Splitter:
+        def encode_batch_fast(self, lines, **options):
+            split.extend(word for line in lines for word in line.split())
+            return plain.encode_batch_fast(lines, **options)
+
+    encoder.by_word = Splitter()
+    # Made-up text in which letters, digits, punctuation and line breaks meet.
+    texts = ["A plain text, with (some) signs.\nÉté 2023: x_1 at 40.5%", "It don't 'so 3×4 дом ² e\u0301t a\n\nb", "a <|endoftext|> b\tc  d \n e"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, encoder.kind).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert set(split) == {"don't", "'so", "3×4", "дом", "²", "e\u0301t", "a", "b"}
+
+
 def test_pieces_match_the_sentencepiece_library(spark, odd_texts):
     from sentencepiece import SentencePieceProcessor
 
