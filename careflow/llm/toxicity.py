Toxicity query: stop counting clean contexts of refuted words

Symptom: Learning which words are toxic shuffled twice as much data as the query read, nearly all of it about ordinary words.
Evidence: Over 0.10 GB of documents, one step sent 10.1 million pairs of word and preceding word from clean texts (174 of 222 MB shuffled), though most of these words were ruled out by their first few pairs.
Fix: Each task stops passing on a word's clean contexts once they alone bring its toxic share below the limit; words that stay are counted in full, so the learnt list and all scores are the same.
Effect: at 0.6 GB of input CPU 950 -> 923 s, shuffle 0.24 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 57 -> 60 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 6803 -> 6434 s, shuffle 0.28 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 24.20 GB, longest task 150 -> 136 s, peak JVM execution memory of a task 84 -> 76 MB; with hot keys, at 0.6 GB of input CPU 389 -> 322 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 72 -> 68 MB.

@@ -50,7 +50,7 @@ _CODES, _OTHER = 28, 27
 _KNOWN_WORDS = 50_000
 # Characters of a word that are read: more than any learnt beginning or word has.
 _READ = 64
-# Pairs of word and context that become rows at once.
+# Pairs of sign and context that become rows at once.
 _PAIRS = 10_000
 
 _SUBSTITUTES = "".join(map(re.escape, STANDS_FOR))
@@ -155,11 +155,32 @@ class _Cache(dict):
         return value
 
 
-def _contexts(model: np.ndarray, wanted: set[str] | None) -> Callable:
-    """Signs (all, or the wanted ones) with the word before them, once for each partition."""
+def _share(toxic: int, clean: int) -> float:
+    """Share of toxic contexts among all of a sign's contexts."""
+    return toxic / (toxic + clean + 0.1)
+
+
+def _while_open(found: Iterator[tuple[str, str]], toxic: dict[str, int], clean: dict[str, set[str]]) -> Iterator[tuple[str, str]]:
+    """Pairs of sign and clean context, each once and only until the sign is refuted: its share of toxic contexts is too small.
+
+    More clean contexts can't raise the share again.  ``toxic`` counts the toxic
+    contexts of the open signs and loses the refuted ones; ``clean`` holds the
+    clean contexts met so far of open signs alone.
+    """
+    for sign, context in found:
+        if sign in toxic and context not in (met := clean.setdefault(sign, set())):
+            met.add(context)
+            yield sign, context
+            if _share(toxic[sign], len(met)) < MIN_SHARE:
+                del toxic[sign], clean[sign]
+
+
+def _contexts(model: np.ndarray, toxic: dict[str, int] | None = None) -> Callable:
+    """Signs with the word before them: all signs, or those of ``toxic`` until they are refuted."""
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Cache(lambda t: (word := plain_word(t, model), any(wanted is None or s in wanted for s in signs(word))))
+        still_open, clean = toxic and dict(toxic), {}
+        known = _Cache(lambda t: (word := plain_word(t, model), any(toxic is None or s in still_open for s in signs(word))))
         for b in slices(batches, "text"):
             pairs = set()
             for text in b.column("text").to_pylist():
@@ -169,10 +190,11 @@ def _contexts(model: np.ndarray, wanted: set[str] | None) -> Callable:
                     if counts:
                         pairs.add((word, before))
                     before = word
-            rest = iter(pairs)
-            while some := list(islice(rest, _PAIRS)):
-                found = [(s, before) for word, before in some for s in signs(word) if wanted is None or s in wanted]
-                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], names=["sign", "context"])
+            found = ((s, before) for word, before in pairs for s in signs(word))
+            if toxic is not None:
+                found = _while_open(found, still_open, clean)
+            while some := list(islice(found, _PAIRS)):
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in some], pa.string()) for k in (0, 1)], names=["sign", "context"])
 
     return contexts
 
@@ -180,14 +202,14 @@ def _contexts(model: np.ndarray, wanted: set[str] | None) -> Callable:
 def learn_signs(labelled: DataFrame, model: np.ndarray) -> dict[str, float]:
     """Signs of toxic texts with the share of toxic among the contexts they occur in, from ``labelled`` (text, toxic)."""
 
-    def counted(toxic: int, wanted: set[str] | None) -> dict[str, int]:
-        found = labelled.where(F.col("toxic") == toxic).select("text").mapInArrow(_contexts(model, wanted), "sign string, context string")
+    def counted(label: int, toxic: dict[str, int] | None = None) -> dict[str, int]:
+        found = labelled.where(F.col("toxic") == label).select("text").mapInArrow(_contexts(model, toxic), "sign string, context string")
         found = found.select("sign", F.xxhash64("context").alias("context")).distinct()
-        return dict(found.groupBy("sign").count().where(F.col("count") >= (MIN_CONTEXTS if toxic else 1)).toLocalIterator())
+        return dict(found.groupBy("sign").count().where(F.col("count") >= (MIN_CONTEXTS if label else 1)).toLocalIterator())
 
-    toxic = counted(1, None)
-    clean = counted(0, set(toxic))
-    shares = {s: n / (n + clean.get(s, 0) + 0.1) for s, n in toxic.items()}
+    toxic = counted(1)
+    clean = counted(0, toxic)
+    shares = {s: _share(n, clean.get(s, 0)) for s, n in toxic.items()}
     return {s: share for s, share in shares.items() if share >= MIN_SHARE}
 
 

@@ -10,6 +10,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,7 +25,7 @@ from careflow.llm.page_templates import extract_main_text, main_text
 from careflow.llm.quality_outliers import quality_verdicts
 from careflow.llm.sentence_pieces import encode_pieces
 from careflow.llm.token_files import describe_token_files, write_token_files
-from careflow.llm.toxicity import letter_model, plain_word, score_toxicity
+from careflow.llm.toxicity import MIN_CONTEXTS, MIN_SHARE, _contexts, learn_signs, letter_model, plain_word, score_toxicity, signs, tokens
 
 DOCS = "doc_id long, text string, lang string, source string, topic string, n_words string"
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
@@ -181,6 +182,30 @@ def test_toxicity_sees_spacing_doubling_and_signs(spark):
     assert [got[500 + i]["predicted"] for i in range(len(disguised))] == [1] * 6 + [0] * 2
 
 
+def test_signs_equal_a_plain_count_and_refuted_ones_stop(spark):
+    # "grumblefitz" and "ignorfool" are invented insults; the second also stands in a few clean texts.
+    rng = random.Random(12)
+    data = [(f"{prose(rng, 30)} grumblefitz {prose(rng, 5)} ignorfool {prose(rng, 5)}", 1) for _ in range(120)]
+    data += [(f"{prose(rng, 60)}{' ignorfool' if i < 3 else ''} a", 0) for i in range(200)] + [(None, 0), ("", 1), (None, 1), ("one", None)] + [("stone ignorfool", 0)] * 3
+    labelled = spark.createDataFrame(data, "text string, toxic int").repartition(3)
+    model = letter_model(labelled)
+    met = {0: {}, 1: {}}
+    for text, toxic in data:
+        words = [plain_word(t, model) for t in tokens(text or "")]
+        for before, word in zip(["", *words], words):
+            for s in signs(word) if toxic is not None else []:
+                met[toxic].setdefault(s, set()).add(before)
+    shares = {s: len(c) / (len(c) + len(met[0].get(s, ())) + 0.1) for s, c in met[1].items() if len(c) >= MIN_CONTEXTS}
+    assert learn_signs(labelled, model) == {s: share for s, share in shares.items() if share >= MIN_SHARE}
+
+    # Words of clean texts are refuted at once, so hardly any of their contexts leave the task.
+    toxic = {s: len(c) for s, c in met[1].items()}
+    batch = pa.RecordBatch.from_arrays([pa.array([t for t, x in data if x == 0], pa.string())], names=["text"])
+    sent = [s for b in _contexts(model, toxic)(iter([batch, batch])) for s in b.column("sign").to_pylist()]
+    assert set(sent) == toxic.keys() & met[0].keys()
+    assert all(sent.count(s) <= toxic[s] * (1 / MIN_SHARE - 1) + 1 for s in set(sent))
+
+
 def test_languages_on_held_out_texts(spark, odd_texts):
     rng = random.Random(6)
     speak = {"aa": "lorem ipsum dolor amet".split(), "bb": "kvick brun hoppar över".split()}
